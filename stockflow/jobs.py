@@ -6,7 +6,7 @@ where ``base`` is the folder holding the twelve tables as Parquet.
 
 from __future__ import annotations
 
-from .plans import views
+from .plans import integrity, views
 
 JOBS = {
     "stock_on_hand": views.stock_on_hand,
@@ -19,4 +19,15 @@ JOBS = {
     "location_dimension": views.location_dimension,
     "missing_materials": views.missing_materials,
     "publish_views": views.publish_views,
+    "primary_key_violations": integrity.primary_key_violations,
+    "required_column_violations": integrity.required_column_violations,
+    "width_violations": integrity.width_violations,
+    "foreign_key_audit": integrity.foreign_key_audit,
+    "foreign_key_orphans": integrity.foreign_key_orphans,
+    "backfill_materials": integrity.backfill_materials,
+    "backfill_material_groups": integrity.backfill_material_groups,
+    "backfill_mono_categories": integrity.backfill_mono_categories,
+    "backfill_valuations": integrity.backfill_valuations,
+    "backfill_planning": integrity.backfill_planning,
+    "missing_materials_by_source": integrity.missing_materials_by_source,
 }

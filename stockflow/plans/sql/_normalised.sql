@@ -10,6 +10,8 @@ n_sp99 AS (SELECT upper(rtrim(material_id)) AS material_id, quantity, unit, tota
 n_zmm001 AS (SELECT upper(rtrim(material_id)) AS material_id, material_description, material_group, material_group_description, unit, material_type, created_date, last_change_date FROM zmm001),
 n_picps AS (SELECT pic_number, upper(rtrim(material_id)) AS material_id FROM picps),
 n_monos AS (SELECT upper(rtrim(material_id)) AS material_id, monos_category FROM monos_categories),
+n_movement_types AS (SELECT * FROM movement_types),
+n_zfi AS (SELECT * FROM zfi),
 n_locations AS (SELECT upper(rtrim(plant_id)) AS plant_id, upper(rtrim(warehouse_id)) AS warehouse_id, warehouse_location, warehouse_name, plant_name, country_code, country, continent, upper(rtrim(currency)) AS currency, project FROM locations),
 n_rates AS (SELECT DISTINCT l.plant_id, l.warehouse_id, z.exchange_rate FROM (SELECT DISTINCT plant_id, warehouse_id, currency FROM n_locations) l JOIN zfi z ON upper(rtrim(z.from_currency)) = l.currency),
 n_prio AS (SELECT DISTINCT warehouse_id, material_id, mrp_priority FROM n_zmrp),

@@ -52,16 +52,19 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that need to cut lineage or stage intermediate tables write below
     this folder, never to a machine-local temporary directory.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext._jsc.sc().getCheckpointDir()
-    if hasattr(d, "isDefined"):
-        d = d.get() if d.isDefined() else None
+    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(d)
     return str(d).rstrip("/")
 
 
+def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
+    """Use ``fallback`` as the checkpoint folder only when the session has none."""
+    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
+        spark.sparkContext.setCheckpointDir(fallback)
+    return shared_dir(spark)
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from stockflow.session import build_session
+from stockflow.session import build_session, ensure_shared_dir
 
 TABLE_NAMES = [
     "zfi", "locations", "movement_types", "picps", "monos_categories", "zmm001",
@@ -22,10 +22,7 @@ def data_root():
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app="stockflow-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="stockflow-ckpt-")
-        session.conf.set("spark.checkpoint.dir", d)
-        session.sparkContext.setCheckpointDir(d)
+    ensure_shared_dir(session, tempfile.mkdtemp(prefix="stockflow-ckpt-"))
     yield session
     session.stop()
 
