@@ -6,7 +6,7 @@ where ``base`` is the folder holding the twelve tables as Parquet.
 
 from __future__ import annotations
 
-from .plans import integrity, views
+from .plans import integrity, reports, views
 
 JOBS = {
     "stock_on_hand": views.stock_on_hand,
@@ -30,4 +30,34 @@ JOBS = {
     "backfill_valuations": integrity.backfill_valuations,
     "backfill_planning": integrity.backfill_planning,
     "missing_materials_by_source": integrity.missing_materials_by_source,
+    "last_real_movement": reports.last_real_movement,
+    "monthly_movement_summary": reports.monthly_movement_summary,
+    "material_consumption_monthly": reports.material_consumption_monthly,
+    "running_stock_balance": reports.running_stock_balance,
+    "duplicate_movements": reports.duplicate_movements,
+    "late_arriving_movements": reports.late_arriving_movements,
+    "top_moving_materials": reports.top_moving_materials,
+    "unit_price_outliers": reports.unit_price_outliers,
+    "similar_material_stock": reports.similar_material_stock,
+    "slow_moving_stock": reports.slow_moving_stock,
+    "stock_ageing_buckets": reports.stock_ageing_buckets,
+    "material_group_stock_summary": reports.material_group_stock_summary,
+    "planning_vs_stock": reports.planning_vs_stock,
+    "negative_stock": reports.negative_stock,
+    "days_of_cover": reports.days_of_cover,
+    "stock_value_by_location_month": reports.stock_value_by_location_month,
+    "valuation_gap_by_location_month": reports.valuation_gap_by_location_month,
+    "month_over_month_stock_change": reports.month_over_month_stock_change,
+    "mcba_movement_reconciliation": reports.mcba_movement_reconciliation,
+    "stock_turnover_by_plant": reports.stock_turnover_by_plant,
+    "stock_value_rollup": reports.stock_value_rollup,
+    "mono_category_stock": reports.mono_category_stock,
+    "location_exchange_rates": reports.location_exchange_rates,
+    "currency_rate_to_euro": reports.currency_rate_to_euro,
+    "reservation_shortfalls": reports.reservation_shortfalls,
+    "category_shortfall_summary": reports.category_shortfall_summary,
+    "reservation_backlog_by_location": reports.reservation_backlog_by_location,
+    "reservation_fulfilment": reports.reservation_fulfilment,
+    "reservation_lead_times": reports.reservation_lead_times,
+    "abc_classification": reports.abc_classification,
 }

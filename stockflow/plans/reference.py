@@ -18,10 +18,23 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip()
 
 
+def _body(name: str) -> str:
+    """The statement of one query; ``{{other}}`` embeds another query's
+    statement as a subquery."""
+    text = _strip_comments((SQL_DIR / f"{name}.sql").read_text())
+    while "{{" in text:
+        start = text.index("{{")
+        end = text.index("}}", start)
+        text = text[:start] + "(" + _body(text[start + 2 : end].strip()) + ")" + text[end + 2 :]
+    return text
+
+
 def reference_sql(name: str) -> str:
     """The complete, self-contained reference statement for query ``name``."""
     common = _strip_comments((SQL_DIR / "_normalised.sql").read_text())
-    body = _strip_comments((SQL_DIR / f"{name}.sql").read_text())
+    body = _body(name)
+    if body[:14].upper() == "WITH RECURSIVE":
+        return f"WITH RECURSIVE {common},\n{body[14:].lstrip()}"
     if body[:4].upper() == "WITH":
         return f"WITH {common},\n{body[4:].lstrip()}"
     return f"WITH {common}\n{body}"

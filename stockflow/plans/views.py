@@ -60,23 +60,33 @@ def latest_positive_stock(mcba: DataFrame) -> DataFrame:
     ).drop("latest_month")
 
 
-def current_stock_valuation(spark: SparkSession, base) -> DataFrame:
-    """Positive stock in the latest history month, valued at the location's
-    exchange rate and at the plant's monthly euro price."""
-    t = tables_of(spark, base)
+def current_valuation_rows(t: Tables) -> DataFrame:
+    """Latest-month positive stock rows with rate, plant price, priority and
+    last movement; plant and warehouse kept for further grouping."""
     rows = latest_positive_stock(t.mcba)
     rows = with_mrp_priority(rows, t.zmrp)
     rows = with_plant_valuation(rows, t.sp99)
     rows = with_exchange_rate(rows, t.locations, t.zfi)
     rows = with_last_movement(rows, t.mb51)
     return rows.select(
+        "*",
         location_id("plant_id", "warehouse_id").alias("location_id"),
+        (F.col("stock_value") * F.col("exchange_rate")).alias("stock_value_euro"),
+        (F.col("stock_quantity") * F.col("plant_unit_price")).alias("stock_sp_value_euro"),
+    )
+
+
+def current_stock_valuation(spark: SparkSession, base) -> DataFrame:
+    """Positive stock in the latest history month, valued at the location's
+    exchange rate and at the plant's monthly euro price."""
+    return current_valuation_rows(tables_of(spark, base)).select(
+        "location_id",
         "material_id",
         "stock_quantity",
-        (F.col("stock_value") * F.col("exchange_rate")).alias("stock_value_euro"),
+        "stock_value_euro",
         "month_of_stock",
         "mrp_priority",
-        (F.col("stock_quantity") * F.col("plant_unit_price")).alias("stock_sp_value_euro"),
+        "stock_sp_value_euro",
         "last_movement",
     )
 
@@ -183,19 +193,27 @@ def reservation_coverage(spark: SparkSession, base) -> DataFrame:
     return coverage_frame(reservation_lines(tables_of(spark, base)))
 
 
-def movements_in_euro(spark: SparkSession, base) -> DataFrame:
-    """Every stock movement with its euro value and planning priority."""
-    t = tables_of(spark, base)
+def movement_rows_in_euro(t: Tables) -> DataFrame:
+    """Movements with exchange rate, euro value and planning priority."""
     rows = with_exchange_rate(t.mb51, t.locations, t.zfi)
     rows = with_mrp_priority(rows, t.zmrp)
     return rows.select(
+        "*",
         location_id("plant_id", "warehouse_id").alias("location_id"),
+        (F.col("movement_value") * F.col("exchange_rate")).alias("movement_value_euro"),
+    )
+
+
+def movements_in_euro(spark: SparkSession, base) -> DataFrame:
+    """Every stock movement with its euro value and planning priority."""
+    return movement_rows_in_euro(tables_of(spark, base)).select(
+        "location_id",
         "material_id",
         "quantity",
         "movement_type",
         "entry_date",
         "requisition_date",
-        (F.col("movement_value") * F.col("exchange_rate")).alias("movement_value_euro"),
+        "movement_value_euro",
         "reservation_id",
         "mrp_priority",
     )
