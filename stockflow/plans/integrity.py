@@ -184,20 +184,29 @@ def _master_ids(t: Tables) -> DataFrame:
     return master.select("material_id").where(F.col("material_id").isNotNull()).distinct()
 
 
+def group_stubs(t: Tables) -> DataFrame:
+    """A one-member similarity group for every master material (stubs
+    included) that has none."""
+    missing = _master_ids(t).join(t.picps.select("material_id"), "material_id", "left_anti")
+    return missing.select(F.col("material_id").alias("pic_number"), "material_id")
+
+
 def backfill_material_groups(spark: SparkSession, base) -> DataFrame:
     """Make every master material without a similarity group the only member of its own group."""
     t = tables_of(spark, base)
-    missing = _master_ids(t).join(t.picps.select("material_id"), "material_id", "left_anti")
-    return t.raw("picps").unionByName(missing.select(F.col("material_id").alias("pic_number"), "material_id"))
+    return t.raw("picps").unionByName(group_stubs(t))
+
+
+def mono_stubs(t: Tables) -> DataFrame:
+    """NOT MONO for every master material (stubs included) without a category."""
+    missing = _master_ids(t).join(t.monos_categories.select("material_id"), "material_id", "left_anti")
+    return missing.select("material_id", F.lit(STUB_MONO_CATEGORY).alias("monos_category"))
 
 
 def backfill_mono_categories(spark: SparkSession, base) -> DataFrame:
     """Label every master material without a mono category as NOT MONO."""
     t = tables_of(spark, base)
-    missing = _master_ids(t).join(t.monos_categories.select("material_id"), "material_id", "left_anti")
-    return t.raw("monos_categories").unionByName(
-        missing.select("material_id", F.lit(STUB_MONO_CATEGORY).alias("monos_category"))
-    )
+    return t.raw("monos_categories").unionByName(mono_stubs(t))
 
 
 SP99_KEY = ["plant_id", "material_id", "month_of_stock"]
@@ -215,47 +224,58 @@ def valuation_stubs(keys: DataFrame) -> DataFrame:
     )
 
 
+def valuation_gaps(t: Tables) -> DataFrame:
+    """An empty valuation for every history key (plant, material, month) that sp99 lacks."""
+    keys = t.mcba.select(*SP99_KEY).dropna().distinct()
+    return valuation_stubs(keys.join(t.sp99.select(*SP99_KEY), SP99_KEY, "left_anti"))
+
+
 def backfill_valuations(spark: SparkSession, base) -> DataFrame:
     """Add an empty plant valuation for every plant, material and month of
     the stock history that sp99 lacks."""
     t = tables_of(spark, base)
-    keys = t.mcba.select(*SP99_KEY).dropna().distinct()
-    new = keys.join(t.sp99.select(*SP99_KEY), SP99_KEY, "left_anti")
-    return t.raw("sp99").unionByName(valuation_stubs(new))
+    return t.raw("sp99").unionByName(valuation_gaps(t))
+
+
+def planning_stubs(t: Tables) -> DataFrame:
+    """An empty planning row per stocked warehouse and material that zmrp lacks."""
+    keys = t.mb52.select("warehouse_id", "material_id").dropna().distinct()
+    new = keys.join(t.zmrp.select("warehouse_id", "material_id"), ["warehouse_id", "material_id"], "left_anti")
+    return new.select(
+        "warehouse_id",
+        F.lit(None).cast("string").alias("mrp_priority"),
+        F.lit(None).cast("double").alias("proposed_quantity"),
+        F.lit(None).cast("double").alias("average_price"),
+        "material_id",
+        F.lit(None).cast("string").alias("mrp_type"),
+    )
 
 
 def backfill_planning(spark: SparkSession, base) -> DataFrame:
     """Add an empty planning row for every warehouse and material held in
     current stock but not planned (one row even when several plants hold it)."""
     t = tables_of(spark, base)
-    keys = t.mb52.select("warehouse_id", "material_id").dropna().distinct()
-    new = keys.join(t.zmrp.select("warehouse_id", "material_id"), ["warehouse_id", "material_id"], "left_anti")
-    return t.raw("zmrp").unionByName(
-        new.select(
-            "warehouse_id",
-            F.lit(None).cast("string").alias("mrp_priority"),
-            F.lit(None).cast("double").alias("proposed_quantity"),
-            F.lit(None).cast("double").alias("average_price"),
-            "material_id",
-            F.lit(None).cast("string").alias("mrp_type"),
-        )
-    )
+    return t.raw("zmrp").unionByName(planning_stubs(t))
+
+
+def master_stubs(t: Tables) -> DataFrame:
+    return material_stubs(new_materials(t))
 
 
-# Repairs in the order they must run, each with the table it rewrites.
+# Repairs in the order they must run: name, repaired table, new rows.
 REPAIRS = (
-    ("backfill_materials", "zmm001", backfill_materials),
-    ("backfill_material_groups", "picps", backfill_material_groups),
-    ("backfill_mono_categories", "monos_categories", backfill_mono_categories),
-    ("backfill_valuations", "sp99", backfill_valuations),
-    ("backfill_planning", "zmrp", backfill_planning),
+    ("backfill_materials", "zmm001", master_stubs),
+    ("backfill_material_groups", "picps", group_stubs),
+    ("backfill_mono_categories", "monos_categories", mono_stubs),
+    ("backfill_valuations", "sp99", valuation_gaps),
+    ("backfill_planning", "zmrp", planning_stubs),
 )
 
 
 def repaired_tables(t: Tables) -> Tables:
     """All five repairs applied in order, as a lazy view of the tables."""
-    for _, table, fn in REPAIRS:
-        t = t.with_tables(**{table: fn(t.spark, t)})
+    for _, table, stubs in REPAIRS:
+        t = t.with_tables(**{table: t.raw(table).unionByName(stubs(t))})
     return t
 
 
