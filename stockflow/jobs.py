@@ -6,7 +6,8 @@ where ``base`` is the folder holding the twelve tables as Parquet.
 
 from __future__ import annotations
 
-from .plans import integrity, reports, views
+from .models import deletion_risk, forecast, similarity
+from .plans import allocation, integrity, pipelines, reports, sketches, views
 
 JOBS = {
     "stock_on_hand": views.stock_on_hand,
@@ -60,4 +61,14 @@ JOBS = {
     "reservation_fulfilment": reports.reservation_fulfilment,
     "reservation_lead_times": reports.reservation_lead_times,
     "abc_classification": reports.abc_classification,
+    "approx_distinct_materials_per_location": sketches.approx_distinct_materials_per_location,
+    "approx_movement_value_quantiles": sketches.approx_movement_value_quantiles,
+    "heavy_hitter_materials": sketches.heavy_hitter_materials,
+    "reservation_allocation": allocation.reservation_allocation,
+    "reservation_deletion_risk": deletion_risk.reservation_deletion_risk,
+    "demand_forecast_monthly": forecast.demand_forecast_monthly,
+    "material_similarity_groups": similarity.material_similarity_groups,
+    "load_seed_tables": pipelines.seed_lookups,
+    "repair_integrity": pipelines.repair_integrity,
+    "export_missing_materials": pipelines.export_missing_materials_file,
 }
