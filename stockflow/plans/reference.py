@@ -18,21 +18,30 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip()
 
 
-def _body(name: str) -> str:
+def _find(name: str, dirs) -> Path:
+    for d in dirs:
+        p = Path(d) / f"{name}.sql"
+        if p.exists():
+            return p
+    raise FileNotFoundError(name)
+
+
+def _body(name: str, dirs=(SQL_DIR,)) -> str:
     """The statement of one query; ``{{other}}`` embeds another query's
     statement as a subquery."""
-    text = _strip_comments((SQL_DIR / f"{name}.sql").read_text())
+    text = _strip_comments(_find(name, dirs).read_text())
     while "{{" in text:
         start = text.index("{{")
         end = text.index("}}", start)
-        text = text[:start] + "(" + _body(text[start + 2 : end].strip()) + ")" + text[end + 2 :]
+        text = text[:start] + "(" + _body(text[start + 2 : end].strip(), dirs) + ")" + text[end + 2 :]
     return text
 
 
-def reference_sql(name: str) -> str:
-    """The complete, self-contained reference statement for query ``name``."""
+def reference_sql(name: str, extra_dirs=()) -> str:
+    """The complete, self-contained reference statement for query ``name``;
+    ``extra_dirs`` are searched first for statements kept elsewhere."""
     common = _strip_comments((SQL_DIR / "_normalised.sql").read_text())
-    body = _body(name)
+    body = _body(name, (*extra_dirs, SQL_DIR))
     if body[:14].upper() == "WITH RECURSIVE":
         return f"WITH RECURSIVE {common},\n{body[14:].lstrip()}"
     if body[:4].upper() == "WITH":
@@ -40,5 +49,5 @@ def reference_sql(name: str) -> str:
     return f"WITH {common}\n{body}"
 
 
-def reference_queries() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
+def reference_queries(directory=SQL_DIR) -> list[str]:
+    return sorted(p.stem for p in Path(directory).glob("*.sql") if not p.stem.startswith("_"))

@@ -10,7 +10,7 @@ from collections import defaultdict
 
 import duckdb
 
-from conftest import TABLE_NAMES
+from stockflow.schema import TABLE_NAMES
 
 
 def _split(row):
