@@ -108,14 +108,11 @@ def with_material_category(df: DataFrame, picps: DataFrame) -> DataFrame:
     ).drop("pic_number")
 
 
-def category_stock(mb52: DataFrame, picps: DataFrame) -> DataFrame:
+def category_stock(mb52: DataFrame, picps: DataFrame, count_materials: bool = True) -> DataFrame:
     """Unrestricted stock per plant, warehouse and similarity category, the
-    material's own stock included; with the number of contributing materials."""
-    return (
-        with_material_category(mb52, picps)
-        .groupBy("plant_id", "warehouse_id", "material_category")
-        .agg(
-            F.sum("unrestricted").alias("total_unrestricted"),
-            F.countDistinct("material_id").alias("materials"),
-        )
-    )
+    material's own stock included; with the number of contributing materials
+    when ``count_materials``."""
+    aggs = [F.sum("unrestricted").alias("total_unrestricted")]
+    if count_materials:
+        aggs.append(F.countDistinct("material_id").alias("materials"))
+    return with_material_category(mb52, picps).groupBy("plant_id", "warehouse_id", "material_category").agg(*aggs)

@@ -15,13 +15,18 @@ here compute the same values exactly while bounding every task:
    values.
 
 The result equals the single-task window up to floating-point association.
+
+When the whole input is small enough for one task (Catalyst's size estimate
+of the tables it reads is below ``spark.stockflow.scan.singleTaskBytes``,
+64 MB by default), no group can be too big for a task, and the plain window
+with its single shuffle is used instead. Set the threshold to 0 to always
+take the distributed path.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +59,34 @@ def _chunks(df: DataFrame, chunks: int | None) -> int:
     return int(chunks or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+SINGLE_TASK_CONF = "spark.stockflow.scan.singleTaskBytes"
+SINGLE_TASK_BYTES = 64 * 1024 * 1024
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of the relations ``df`` reads (the sum over
+    the leaves of its optimised plan); no job runs."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+
+
+def fits_one_task(df: DataFrame) -> bool:
+    limit = int(df.sparkSession.conf.get(SINGLE_TASK_CONF, str(SINGLE_TASK_BYTES)))
+    return limit > 0 and input_bytes(df) <= limit
+
+
+def _plain_window(src, keys, order, include_current, func, out):
+    hi = Window.currentRow if include_current else -1
+    w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, hi)
+    if keys:
+        w = w.partitionBy(*keys)
+    agg = {"sum": F.sum, "max": F.max, "count": F.sum}[func]
+    value = agg("__v").over(w)
+    if func == "count":
+        value = F.coalesce(value, F.lit(0))
+    return src.withColumn(out, value).drop("__v")
+
+
 def prefix_aggregate(
     df: DataFrame,
     partition_by: Sequence[str],
@@ -83,15 +116,18 @@ def prefix_aggregate(
     else:
         src = src.withColumn("__v", F.col(value) if isinstance(value, str) else value)
 
-    # Persisted so that every branch below reads one physical range
-    # partitioning: the chunk number of a row must be the same in the local
-    # window, the boundary detection and the carry table. A lost cached block
-    # is recomputed from the same shuffle (same range bounds), so the
-    # numbering survives executor loss.
+    # Checkpointed (reliably, in the shared checkpoint folder) so that every
+    # branch below reads one fixed range partitioning: the chunk number of a
+    # row must be the same in the local window, the boundary detection and
+    # the carry table. The checkpoint also cuts the lineage, so a lost
+    # executor costs a re-read, not a recomputation of the input.
+    if chunks is None and fits_one_task(src):
+        return _plain_window(src, keys, order, include_current, func, out)
+
     ranged = (
         src.repartitionByRange(n, *[_as_sort(k) for k in keys], *order)
         .withColumn(_CHUNK, F.spark_partition_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint(eager=True)
     )
 
     hi = Window.currentRow if include_current else -1

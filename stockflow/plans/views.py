@@ -99,7 +99,7 @@ def reservation_lines(t: Tables) -> DataFrame:
     own = t.mb52.select("plant_id", "warehouse_id", "material_id", F.col("unrestricted").alias("__own")).distinct()
     lines = lines.join(own, ["plant_id", "warehouse_id", "material_id"], "left")
     lines = with_material_category(lines, t.picps)
-    pool = category_stock(t.mb52, t.picps).select(
+    pool = category_stock(t.mb52, t.picps, count_materials=False).select(
         "plant_id", "warehouse_id", "material_category", F.col("total_unrestricted").alias("__pool")
     )
     lines = lines.join(pool, ["plant_id", "warehouse_id", "material_category"], "left")
