@@ -13,18 +13,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codes import norm_code, unit_price
+from .scan import input_bytes
 from ..schema import EXCLUDED_MOVEMENT_TYPES, NO_MOVEMENT_DATE
 
-# Largest lookup (in rows) that is broadcast to every task.
+# Largest lookup that is broadcast to every task: by Catalyst's size
+# estimate of the relations it reads, else by counted rows.
+BROADCAST_BYTE_LIMIT = 8 * 1024 * 1024
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+def bounded_broadcast(
+    df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT, max_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """Mark ``df`` for broadcast when it is provably small.
 
-    The check reads at most ``max_rows + 1`` rows. Beyond the limit the frame
-    is returned as is, and the planner falls back to a shuffled join.
+    First Catalyst's size estimate of the relations ``df`` reads is checked
+    (no job runs); when that is too large or unknown, at most
+    ``max_rows + 1`` rows are counted. Beyond both limits the frame is
+    returned as is, and the planner falls back to a shuffled join.
     """
+    if input_bytes(df) <= max_bytes:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

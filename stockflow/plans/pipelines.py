@@ -308,9 +308,9 @@ def store_table(spark: SparkSession, base: str, table: str) -> DataFrame:
 
 def create_tables(store: TableStore) -> None:
     """Create the twelve tables empty where they do not exist yet."""
-    for table, t in TABLES.items():
+    for table in TABLES:
         if store.current_generation(table) is None:
-            store.replace(table, store.spark.createDataFrame([], t.schema), "create")
+            store.create_empty(table, "create")
 
 
 def initial_load(

@@ -159,6 +159,15 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def create_empty(self, table: str, tag: str) -> None:
+        """Start a new, empty generation of ``table`` (no Spark job: a folder
+        and its commit marker)."""
+        gens = self._gens(table)
+        gen = (gens[-1] + 1) if gens else 1
+        d = f"{self.root}/{table}/g{gen:05d}/00000-{_safe(tag)}"
+        self._fs.mkdirs(self._Path(d))
+        self._write_text(f"{d}/_SUCCESS", "")
+
     def attach(self, table: str, source_path: str, tag: str) -> None:
         """Make existing Parquet data at ``source_path`` the table's new generation, without copying."""
         gens = self._gens(table)
