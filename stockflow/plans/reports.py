@@ -608,3 +608,42 @@ def abc_classification(spark: SparkSession, base, a: float = 0.80, b: float = 0.
         share.alias("cumulative_share"),
         F.when(first | (share <= a), "A").when(share <= b, "B").otherwise("C").alias("abc_class"),
     )
+
+
+# --- added reports ------------------------------------------------------------------
+
+
+def stock_value_by_currency(spark: SparkSession, base) -> DataFrame:
+    """Current positive stock per location currency: its value in local
+    currency and in euro and its share of all euro value, to show exposure to
+    each currency. Locations without a currency or rate form their own group."""
+    t = tables_of(spark, base)
+    rows = current_valuation_rows(t)
+    currencies = t.locations.select("plant_id", "warehouse_id", F.upper(F.rtrim("currency")).alias("currency"))
+    rows = rows.join(bounded_broadcast(currencies.distinct()), ["plant_id", "warehouse_id"], "left")
+    total = rows.agg(F.sum("stock_value_euro")).scalar()
+    return rows.groupBy("currency").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("stock_value").alias("stock_value_local"),
+        F.sum("stock_value_euro").alias("stock_value_euro"),
+    ).withColumn("share_of_euro_value", F.try_divide(F.col("stock_value_euro"), total))
+
+
+def master_data_quality(spark: SparkSession, base) -> DataFrame:
+    """Per material group of the master: materials, stub rows, missing
+    descriptions and units, and materials without a similarity group or mono
+    category, for the stewards of master data."""
+    t = tables_of(spark, base)
+    master = t.zmm001
+    in_groups = t.picps.select("material_id").distinct().withColumn("__grouped", F.lit(True))
+    in_monos = t.monos_categories.select("material_id").distinct().withColumn("__mono", F.lit(True))
+    rows = master.join(in_groups, "material_id", "left").join(in_monos, "material_id", "left")
+    stub = (F.col("material_group") == "0000000") & (F.col("material_type") == "0000")
+    return rows.groupBy("material_group").agg(
+        F.count(F.lit(1)).alias("materials"),
+        F.count_if(F.coalesce(stub, F.lit(False))).alias("stub_rows"),
+        F.count_if(F.col("material_description").isNull()).alias("missing_description"),
+        F.count_if(F.col("unit").isNull()).alias("missing_unit"),
+        F.count_if(F.col("__grouped").isNull()).alias("without_similarity_group"),
+        F.count_if(F.col("__mono").isNull()).alias("without_mono_category"),
+    )
