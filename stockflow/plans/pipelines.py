@@ -257,10 +257,15 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("material_id"))
 
 
-def repair(store: TableStore, tag: str) -> DataFrame:
+class OrphansRemain(ValueError):
+    pass
+
+
+def repair(store: TableStore, tag: str, strict: bool = False) -> DataFrame:
     """The five stub backfills in order, each appended to its table as one
     committed segment, then the foreign-key audit written beside the tables.
-    Returns the audit."""
+    Returns the audit; with ``strict``, raises :class:`OrphansRemain` when any
+    constraint still has orphans (those without a backfill can)."""
     for name, table, stubs in integrity.REPAIRS:
         step = f"{tag}.{name}"
         if not store.has(table, step):
@@ -268,6 +273,10 @@ def repair(store: TableStore, tag: str) -> DataFrame:
     audit = integrity.foreign_key_audit(store.spark, store.tables())
     if not store.output_done("foreign_key_audit", tag):
         audit.write.mode("errorifexists").parquet(store.new_output_path("foreign_key_audit", tag))
+    if strict:
+        left = [r.constraint_name for r in audit.where(F.col("orphan_rows") > 0).collect()]
+        if left:
+            raise OrphansRemain("orphans remain in " + ", ".join(left))
     return audit
 
 
