@@ -4,7 +4,7 @@ A gradient-boosted tree classifier (Spark ML, trained distributed) learns
 from labelled lines and scores every line. Features describe the line as
 planners see it: how old the reservation is, quantities, dates present or
 missing, the movement type, flags and references. Reservations whose ID
-ends in 0 or 5 are held out from training so that the model can be judged
+ends in 0 or 5 are held out from training so that the model can be evaluated
 on lines it has not seen.
 """
 
