@@ -8,6 +8,7 @@ for the streaming jobs so that keyed state can grow beyond executor memory.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,6 +55,11 @@ def shared_dir(spark: SparkSession) -> str:
     this folder, never to a machine-local temporary directory.
     """
     d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not d and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster to share with: a fresh
+        # local folder serves, and is set only because none was named.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stockflow-checkpoint-"))
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     return str(d).rstrip("/")
