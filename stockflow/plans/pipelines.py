@@ -211,6 +211,25 @@ def append_movements(store: TableStore, batch: DataFrame, batch_id: str) -> Data
     return store.read("mb51")
 
 
+def append_movement_extract(store: TableStore, csv_dir: str, batch_id: str, max_errors=None) -> DataFrame:
+    """Load a movement extract that lacks the movement_id field: validate it
+    like any extract, then append it numbered after the current maximum.
+    A batch_id already applied changes nothing."""
+    tag = f"{batch_id}.append_mb51"
+    if not store.has("mb51", tag):
+        staged = stage_extract(
+            store.spark,
+            extract_path(csv_dir, "mb51"),
+            "mb51",
+            store.new_output_path("staging/mb51", tag),
+            max_errors,
+            has_identity=False,
+        )
+        staged.rejects(store.spark).write.parquet(store.new_output_path("quarantine/mb51", tag))
+        append_movements(store, staged.loaded(store.spark).drop("movement_id"), batch_id)
+    return store.read("mb51")
+
+
 # --- snapshots ---------------------------------------------------------------------
 
 

@@ -114,3 +114,24 @@ def test_merge_valuations(spark):
     got = sorted((r.material_id, r.quantity) for r in merged.collect())
     assert got == [("M1", 1.0), ("M2", 3.0), ("M3", 1.0)]
     assert [r.material_id for r in rejected.collect()] == ["M2"]
+
+
+def test_movement_extract_without_identity(spark, store):
+    # Made-up movement lines for the test, in the exchange format without the ID field.
+    text = (
+        "plant_id,warehouse_id,material_id,quantity,movement_type,entry_date,requisition_date,movement_value,reservation_id\n"
+        '"P1","W1","M2","1","261","02/01/2021",,"5",\n'
+        '"P1","W1","M1","1","261","01/01/2021",,"5",\n'
+        '"P1",,"M3","1","261","01/01/2021",,,\n'
+    )
+    d = tempfile.mkdtemp(prefix="extract-")
+    with open(f"{d}/mb51.csv", "w", encoding="utf-8") as f:
+        f.write(text)
+    existing = spark.createDataFrame(
+        [(41, "P1", "W1", "M0", 1.0, "101", dt.date(2020, 1, 1), None, 1.0, None)], TABLES["mb51"].schema
+    )
+    store.replace("mb51", existing, "existing")
+    pipelines.append_movement_extract(store, d, "b7")
+    rows = pipelines.append_movement_extract(store, d, "b7").collect()
+    got = sorted((r.movement_id, r.material_id, r.warehouse_id) for r in rows)
+    assert got == [(41, "M0", "W1"), (42, "M1", "W1"), (43, "M2", "W1")]
