@@ -279,11 +279,6 @@ def repaired_tables(t: Tables) -> Tables:
     return t
 
 
-def repair_integrity_audit(spark: SparkSession, base) -> DataFrame:
-    """Foreign-key audit of the tables after the five repairs (computed lazily, nothing written)."""
-    return foreign_key_audit(spark, repaired_tables(tables_of(spark, base)))
-
-
 def missing_materials_by_source(spark: SparkSession, base) -> DataFrame:
     """For each material missing from the master, the fact tables that use
     it and how many rows, and whether it is worth re-extracting."""

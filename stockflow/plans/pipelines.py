@@ -33,15 +33,6 @@ from ..sources.tables import normalise
 from . import integrity
 from .views import register_views
 
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("raw_line", T.StringType()),
-        T.StructField("reject_reason", T.StringType()),
-    ]
-)
-
-
 def open_store(spark: SparkSession, root: str | None = None) -> TableStore:
     """A store at ``root``, or a fresh one below the shared checkpoint folder."""
     return TableStore(spark, root or scratch_dir(spark, "stockflow-store"))

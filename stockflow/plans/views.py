@@ -13,11 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.codes import code_label, location_id, open_quantity, unit_price
+from ..functions.codes import code_label, location_id, open_quantity
 from ..operators.enrich import (
     bounded_broadcast,
     category_stock,
-    priorities,
     with_exchange_rate,
     with_last_movement,
     with_material_category,

@@ -41,10 +41,6 @@ def normalise(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_normalised(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return normalise(read_table(spark, base, name), name)
-
-
 class Tables:
     """Lazily read tables below one base folder, raw or normalised.
 

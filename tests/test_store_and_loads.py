@@ -4,7 +4,6 @@ import datetime as dt
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from stockflow.plans import pipelines
 from stockflow.schema import TABLES
