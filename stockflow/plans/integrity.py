@@ -103,8 +103,18 @@ def width_violations(spark: SparkSession, base) -> DataFrame:
 
 
 def _fk_frames(t: Tables, fk):
-    child = getattr(t, fk.child).select(*[norm_code(c).alias(c) for c in fk.child_cols])
-    child = child.dropna(subset=list(fk.child_cols))
+    """Child keys with their row counts (null key parts dropped), and the
+    distinct parent keys. Counting child keys first means the anti join
+    shuffles one row per distinct key instead of every fact row, and a hot
+    key costs one row."""
+    cols = list(fk.child_cols)
+    # One count over all key columns the child's constraints use: every
+    # constraint of that child starts from the same aggregate, which Spark
+    # computes once (the identical exchange is reused).
+    all_cols = sorted({c for k in FOREIGN_KEYS if k.child == fk.child for c in k.child_cols})
+    counted = getattr(t, fk.child).select(*[norm_code(c).alias(c) for c in all_cols])
+    counted = counted.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("__rows"))
+    child = counted.dropna(subset=cols).groupBy(*cols).agg(F.sum("__rows").alias("__rows"))
     parent = getattr(t, fk.parent).select(
         *[norm_code(p).alias(c) for p, c in zip(fk.parent_cols, fk.child_cols)]
     ).distinct()
@@ -114,8 +124,9 @@ def _fk_frames(t: Tables, fk):
 
 
 def orphans(t: Tables, fk) -> DataFrame:
-    """Child rows (key columns only) whose key has no parent row; a row with
-    a null key part is never an orphan."""
+    """Distinct child keys that no parent row has, with ``__rows``, the
+    number of child rows holding each; a key with a null part is never an
+    orphan."""
     child, parent = _fk_frames(t, fk)
     return child.join(parent, list(fk.child_cols), "left_anti")
 
@@ -124,7 +135,7 @@ def foreign_key_audit(spark: SparkSession, base) -> DataFrame:
     """Orphan row count of each of the fourteen foreign keys (zero included)."""
     t = tables_of(spark, base)
     parts = [
-        orphans(t, fk).agg(F.count(F.lit(1)).alias("orphan_rows")).select(
+        orphans(t, fk).agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("orphan_rows")).select(
             F.lit(fk.name).alias("constraint_name"), "orphan_rows"
         )
         for fk in FOREIGN_KEYS
@@ -136,10 +147,11 @@ def foreign_key_orphans(spark: SparkSession, base) -> DataFrame:
     """Each distinct orphan key per constraint, with the child rows holding it."""
     t = tables_of(spark, base)
     parts = [
-        orphans(t, fk)
-        .groupBy(_key_text(fk.child_cols).alias("orphan_key"))
-        .agg(F.count(F.lit(1)).alias("child_rows"))
-        .select(F.lit(fk.name).alias("constraint_name"), "orphan_key", "child_rows")
+        orphans(t, fk).select(
+            F.lit(fk.name).alias("constraint_name"),
+            _key_text(fk.child_cols).alias("orphan_key"),
+            F.col("__rows").alias("child_rows"),
+        )
         for fk in FOREIGN_KEYS
     ]
     return _union(parts)
