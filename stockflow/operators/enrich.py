@@ -55,7 +55,7 @@ def location_rates(locations: DataFrame, zfi: DataFrame) -> DataFrame:
     Locations without such a row are absent (inner join)."""
     loc = locations.select("plant_id", "warehouse_id", norm_code("currency").alias("currency")).distinct()
     rates = zfi.select(norm_code("from_currency").alias("currency"), "exchange_rate")
-    return loc.join(F.broadcast(rates), "currency", "inner").select("plant_id", "warehouse_id", "exchange_rate")
+    return loc.join(bounded_broadcast(rates), "currency", "inner").select("plant_id", "warehouse_id", "exchange_rate")
 
 
 def with_exchange_rate(df: DataFrame, locations: DataFrame, zfi: DataFrame) -> DataFrame:

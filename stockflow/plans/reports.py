@@ -448,7 +448,7 @@ def currency_rate_to_euro(spark: SparkSession, base, target: str = "EUR") -> Dat
         F.col("exchange_rate").alias("q_rate"),
     ).cache()
     limit = quotes.count()
-    quotes = F.broadcast(quotes)
+    quotes = bounded_broadcast(quotes)
     # A path: start currency, current currency, product of rates, hops, visited set.
     paths = quotes.select(
         F.col("q_from").alias("start"),
