@@ -254,7 +254,7 @@ def negative_stock(spark: SparkSession, base) -> DataFrame:
         F.lit(None).cast("string").alias("month_of_stock"),
         F.col("unrestricted").alias("quantity"),
     )
-    history = t.mcba.distinct().where(F.col("stock_quantity") < 0).select(
+    history = t.mcba.where(F.col("stock_quantity") < 0).distinct().select(
         F.lit("mcba").alias("source"),
         "plant_id",
         "warehouse_id",
@@ -368,11 +368,11 @@ def stock_turnover_by_plant(spark: SparkSession, base, months: int = 12) -> Data
     """Value issued over average stock value, both in euro, over the last
     ``months`` months of the history, per plant."""
     t = tables_of(spark, base)
-    rows = history_in_euro(t)
     latest = t.mcba.agg(F.max("month_of_stock")).scalar()
-    window = rows.where(
-        (F.col("month_of_stock") >= add_months_text(latest, -(months - 1))) & (F.col("month_of_stock") <= latest)
+    in_window = (F.col("month_of_stock") >= add_months_text(latest, -(months - 1))) & (
+        F.col("month_of_stock") <= latest
     )
+    window = history_in_euro(t, in_window)
     agg = window.groupBy("plant_id").agg(
         F.sum("issued_value_euro").alias("issued_value_euro"),
         (F.sum("stock_value_euro") / months).alias("average_stock_value_euro"),

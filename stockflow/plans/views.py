@@ -51,12 +51,11 @@ def stock_on_hand(spark: SparkSession, base) -> DataFrame:
 
 def latest_positive_stock(mcba: DataFrame) -> DataFrame:
     """History rows of the table's latest month (text maximum over all rows)
-    with positive stock; identical rows once."""
-    rows = mcba.distinct()
-    latest = mcba.agg(F.max("month_of_stock").alias("latest_month"))
-    return rows.join(F.broadcast(latest), rows["month_of_stock"] == latest["latest_month"], "inner").where(
-        F.col("stock_quantity") > 0
-    ).drop("latest_month")
+    with positive stock; identical rows once. The month and quantity filters
+    run before de-duplication, so only the latest month is shuffled; the
+    month is a scalar subquery, which reaches the scan as a filter."""
+    latest = mcba.agg(F.max("month_of_stock")).scalar()
+    return mcba.where((F.col("month_of_stock") == latest) & (F.col("stock_quantity") > 0)).distinct()
 
 
 def current_valuation_rows(t: Tables) -> DataFrame:
@@ -230,9 +229,11 @@ def material_dimension(spark: SparkSession, base) -> DataFrame:
     )
 
 
-def history_in_euro(t: Tables) -> DataFrame:
-    """Monthly stock history (identical rows once) with rate, price and priority."""
-    rows = t.mcba.distinct()
+def history_in_euro(t: Tables, months: F.Column | None = None) -> DataFrame:
+    """Monthly stock history (identical rows once) with rate, price and
+    priority; ``months`` optionally restricts the history rows first."""
+    rows = t.mcba if months is None else t.mcba.where(months)
+    rows = rows.distinct()
     rows = with_mrp_priority(rows, t.zmrp)
     rows = with_exchange_rate(rows, t.locations, t.zfi)
     rows = with_plant_valuation(rows, t.sp99)
