@@ -30,6 +30,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 _CHUNK = "__chunk"
 _LOCAL = "__local"
 _TOTAL = "__total"
@@ -123,6 +125,7 @@ def prefix_aggregate(
     # executor costs a re-read, not a recomputation of the input.
     if chunks is None and fits_one_task(src):
         return _plain_window(src, keys, order, include_current, func, out)
+    shared_dir(df.sparkSession)
 
     ranged = (
         src.repartitionByRange(n, *[_as_sort(k) for k in keys], *order)
