@@ -63,6 +63,7 @@ JOBS = {
     "abc_classification": reports.abc_classification,
     "stock_value_by_currency": reports.stock_value_by_currency,
     "master_data_quality": reports.master_data_quality,
+    "stock_value_change_attribution": reports.stock_value_change_attribution,
     "approx_distinct_materials_per_location": sketches.approx_distinct_materials_per_location,
     "approx_movement_value_quantiles": sketches.approx_movement_value_quantiles,
     "heavy_hitter_materials": sketches.heavy_hitter_materials,

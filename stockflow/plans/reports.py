@@ -647,3 +647,34 @@ def master_data_quality(spark: SparkSession, base) -> DataFrame:
         F.count_if(F.col("__grouped").isNull()).alias("without_similarity_group"),
         F.count_if(F.col("__mono").isNull()).alias("without_mono_category"),
     )
+
+
+def stock_value_change_attribution(spark: SparkSession, base) -> DataFrame:
+    """Month-over-month change of stock value in euro per location, split into
+    a quantity effect (change in quantity at the previous month's unit value)
+    and a price effect (change in unit value on the current quantity), summed
+    over the location's materials. History rows pair with the same plant,
+    warehouse and material one calendar month earlier; rows without such a
+    pair, or with a zero or missing quantity on either side, are left out."""
+    t = tables_of(spark, base)
+    keys = ["plant_id", "warehouse_id", "material_id"]
+    rows = history_in_euro(t).select(
+        *keys, "location_id", "month_of_stock", "stock_quantity", "stock_value_euro"
+    ).where(
+        (F.col("stock_quantity") != 0) & F.col("stock_value_euro").isNotNull()
+    )
+    previous = rows.select(
+        *keys,
+        add_months_text("month_of_stock", 1).alias("month_of_stock"),
+        F.col("stock_quantity").alias("__q0"),
+        F.col("stock_value_euro").alias("__v0"),
+    )
+    pairs = rows.join(previous, [*keys, "month_of_stock"], "inner")
+    p0 = F.col("__v0") / F.col("__q0")
+    p1 = F.col("stock_value_euro") / F.col("stock_quantity")
+    return pairs.groupBy("location_id", "month_of_stock").agg(
+        F.count(F.lit(1)).alias("materials"),
+        F.sum(F.col("stock_value_euro") - F.col("__v0")).alias("value_change_euro"),
+        F.sum((F.col("stock_quantity") - F.col("__q0")) * p0).alias("quantity_effect_euro"),
+        F.sum(F.col("stock_quantity") * (p1 - p0)).alias("price_effect_euro"),
+    )
