@@ -356,25 +356,36 @@ def initial_load(
     return _counts(spark, rows, "table_name string, rows_rejected bigint, rows_final bigint")
 
 
-def _append_checked(store: TableStore, table: str, incoming: DataFrame, tag: str) -> None:
-    """Append rows whose key the table does not hold yet. In sp99 a real row
-    replaces a stub (all measures null) with its key, which rewrites the table."""
+SP99_MEASURES = ("quantity", "unit", "total_euro_value", "currency")
+
+
+def _sp99_stub() -> F.Column:
+    return F.coalesce(*[F.col(m).cast("string") for m in SP99_MEASURES]).isNull()
+
+
+def split_held_keys(store: TableStore, table: str, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Incoming rows whose key the table does not hold yet, and those it
+    does. In sp99 a key held only by a stub (all measures null) is free: the
+    real row replaces the stub."""
     key = list(TABLES[table].key)
     current = normalise(store.read(table), table)
     if table == "sp99":
-        measures = ["quantity", "unit", "total_euro_value", "currency"]
-        is_stub = F.coalesce(*[F.col(m).cast("string") for m in measures]).isNull()
-        stubs = current.where(is_stub).select(*key).distinct()
-        real = current.where(~is_stub).select(*key).distinct()
-        accepted = incoming.join(real, key, "left_anti")
-        replacing = accepted.join(stubs, key, "left_semi")
-        if not replacing.isEmpty():
+        current = current.where(~_sp99_stub())
+    held = current.select(*key).distinct()
+    return incoming.join(held, key, "left_anti"), incoming.join(held, key, "left_semi")
+
+
+def append_new_rows(store: TableStore, table: str, accepted: DataFrame, tag: str) -> None:
+    """Append rows with new keys; in sp99, rows that replace stubs rewrite the table."""
+    if table == "sp99":
+        key = list(TABLES[table].key)
+        current = normalise(store.read(table), table)
+        stubs = current.where(_sp99_stub()).select(*key).distinct()
+        if not accepted.join(stubs, key, "left_semi").isEmpty():
             kept = current.join(accepted.select(*key).distinct(), key, "left_anti")
             store.replace(table, kept.unionByName(accepted).select(*TABLES[table].names), tag)
             return
-        store.append(table, accepted, tag)
-        return
-    store.append(table, incoming.join(current.select(*key).distinct(), key, "left_anti"), tag)
+    store.append(table, accepted, tag)
 
 
 def refresh_steps(
@@ -391,10 +402,13 @@ def refresh_steps(
                 return
             staged = stage(store, csv_dir, table, tag, max_errors)
             rows, conflicting = split_key_conflicts(staged.loaded(spark), table)
+            accepted, held = split_held_keys(store, table, rows)
             staged.rejects(spark).unionByName(
                 _quarantine(conflicting, table, F.lit("key held by different rows"))
-            ).write.mode("errorifexists").parquet(store.new_output_path(f"quarantine/{table}", tag))
-            _append_checked(store, table, rows, tag)
+            ).unionByName(_quarantine(held, table, F.lit("key already in the table"))).write.mode(
+                "errorifexists"
+            ).parquet(store.new_output_path(f"quarantine/{table}", tag))
+            append_new_rows(store, table, accepted, tag)
 
         return run
 

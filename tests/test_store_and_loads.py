@@ -8,6 +8,7 @@ import pytest
 from stockflow.plans import pipelines
 from stockflow.schema import TABLES
 from stockflow.sources.store import TableStore
+from stockflow.sources.tables import normalise
 
 
 @pytest.fixture
@@ -134,3 +135,24 @@ def test_movement_extract_without_identity(spark, store):
     rows = pipelines.append_movement_extract(store, d, "b7").collect()
     got = sorted((r.movement_id, r.material_id, r.warehouse_id) for r in rows)
     assert got == [(41, "M0", "W1"), (42, "M1", "W1"), (43, "M2", "W1")]
+
+
+def test_refresh_append_rejects_held_keys_and_replaces_stubs(spark, store):
+    schema = TABLES["sp99"].schema
+    store.replace(
+        "sp99",
+        spark.createDataFrame(
+            [("M1", None, None, None, None, "P1", "2021-01"), ("M2", 3.0, "UN", 9.0, "EUR", "P1", "2021-01")], schema
+        ),
+        "existing",
+    )
+    incoming = spark.createDataFrame(
+        [("M1", 1.0, "UN", 10.0, "EUR", "P1", "2021-01"), ("m2", 1.0, "UN", 10.0, "EUR", "P1", "2021-01"),
+         ("M3", 1.0, "UN", 10.0, "EUR", "P1", "2021-02")],
+        schema,
+    )
+    accepted, held = pipelines.split_held_keys(store, "sp99", normalise(incoming, "sp99"))
+    assert [r.material_id for r in held.collect()] == ["M2"]
+    pipelines.append_new_rows(store, "sp99", accepted, "r1")
+    got = sorted((r.material_id, r.quantity) for r in store.read("sp99").collect())
+    assert got == [("M1", 1.0), ("M2", 3.0), ("M3", 1.0)]
