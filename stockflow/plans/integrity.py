@@ -132,14 +132,36 @@ def orphans(t: Tables, fk) -> DataFrame:
 
 
 def foreign_key_audit(spark: SparkSession, base) -> DataFrame:
-    """Orphan row count of each of the fourteen foreign keys (zero included)."""
+    """Orphan row count of each of the fourteen foreign keys (zero included).
+
+    Per child table, the key columns of all its constraints are counted once
+    (partial aggregation, one row per distinct key combination); each
+    constraint then adds a found-in-parent flag by a left join of those
+    distinct keys, and one aggregation sums the child rows of every
+    constraint whose key is complete but unmatched."""
     t = tables_of(spark, base)
-    parts = [
-        orphans(t, fk).agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("orphan_rows")).select(
-            F.lit(fk.name).alias("constraint_name"), "orphan_rows"
-        )
-        for fk in FOREIGN_KEYS
-    ]
+    parts = []
+    for child in dict.fromkeys(fk.child for fk in FOREIGN_KEYS):
+        fks = [fk for fk in FOREIGN_KEYS if fk.child == child]
+        cols = sorted({c for fk in fks for c in fk.child_cols})
+        rows = getattr(t, child).select(*[norm_code(c).alias(c) for c in cols])
+        rows = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("__rows"))
+        counts = []
+        for i, fk in enumerate(fks):
+            parent = getattr(t, fk.parent).select(
+                *[norm_code(p).alias(c) for p, c in zip(fk.parent_cols, fk.child_cols)]
+            ).distinct().withColumn(f"__found{i}", F.lit(True))
+            if fk.parent in FIXED_LOOKUPS:
+                parent = bounded_broadcast(parent)
+            rows = rows.join(parent, list(fk.child_cols), "left")
+            complete = F.lit(True)
+            for c in fk.child_cols:
+                complete = complete & F.col(c).isNotNull()
+            orphan = complete & F.col(f"__found{i}").isNull()
+            counts.append(F.coalesce(F.sum(F.when(orphan, F.col("__rows"))), F.lit(0)).cast("bigint").alias(fk.name))
+        row = rows.agg(*counts)
+        stack = ", ".join(f"'{fk.name}', `{fk.name}`" for fk in fks)
+        parts.append(row.selectExpr(f"stack({len(fks)}, {stack}) AS (constraint_name, orphan_rows)"))
     return _union(parts)
 
 
