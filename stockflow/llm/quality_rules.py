@@ -56,12 +56,12 @@ def with_measures(docs: DataFrame) -> DataFrame:
         F.expr("cast(ceil(log2(size(words) + 2)) as int)").alias("bits"),
     )
     windows = counted.withColumn("windows", F.expr("""
-        if(n_words < 4, array(), array_sort(transform(sequence(0, size(words) - 3), i ->
+        if(n_words < 4, array(), sort_array(transform(sequence(0, size(words) - 3), i ->
             shiftleft(xxhash64(words[i], words[i + 1], words[i + 2]), bits) | i)))"""))
     same = """(shiftright(x, bits) = shiftright(windows[{0}], bits)
         and words[int(x & (shiftleft(1L, bits) - 1))] = words[int(windows[{0}] & (shiftleft(1L, bits) - 1))])"""
     repeated = windows.withColumn("repeated", F.expr(f"""
-        array_sort(transform(filter(windows, (x, i) ->
+        sort_array(transform(filter(windows, (x, i) ->
             (i > 0 and {same.format("i - 1")}) or (i < size(windows) - 1 and {same.format("i + 1")})),
             x -> x & (shiftleft(1L, bits) - 1)))"""))
     return repeated.select(
