@@ -1,26 +1,55 @@
 """Prepare a document corpus for training, stage by stage.
 
-Each stage reads what the stage before it kept. Stages take
+Low-quality documents go, lines that many documents share stay only where they
+first occur, one document of each group of near duplicates stays, and the rest
+is packed into training sequences.
+
+Each stage works on all that the stage before it kept. Stages take
 (spark, docs, sf_dir) and return a DataFrame; all but the last keep the columns
-of ``documents``.
+of ``documents`` (doc_id, text, lang, source, n_chars).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stockflow.llm import curve_packing, line_dedup, quality_rules, shingle_join, weak_quality
+from stockflow.llm.storage import default_tokenizer, read_table, written
+
+
+def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return weak_quality.keep_good_documents(docs)
+
+
+def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return quality_rules.keep_good_documents(docs)
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return shingle_join.keep_one_of_each_group(docs)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return curve_packing.pack_along_curve(docs, default_tokenizer("word_bpe_49k.json"))
 
-from stockflow.llm.line_dedup import drop_repeated_lines
-from stockflow.llm.quality_rules import keep_good_documents
-from stockflow.llm.storage import read_table, written
 
 STAGES = [
-    ("quality rules", lambda spark, docs, sf_dir: keep_good_documents(docs)),
-    ("line dedup", lambda spark, docs, sf_dir: drop_repeated_lines(docs)),
+    ("quality classifier", classify_quality),
+    ("quality rules", apply_quality_rules),
+    ("line dedup", drop_repeated_lines),
+    ("n-gram Jaccard join", drop_near_duplicates),
+    ("packing", pack_sequences),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each result written and read again."""
+    """Apply the stages to ``documents``. Each result is written as Parquet to
+    the shared folder and read again by the next stage."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
