@@ -158,16 +158,17 @@ def with_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_first
 def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``docs`` with each widely repeated line kept only where it occurs first.
     A document that loses all its lines is a copy of earlier text and goes."""
+    names = docs.columns
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             maps = batch["kept_lines"].to_pylist()
             texts = [kept_text(t, m) for t, m in zip(batch["text"].to_pylist(), maps)]
             stays = [m is None or bool(t.strip()) for t, m in zip(texts, maps)]
-            columns = [pa.array(texts, batch.schema.field(n).type) if n == "text" else batch[n] for n in docs.columns]
-            yield pa.record_batch(columns, names=docs.columns).filter(pa.array(stays, pa.bool_()))
+            columns = [pa.array(texts, batch.schema.field(n).type) if n == "text" else batch[n] for n in names]
+            yield pa.record_batch(columns, names=names).filter(pa.array(stays, pa.bool_()))
 
-    marked = with_bitmaps(docs.select(*docs.columns), min_documents, keep_first=True)
+    marked = with_bitmaps(docs, min_documents, keep_first=True)
     return marked.mapInArrow(apply, docs.schema)
 
 

@@ -64,13 +64,15 @@ def with_measures(docs: DataFrame) -> DataFrame:
         sort_array(transform(filter(windows, (x, i) ->
             (i > 0 and {same.format("i - 1")}) or (i < size(windows) - 1 and {same.format("i + 1")})),
             x -> x & (shiftleft(1L, bits) - 1)))"""))
-    return repeated.select(
+    measures = repeated.select(
         "row", "text", "words", "n_words", "word_chars", "n_symbols",
         F.expr("cast(size(lines) - size(array_distinct(lines)) as bigint)").alias("n_dup_lines"),
         F.expr("""aggregate(repeated, named_struct('next', 0L, 'covered', 0L), (seen, at) -> named_struct(
             'next', at + 3, 'covered', seen.covered + at + 3 - greatest(seen.next, at)), seen -> seen.covered)
             """).alias("n_repeat_words"),
     )
+    # A filter on a measure would otherwise be pushed below and compute its arrays again for each word.
+    return measures.select(F.inline_outer(F.array(F.struct(*measures.columns))))
 
 
 def base_failed(min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT) -> Column:

@@ -58,10 +58,22 @@ def _place(tokens: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     return (tokens % np.uint64(shards)).astype(np.int64), tokens >> np.uint64(24)
 
 
+def _gathered(parts: Iterator[np.ndarray], size: int = 1 << 21) -> Iterator[np.ndarray]:
+    """Join arrays up to about ``size`` elements, which bounds a task's memory."""
+    held, count = [], 0
+    for part in parts:
+        held.append(part)
+        count += len(part)
+        if count >= size:
+            yield np.concatenate(held)
+            held, count = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
 def _count(width: int, shards: int):
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.concatenate([np.zeros(0, np.uint64), *(s for _, _, s, _ in shingle_sets(batch["text"], width))])
+        for found in _gathered(s for batch in batches for _, _, s, _ in shingle_sets(batch["text"], width)):
             shard, low = _place(found, shards)
             order = np.lexsort((low, shard))
             shard, low = shard[order], low[order]
