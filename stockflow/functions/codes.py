@@ -53,5 +53,5 @@ def month_of(d) -> Column:
 
 
 def add_months_text(month, n: int) -> Column:
-    """Shift a ``yyyy-MM`` month by ``n`` calendar months."""
-    return F.date_format(F.add_months(F.to_date(F.concat(_col(month), F.lit("-01"))), n), "yyyy-MM")
+    """Shift a ``yyyy-MM`` month by ``n`` calendar months; null if malformed."""
+    return F.date_format(F.add_months(F.try_to_date(F.concat(_col(month), F.lit("-01"))), n), "yyyy-MM")

@@ -1,10 +1,10 @@
 """Monthly consumption forecast per material.
 
-Simple exponential smoothing of each material's monthly consumption over
-the last ``window`` months before the forecast, months without consumption
-counting as zero. With weights w_k = alpha * (1 - alpha)^k for the month k
-months before the last history month, the smoothed level is
-sum(w_k * q_k) / sum(w_k): one weighted aggregation per material, so no
+Simple exponential smoothing of each material's whole consumption history,
+months without consumption counting as zero. With weights
+w_k = alpha * (1 - alpha)^k for the month k months before the last history
+month, which add up to one, the smoothed level is sum(w_k * q_k): one weighted
+aggregation per material, so no
 material's history is gathered into one task. The level is the forecast
 for each of the next ``horizon`` months.
 """
@@ -27,18 +27,15 @@ def _month_text(index: F.Column) -> F.Column:
 
 
 def demand_forecast_monthly(
-    spark: SparkSession, base, alpha: float = 0.3, window: int = 12, horizon: int = 3
+    spark: SparkSession, base, alpha: float = 0.3, horizon: int = 3
 ) -> DataFrame:
     """Forecast consumed quantity per material for the next ``horizon`` months."""
     monthly = material_consumption_frame(tables_of(spark, base)).where(F.col("month").isNotNull())
     last = monthly.agg(F.max(_month_index(F.col("month")))).scalar()
-    recent = monthly.withColumn("__back", F.lit(last) - _month_index(F.col("month"))).where(
-        F.col("__back") < window
-    )
-    norm = sum(alpha * (1 - alpha) ** k for k in range(window))
+    history = monthly.withColumn("__back", F.lit(last) - _month_index(F.col("month")))
     weight = F.lit(alpha) * F.pow(F.lit(1 - alpha), F.col("__back"))
-    levels = recent.groupBy("material_id").agg(
-        (F.sum(weight * F.coalesce("consumed_quantity", F.lit(0.0))) / norm).alias("forecast_quantity"),
+    levels = history.groupBy("material_id").agg(
+        F.sum(weight * F.coalesce("consumed_quantity", F.lit(0.0))).alias("forecast_quantity"),
         F.count(F.lit(1)).alias("history_months"),
     )
     ahead = levels.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))

@@ -1,13 +1,12 @@
 """Proposed similarity groups for materials that have none.
 
-Each master description is normalised as a whole (lower case, accents
-removed, split into words; numbers and units dropped) and its head noun,
-the first word left, is taken with the material type and unit as the
-material's profile. Materials that share a profile are proposed as one
-group. Where materials that already belong to a group share the profile,
-the most common existing group is proposed, so new materials join
-established groups; otherwise a new group is named after the profile's
-lowest material ID.
+A material's profile is its whole master description, as the set of its words
+and numbers in lower case and without accents, with its type and unit. Materials
+that share a profile are proposed as one group. Where materials that already
+belong to a group share the profile, the most common existing group is proposed,
+so new materials join established groups; otherwise a new group is named after
+the profile's lowest material ID. A material without a description is a new
+group of its own.
 """
 
 from __future__ import annotations
@@ -23,19 +22,18 @@ PLAIN = "aaaaaeeeeiiiiooooouuuucn"
 
 
 def description_words(description: F.Column) -> F.Column:
-    """All alphabetic words of the whole description, normalised."""
+    """The distinct words and numbers of the whole description, sorted."""
     text = F.translate(F.lower(description), ACCENTED, PLAIN)
-    words = F.split(F.regexp_replace(text, "[^a-z]+", " "), " ")
-    return F.filter(words, lambda w: F.length(w) >= 3)
+    words = F.split(F.regexp_replace(text, "[^a-z0-9]+", " "), " ")
+    return F.array_sort(F.array_distinct(F.array_remove(words, "")))
 
 
 def profiles(zmm001: DataFrame) -> DataFrame:
     words = description_words(F.col("material_description"))
+    described = F.concat_ws("|", F.array_join(words, " "), "material_type", "unit")
     return zmm001.select(
-        "material_id",
-        F.concat_ws("|", F.element_at(words, 1), F.col("material_type"), F.col("unit")).alias("profile"),
-        F.element_at(words, 1).alias("__noun"),
-    ).where(F.col("__noun").isNotNull()).drop("__noun")
+        "material_id", F.when(F.size(words) > 0, described).otherwise(F.col("material_id")).alias("profile")
+    )
 
 
 def material_similarity_groups(spark: SparkSession, base) -> DataFrame:

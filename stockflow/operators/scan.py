@@ -15,12 +15,6 @@ here compute the same values exactly while bounding every task:
    values.
 
 The result equals the single-task window up to floating-point association.
-
-When the whole input is small enough for one task (Catalyst's size estimate
-of the tables it reads is below ``spark.stockflow.scan.singleTaskBytes``,
-64 MB by default), no group can be too big for a task, and the plain window
-with its single shuffle is used instead. Set the threshold to 0 to always
-take the distributed path.
 """
 
 from __future__ import annotations
@@ -61,34 +55,6 @@ def _chunks(df: DataFrame, chunks: int | None) -> int:
     return int(chunks or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-SINGLE_TASK_CONF = "spark.stockflow.scan.singleTaskBytes"
-SINGLE_TASK_BYTES = 64 * 1024 * 1024
-
-
-def input_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of the relations ``df`` reads (the sum over
-    the leaves of its optimised plan); no job runs."""
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-
-
-def fits_one_task(df: DataFrame) -> bool:
-    limit = int(df.sparkSession.conf.get(SINGLE_TASK_CONF, str(SINGLE_TASK_BYTES)))
-    return limit > 0 and input_bytes(df) <= limit
-
-
-def _plain_window(src, keys, order, include_current, func, out):
-    hi = Window.currentRow if include_current else -1
-    w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, hi)
-    if keys:
-        w = w.partitionBy(*keys)
-    agg = {"sum": F.sum, "max": F.max, "count": F.sum}[func]
-    value = agg("__v").over(w)
-    if func == "count":
-        value = F.coalesce(value, F.lit(0))
-    return src.withColumn(out, value).drop("__v")
-
-
 def prefix_aggregate(
     df: DataFrame,
     partition_by: Sequence[str],
@@ -123,8 +89,6 @@ def prefix_aggregate(
     # row must be the same in the local window, the boundary detection and
     # the carry table. The checkpoint also cuts the lineage, so a lost
     # executor costs a re-read, not a recomputation of the input.
-    if chunks is None and fits_one_task(src):
-        return _plain_window(src, keys, order, include_current, func, out)
     shared_dir(df.sparkSession)
 
     ranged = (
@@ -170,13 +134,14 @@ def prefix_aggregate(
 
 
 def rank_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence, out: str = "rank", chunks=None) -> DataFrame:
-    """Dense 1, 2, 3 row numbers per group in ``order_by`` order (as
-    ``row_number``), computed without gathering a group into one task."""
-    return prefix_aggregate(df, partition_by, order_by, None, out, func="count", chunks=chunks).withColumn(
-        out, F.col(out).cast("int")
-    )
+    """Dense 1, 2, 3 row numbers (bigint) per group in ``order_by`` order, as
+    ``row_number``, computed without gathering a group into one task."""
+    return prefix_aggregate(df, partition_by, order_by, None, out, func="count", chunks=chunks)
 
 
-def top_k(df: DataFrame, partition_by: Sequence[str], order_by: Sequence, k: int, out: str = "rank", chunks=None):
-    """The first ``k`` rows of each group in ``order_by`` order, with their rank."""
-    return rank_rows(df, partition_by, order_by, out, chunks).where(F.col(out) <= k)
+def top_k(df: DataFrame, partition_by: Sequence[str], order_by: Sequence, k: int, out: str = "rank"):
+    """The first ``k`` rows of each group in ``order_by`` order, with their rank.
+    Spark keeps ``k`` rows per group and task before the shuffle, so a hot group
+    stays small."""
+    order = Window.partitionBy(*partition_by).orderBy(*[_as_sort(c) for c in order_by])
+    return df.withColumn(out, F.row_number().over(order)).where(F.col(out) <= k)

@@ -390,8 +390,11 @@ def stock_value_rollup(spark: SparkSession, base) -> DataFrame:
     """Current positive stock value in euro by plant, country, continent and in total."""
     t = tables_of(spark, base)
     rows = current_valuation_rows(t)
-    places = t.locations.select("plant_id", "warehouse_id", "continent", "country").distinct()
+    places = t.locations.select(
+        "plant_id", "warehouse_id", "continent", "country", F.col("plant_id").alias("__plant")
+    ).distinct()
     rows = rows.join(bounded_broadcast(places), ["plant_id", "warehouse_id"], "left")
+    rows = rows.drop("plant_id").withColumnRenamed("__plant", "plant_id")
     level = F.grouping_id("continent", "country", "plant_id")
     agg = rows.rollup("continent", "country", "plant_id").agg(
         level.alias("__level"),
@@ -411,12 +414,13 @@ def stock_value_rollup(spark: SparkSession, base) -> DataFrame:
 
 
 def mono_category_stock(spark: SparkSession, base) -> DataFrame:
-    """Current positive stock value per mono category (categories as stored)."""
+    """Current positive stock value per mono category (categories as stored).
+    Stock of materials without a category is the null category."""
     t = tables_of(spark, base)
     rows = current_valuation_rows(t)
     cats = t.monos_categories.select("material_id", "monos_category").distinct()
     return (
-        rows.join(cats, "material_id", "inner")
+        rows.join(cats, "material_id", "left")
         .groupBy("monos_category")
         .agg(
             F.countDistinct("material_id").alias("materials"),

@@ -11,30 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import location_id
-from ..operators.enrich import bounded_broadcast
 from .views import tables_of
 
 
-def approx_distinct_materials_per_location(
-    spark: SparkSession, base, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Estimated number of distinct materials moved at each location
-    (HyperLogLog++, relative standard deviation ``rsd``). Locations whose
-    estimate is below ``exact_below`` are counted exactly, so small counts
-    carry no estimation error."""
-    moves = tables_of(spark, base).mb51.select(
-        location_id("plant_id", "warehouse_id").alias("location_id"), "material_id"
-    )
-    estimate = moves.groupBy("location_id").agg(F.approx_count_distinct("material_id", rsd).alias("__estimate"))
-    small = bounded_broadcast(estimate.where(F.col("__estimate") < exact_below).select("location_id"))
-    exact = (
-        moves.join(small, "location_id", "left_semi")
-        .groupBy("location_id")
-        .agg(F.countDistinct("material_id").alias("__exact"))
-    )
-    return estimate.join(exact, "location_id", "left").select(
-        "location_id", F.coalesce("__exact", "__estimate").cast("bigint").alias("distinct_materials")
+def approx_distinct_materials_per_location(spark: SparkSession, base, log2_buckets: int = 14) -> DataFrame:
+    """Estimated number of distinct materials moved at each location, from one
+    HyperLogLog sketch of 2**``log2_buckets`` buckets per location."""
+    moves = tables_of(spark, base).mb51
+    sketches = moves.groupBy(location_id("plant_id", "warehouse_id").alias("location_id")).agg(
+        F.hll_sketch_agg("material_id", log2_buckets).alias("__sketch")
     )
+    return sketches.select("location_id", F.hll_sketch_estimate("__sketch").alias("distinct_materials"))
 
 
 def approx_movement_value_quantiles(spark: SparkSession, base, accuracy: int = 10000) -> DataFrame:

@@ -3,8 +3,8 @@
 import pytest
 
 from compare import same_rows
+from conftest import TABLE_NAMES
 from stockflow.jobs import JOBS
-from stockflow.operators.scan import SINGLE_TASK_CONF
 from stockflow.plans import pipelines, views
 from stockflow.sources.tables import Tables
 
@@ -18,15 +18,8 @@ WRITES_OR_TRAINS = {
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
 
-@pytest.fixture
-def distributed_scan(spark):
-    spark.conf.set(SINGLE_TASK_CONF, "0")
-    yield
-    spark.conf.unset(SINGLE_TASK_CONF)
-
-
 @pytest.mark.parametrize("name", sorted(set(JOBS) - WRITES_OR_TRAINS))
-def test_no_cartesian_product_or_python_in_plans(spark, data_root, distributed_scan, name):
+def test_no_cartesian_product_or_python_in_plans(spark, data_root, name):
     plan = JOBS[name](spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     for word in FORBIDDEN:
         assert word not in plan, word
@@ -66,3 +59,18 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, distributed_scan):
         outputs.append([tuple(r) for r in views.reservation_coverage(spark, sf001).collect()])
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert same_rows(outputs[0], outputs[1]) is None
+
+
+def test_mono_categories_hold_all_current_stock(spark, sf001):
+    total = views.current_stock_valuation(spark, sf001).agg({"stock_value_euro": "sum"}).first()[0]
+    by_category = JOBS["mono_category_stock"](spark, sf001).agg({"stock_value_euro": "sum"}).first()[0]
+    assert by_category == pytest.approx(total)
+
+
+def test_rollup_of_an_unknown_location_has_no_plant(spark, sf001, tmp_path):
+    for name in TABLE_NAMES:
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        known = table.where("plant_id != 'P101'") if name == "locations" else table
+        known.write.parquet(f"{tmp_path}/{name}.parquet")
+    plants = {r.plant_id for r in JOBS["stock_value_rollup"](spark, str(tmp_path)).where("level = 'plant'").collect()}
+    assert None in plants and "P101" not in plants

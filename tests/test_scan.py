@@ -60,5 +60,5 @@ def test_rank_and_top_k(spark):
     ranked = {(r.g, r.m): r.rank for r in rank_rows(df, ["g"], order, chunks=4).collect()}
     py = sorted([r for r in rows if r[0] == "A"], key=lambda r: (-r[2], r[1]))
     assert [ranked[("A", r[1])] for r in py] == list(range(1, 31))
-    top = top_k(df, ["g"], order, 3, chunks=4).collect()
+    top = top_k(df, ["g"], order, 3).collect()
     assert sorted((r.g, r.rank) for r in top) == [("A", 1), ("A", 2), ("A", 3), ("B", 1)]

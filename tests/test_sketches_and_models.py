@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.codes import location_id
 from stockflow.models import deletion_risk, forecast, similarity
-from stockflow.plans import sketches
+from stockflow.plans import reports, sketches
 from stockflow.sources.tables import Tables
 
 
@@ -73,19 +73,15 @@ def test_forecast_shape(spark, sf001):
         by.setdefault(r.material_id, []).append((r.months_ahead, r.forecast_month))
     assert all(sorted(a for a, _ in v) == [1, 2, 3] for v in by.values())
     assert {m for v in by.values() for _, m in v} == {"2022-01", "2022-02", "2022-03"}
+    consumed = reports.material_consumption_monthly(spark, sf001).where("month is not null and material_id is not null")
+    assert {r.material_id for r in consumed.select("material_id").distinct().collect()} <= by.keys()
 
 
 def test_similarity_proposals_cover_ungrouped_materials(spark, sf001):
     t = Tables(spark, sf001)
     got = similarity.material_similarity_groups(spark, sf001)
-    words = similarity.description_words(F.col("material_description"))
-    describable = (
-        t.zmm001.where(F.size(words) > 0)
-        .join(t.picps, "material_id", "left_anti")
-        .select("material_id")
-        .distinct()
-    )
+    ungrouped = t.zmm001.join(t.picps, "material_id", "left_anti").select("material_id").distinct()
     assert got.select("material_id").distinct().count() == got.count()
-    assert describable.join(got, "material_id", "left_anti").count() == 0
+    assert ungrouped.join(got, "material_id", "left_anti").count() == 0
     assert got.join(t.picps, "material_id", "left_semi").count() == 0
     assert got.where(F.col("proposed_group").isNull()).count() == 0
