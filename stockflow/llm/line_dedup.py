@@ -146,12 +146,13 @@ def kept_text(text: str | None, bitmap: bytes | None) -> str | None:
 
 
 def with_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_first: bool = False) -> DataFrame:
-    """``docs`` with kept_lines and n_dropped, both null where nothing goes.
+    """The rows of ``docs`` as a struct ``row``, with doc_id, text, kept_lines and
+    n_dropped. The last two are null where nothing goes.
 
     Rows equal in doc_id and text are one document. A null doc_id is an id like
     any other, and a null text is one empty line.
     """
-    keyed = docs.withColumn("key", row_key("doc_id", "text"))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", row_key("doc_id", "text").alias("key"))
     return keyed.join(line_bitmaps(keyed, min_documents, keep_first), "key", "left").drop("key")
 
 
@@ -165,7 +166,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
             maps = batch["kept_lines"].to_pylist()
             texts = [kept_text(t, m) for t, m in zip(batch["text"].to_pylist(), maps)]
             stays = [m is None or bool(t.strip()) for t, m in zip(texts, maps)]
-            columns = [pa.array(texts, batch.schema.field(n).type) if n == "text" else batch[n] for n in names]
+            columns = [pa.array(texts, pa.string()) if n == "text" else batch["row"].field(n) for n in names]
             yield pa.record_batch(columns, names=names).filter(pa.array(stays, pa.bool_()))
 
     marked = with_bitmaps(docs, min_documents, keep_first=True)

@@ -255,7 +255,8 @@ class Scorer:
             at = np.searchsorted(there, keys[asked])
             at[at == len(there)] = 0
             hit = there[at] == keys[asked] if len(there) else np.zeros(len(at), bool)
-            yield s, asked[hit], at[hit]
+            if hit.any():
+                yield s, asked[hit], at[hit]
 
     def word_stats(self, words: np.ndarray) -> np.ndarray:
         """Count, contexts, and successors seen once, twice, more often: a row each."""

@@ -29,8 +29,9 @@ def save_array(uri: str, array: np.ndarray) -> None:
 
 
 def map_array(uri: str, dtype: str) -> np.ndarray:
+    """The array at ``uri``; empty if nothing was saved there."""
     store, path = _open(uri)
-    if store.get_file_info(path).size == 0:
+    if not store.get_file_info(path).size:
         return np.zeros(0, dtype)
     if isinstance(store, fs.LocalFileSystem):
         return np.memmap(path, dtype, "r")

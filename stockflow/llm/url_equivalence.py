@@ -51,7 +51,8 @@ def canonical_links(pages: DataFrame) -> DataFrame:
 
 
 def judge_urls(urls: DataFrame, links: DataFrame, rules: dict[str, str]) -> DataFrame:
-    """``urls`` (url and any other columns) with host, path, rule and verdict.
+    """``urls`` (url and any other columns) with host, path, rule and verdict,
+    which replace columns of these names.
 
     ``links`` (source, target) are redirects and canonical links, also between
     URLs that ``urls`` lacks. A null URL has no host, path or alias and is
@@ -67,7 +68,7 @@ def judge_urls(urls: DataFrame, links: DataFrame, rules: dict[str, str]) -> Data
     named = urls.select(F.struct(*urls.columns).alias("row"), F.xxhash64("url").alias("node"), host("url").alias("host"),
                         path("url").alias("path"))
     return with_rule(named, rules).join(blocked, "node", "left").select(
-        "row.*", "host", "path", "rule",
+        *[f"row.{c}" for c in urls.columns if c not in ("host", "path", "rule", "verdict")], "host", "path", "rule",
         F.coalesce("own_verdict", "inherited", F.lit("allow")).alias("verdict"))
 
 
