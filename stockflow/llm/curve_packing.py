@@ -10,6 +10,7 @@ of each partition is padded.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +34,7 @@ _caches: dict[str, tuple[Tokenizer, TokenCache]] = {}
 
 def _tokenizer(path: str) -> tuple[Tokenizer, TokenCache]:
     if path not in _caches:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         tokenizer = Tokenizer.from_file(path)
         encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         _caches[path] = tokenizer, TokenCache(encode)
