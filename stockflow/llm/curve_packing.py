@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .storage import default_tokenizer, read_table, row_key
+from .storage import default_tokenizer, read_table, row_key, written
 from .text_arrays import blocks, mix, utf8, word_hashes, words
 from .token_cache import TokenCache
 
@@ -143,6 +143,7 @@ def pack_along_curve(docs: DataFrame, tokenizer_path: str, length: int = SEQUENC
     """
     keyed = docs.select("doc_id", "text", row_key("doc_id", "text").alias("key"))
     encoded = keyed.mapInArrow(_encoded(tokenizer_path), "doc_id long, key long, curve long, ids binary")
+    encoded = written(encoded, "tokens")  # range partitioning reads its input twice
     ordered = encoded.repartitionByRange("curve", "key").sortWithinPartitions("curve", "key", "doc_id")
     return ordered.mapInArrow(_packed(tokenizer_path, length), "doc_id long, start long, length long, ids binary, "
                               "doc_tokens long, sequence_id long, offset long")
