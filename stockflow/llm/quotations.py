@@ -2,13 +2,14 @@
 
 Mail and forum exports hold replies with the earlier text quoted behind ``>``
 signs, one sign per level. Each line's level is parsed. The normalised lines of
-every message are hashed and joined with what other messages wrote first, and a
-message answers the one whose text it quotes most at the outermost level that
-leads anywhere. Following those links gives the conversation and the depth of
+every message are hashed and linked to the last earlier message that wrote them,
+and a message answers the one whose text it quotes most at the outermost level
+that leads anywhere. Following those links gives the conversation and the depth of
 each message.
 
-A line that very many messages wrote counts for the earliest of them, so the
-join meets one row per line. Rows of one conversation are never gathered: the
+Many conversations may open with the same words. Their replies still find the
+right one, as it is the nearest before them. A running maximum over the sorted
+lines finds it, spread over tasks however common a line is. Rows of one conversation are never gathered: the
 result is range-partitioned and sorted in reading order.
 """
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.scan import prefix_aggregate
 from .storage import keep
 
 
@@ -36,11 +38,13 @@ def parse_lines(messages: DataFrame) -> DataFrame:
 
 def reply_links(lines: DataFrame) -> DataFrame:
     """(message_id, parent_id) for messages that quote an earlier message."""
-    authors = lines.where("level = 0 and hash is not null").groupBy("hash").agg(F.min("message_id").alias("parent_id"))
-    quoted = lines.where("level > 0 and hash is not null").select("message_id", "level", "hash", F.length("line").alias("size"))
-    matches = quoted.join(authors, "hash").where("parent_id < message_id").groupBy("message_id", "level", "parent_id").agg(
+    hashed = lines.where("hash is not null").select(
+        "message_id", "level", "hash", F.length("line").alias("size"), F.when(F.col("level") == 0, F.col("message_id")).alias("author"))
+    # A message's quotations come before its own lines, so it never answers itself.
+    latest = prefix_aggregate(hashed, ["hash"], ["message_id", F.desc("level")], "author", "parent_id", func="max")
+    matches = latest.where("level > 0 and parent_id is not null").groupBy("message_id", "level", "parent_id").agg(
         F.sum("size").alias("size"))
-    best = F.min_by("parent_id", F.struct("level", -F.col("size"), "parent_id"))
+    best = F.min_by("parent_id", F.struct("level", -F.col("size"), -F.col("parent_id")))
     return matches.groupBy("message_id").agg(best.alias("parent_id"))
 
 

@@ -204,6 +204,13 @@ def test_replies_join_the_message_they_quote(spark):
     assert [got[i].text for i in (2, 4, 5, 6)] == ["Yes, forty.", "Done.", "", "Hello"]
 
 
+def test_replies_to_common_words_join_the_nearest_message(spark):
+    # Messages made up for this test.
+    messages = [(i, "Hello" if i % 3 == 0 else "Hi\n> Hello" if i % 3 == 1 else f"Bye {i}\n> Hi\n>> Hello") for i in range(60)]
+    got = quotations.conversations_without_quotes(spark.createDataFrame(messages, "message_id long, text string")).collect()
+    assert {(r.message_id, r.conversation_id, r.depth) for r in got} == {(i, i - i % 3, i % 3) for i in range(60)}
+
+
 def test_digest_of_kept_lines(docs, rows):
     marked = {r.doc_id: r for r in line_dedup.with_bitmaps(docs, 12).collect()}
     text = line_dedup.kept_text(marked[9].text, marked[9].kept_lines)
