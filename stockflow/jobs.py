@@ -25,11 +25,11 @@ JOBS = {
     "width_violations": integrity.width_violations,
     "foreign_key_audit": integrity.foreign_key_audit,
     "foreign_key_orphans": integrity.foreign_key_orphans,
-    "backfill_materials": integrity.backfill_materials,
-    "backfill_material_groups": integrity.backfill_material_groups,
-    "backfill_mono_categories": integrity.backfill_mono_categories,
-    "backfill_valuations": integrity.backfill_valuations,
-    "backfill_planning": integrity.backfill_planning,
+    "backfill_materials": pipelines.backfill_materials,
+    "backfill_material_groups": pipelines.backfill_material_groups,
+    "backfill_mono_categories": pipelines.backfill_mono_categories,
+    "backfill_valuations": pipelines.backfill_valuations,
+    "backfill_planning": pipelines.backfill_planning,
     "missing_materials_by_source": integrity.missing_materials_by_source,
     "last_real_movement": reports.last_real_movement,
     "monthly_movement_summary": reports.monthly_movement_summary,

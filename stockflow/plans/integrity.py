@@ -206,12 +206,6 @@ def repaired_master(t: Tables) -> DataFrame:
     return t.raw("zmm001").unionByName(material_stubs(new_materials(t)))
 
 
-def backfill_materials(spark: SparkSession, base) -> DataFrame:
-    """Add a stub master row for every material used in facts but absent
-    from the master, whatever its prefix."""
-    return repaired_master(tables_of(spark, base))
-
-
 def _master_ids(t: Tables) -> DataFrame:
     """Distinct normalised material IDs of the master after stubs are added."""
     master = t.with_tables(zmm001=repaired_master(t)).zmm001
@@ -225,24 +219,12 @@ def group_stubs(t: Tables) -> DataFrame:
     return missing.select(F.col("material_id").alias("pic_number"), "material_id")
 
 
-def backfill_material_groups(spark: SparkSession, base) -> DataFrame:
-    """Make every master material without a similarity group the only member of its own group."""
-    t = tables_of(spark, base)
-    return t.raw("picps").unionByName(group_stubs(t))
-
-
 def mono_stubs(t: Tables) -> DataFrame:
     """NOT MONO for every master material (stubs included) without a category."""
     missing = _master_ids(t).join(t.monos_categories.select("material_id"), "material_id", "left_anti")
     return missing.select("material_id", F.lit(STUB_MONO_CATEGORY).alias("monos_category"))
 
 
-def backfill_mono_categories(spark: SparkSession, base) -> DataFrame:
-    """Label every master material without a mono category as NOT MONO."""
-    t = tables_of(spark, base)
-    return t.raw("monos_categories").unionByName(mono_stubs(t))
-
-
 SP99_KEY = ["plant_id", "material_id", "month_of_stock"]
 
 
@@ -264,13 +246,6 @@ def valuation_gaps(t: Tables) -> DataFrame:
     return valuation_stubs(keys.join(t.sp99.select(*SP99_KEY), SP99_KEY, "left_anti"))
 
 
-def backfill_valuations(spark: SparkSession, base) -> DataFrame:
-    """Add an empty plant valuation for every plant, material and month of
-    the stock history that sp99 lacks."""
-    t = tables_of(spark, base)
-    return t.raw("sp99").unionByName(valuation_gaps(t))
-
-
 def planning_stubs(t: Tables) -> DataFrame:
     """An empty planning row per stocked warehouse and material that zmrp lacks."""
     keys = t.mb52.select("warehouse_id", "material_id").dropna().distinct()
@@ -285,13 +260,6 @@ def planning_stubs(t: Tables) -> DataFrame:
     )
 
 
-def backfill_planning(spark: SparkSession, base) -> DataFrame:
-    """Add an empty planning row for every warehouse and material held in
-    current stock but not planned (one row even when several plants hold it)."""
-    t = tables_of(spark, base)
-    return t.raw("zmrp").unionByName(planning_stubs(t))
-
-
 def master_stubs(t: Tables) -> DataFrame:
     return material_stubs(new_materials(t))
 

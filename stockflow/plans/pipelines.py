@@ -9,7 +9,7 @@
 * ``initial_load`` and ``refresh``: the whole first deployment and the
   scheduled refresh, as steps that each commit atomically and are skipped
   when already done, so an interrupted run can simply be started again.
-* ``top_up_master`` and ``merge_valuations``: real rows replacing stubs.
+* ``load_master_supplement`` and ``load_valuation_batch``: real rows replacing stubs.
 
 All tables live in a :class:`~stockflow.sources.store.TableStore`.
 """
@@ -31,7 +31,7 @@ from ..sources.extracts import StagedExtract, extract_path, stage_extract
 from ..sources.store import TableStore
 from ..sources.tables import normalise
 from . import integrity
-from .views import register_views
+from .views import VIEWS, register_views
 
 def open_store(spark: SparkSession, root: str | None = None) -> TableStore:
     """A store at ``root``, or a fresh one below the shared checkpoint folder."""
@@ -50,8 +50,11 @@ def split_key_conflicts(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame
     by two or more different rows set aside. Returns (clean, conflicting)."""
     key = list(TABLES[table].key)
     rows = df if table == "mb51" else df.distinct()
-    content = F.struct(*[F.col(c) for c in df.columns])
-    conflicts = rows.groupBy(*key).agg(F.count_distinct(content).alias("__n")).where(F.col("__n") > 1).select(*key)
+    several = F.count(F.lit(1)).alias("__n")
+    repeated = df.groupBy(*key).agg(several).where("__n > 1").select(*key)
+    # Only rows of repeated keys are compared as a whole.
+    differing = df.join(repeated, key, "left_semi").distinct()
+    conflicts = differing.groupBy(*key).agg(several).where("__n > 1").select(*key)
     return rows.join(conflicts, key, "left_anti"), rows.join(conflicts, key, "left_semi")
 
 
@@ -87,21 +90,29 @@ class LoadResult:
 # --- extracts ----------------------------------------------------------------------
 
 
-def stage(store: TableStore, csv_dir: str, table: str, tag: str, max_errors=None) -> StagedExtract:
-    return stage_extract(
-        store.spark, extract_path(csv_dir, table), table, store.new_output_path(f"staging/{table}", tag), max_errors
-    )
+def stage(store: TableStore, csv_dir: str, table: str, tag: str, max_errors=None, multiline=False) -> StagedExtract:
+    staging = store.new_output_path(f"staging/{table}", tag)
+    return stage_extract(store.spark, extract_path(csv_dir, table), table, staging, max_errors, multiline)
+
 
+def rejected_rows(store: TableStore, table: str, tag: str) -> int:
+    """Rows that an earlier load with this tag put into quarantine."""
+    path = store.output(f"quarantine/{table}", tag)
+    return store.spark.read.parquet(path).count() if path else 0
 
-def load_extract(store: TableStore, csv_dir: str, table: str, tag: str, max_errors=None, keyed=True) -> LoadResult:
+
+def load_extract(
+    store: TableStore, csv_dir: str, table: str, tag: str, max_errors=None, keyed=True, multiline=False
+) -> LoadResult:
     """Load one extract as the table's new content (a replace).
 
-    With ``keyed``, identical rows count once (movements excepted) and rows
+    ``multiline`` lets quoted fields hold line breaks; Spark then reads each
+    file in one task, so large extracts should come in several files. With ``keyed``, identical rows count once (movements excepted) and rows
     of a key held by different rows are rejected with the unparsable ones.
     Skipped when ``tag`` is already committed for the table.
     """
     spark = store.spark
-    staged = stage(store, csv_dir, table, tag, max_errors)
+    staged = stage(store, csv_dir, table, tag, max_errors, multiline)
     quarantine = staged.rejects(spark)
     loaded = staged.loaded(spark)
     rejected = staged.rows_rejected
@@ -122,13 +133,15 @@ def load_extract(store: TableStore, csv_dir: str, table: str, tag: str, max_erro
     return LoadResult(table, staged.rows_read, rejected, staged.rows_read - rejected)
 
 
-def ingest_extracts(spark: SparkSession, csv_dir: str, store: TableStore, tag: str = "ingest", max_errors=None):
+def ingest_extracts(
+    spark: SparkSession, csv_dir: str, store: TableStore, tag: str = "ingest", max_errors=None, multiline=False
+) -> DataFrame:
     """Read one CSV extract per table into the store, quarantining rows that
     break type, width or required rules (repeated rows kept). Returns
     (table_name, rows_read, rows_rejected, rows_loaded)."""
     rows = []
     for table in TABLES:
-        r = load_extract(store, csv_dir, table, tag, max_errors, keyed=False)
+        r = load_extract(store, csv_dir, table, tag, max_errors, keyed=False, multiline=multiline)
         rows.append((table, r.rows_read, r.rows_rejected, r.rows_loaded))
     return _counts(spark, rows, "table_name string, rows_read bigint, rows_rejected bigint, rows_loaded bigint")
 
@@ -140,7 +153,7 @@ def load_seed_tables(spark: SparkSession, seeds: dict[str, DataFrame], store: Ta
     for table in SEED_TABLES:
         if store.has(table, tag):
             n = store.read(table).count()
-            out.append((table, n, 0))
+            out.append((table, n, rejected_rows(store, table, tag)))
             continue
         rows = normalise(seeds[table].select(*TABLES[table].names), table)
         rows = rows.withColumn("__reason", invalid_rows(rows, table)).cache()
@@ -199,6 +212,7 @@ def append_movements(store: TableStore, batch: DataFrame, batch_id: str) -> Data
         current = store.read("mb51")
         top = current.agg(F.coalesce(F.max("movement_id"), F.lit(0)).alias("m")).collect()[0]["m"]
         store.append("mb51", number_movements(batch, top), tag)
+        renew_views(store)
     return store.read("mb51")
 
 
@@ -248,9 +262,16 @@ def replace_table(store: TableStore, table: str, extract: DataFrame, tag: str) -
         F.col("__reason").alias("reject_reason"),
     ).write.mode("errorifexists").parquet(store.new_output_path(f"quarantine/{table}", tag))
     store.replace(table, good.distinct(), tag)
+    renew_views(store)
     return store.read(table)
 
 
+def renew_views(store: TableStore) -> None:
+    """Point this session's views, if it has any, at the tables as they are now."""
+    if store.spark.catalog.tableExists(next(iter(VIEWS))):
+        register_views(store.spark, store.tables())
+
+
 # --- export and repair ---------------------------------------------------------------
 
 
@@ -280,6 +301,7 @@ def repair(store: TableStore, tag: str, strict: bool = False) -> DataFrame:
         step = f"{tag}.{name}"
         if not store.has(table, step):
             store.append(table, stubs(store.tables()), step)
+    renew_views(store)
     audit = integrity.foreign_key_audit(store.spark, store.tables())
     if not store.output_done("foreign_key_audit", tag):
         audit.write.mode("errorifexists").parquet(store.new_output_path("foreign_key_audit", tag))
@@ -305,6 +327,44 @@ def repair_integrity(spark: SparkSession, base: str, store_root: str | None = No
     return repair(attach_tables(spark, base, store_root), "repair")
 
 
+def backfill(spark: SparkSession, base: str, repair_name: str, store_root: str | None = None) -> DataFrame:
+    """Append the stubs of one repair to its table and return the table read
+    back. The table in ``base`` itself is linked and stays as it is."""
+    store = attach_tables(spark, base, store_root)
+    table, stubs = next((table, stubs) for name, table, stubs in integrity.REPAIRS if name == repair_name)
+    if not store.has(table, repair_name):
+        store.append(table, stubs(store.tables()), repair_name)
+    return store.read(table)
+
+
+def backfill_materials(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    """Add a stub master row for every material used in facts but absent
+    from the master, whatever its prefix."""
+    return backfill(spark, base, "backfill_materials", store_root)
+
+
+def backfill_material_groups(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    """Make every master material without a similarity group the only member of its own group."""
+    return backfill(spark, base, "backfill_material_groups", store_root)
+
+
+def backfill_mono_categories(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    """Label every master material without a mono category as NOT MONO."""
+    return backfill(spark, base, "backfill_mono_categories", store_root)
+
+
+def backfill_valuations(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    """Add an empty plant valuation for every plant, material and month of
+    the stock history that sp99 lacks."""
+    return backfill(spark, base, "backfill_valuations", store_root)
+
+
+def backfill_planning(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    """Add an empty planning row for every warehouse and material held in
+    current stock but not planned (one row even when several plants hold it)."""
+    return backfill(spark, base, "backfill_planning", store_root)
+
+
 def export_missing_materials_file(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
     """Write the missing-materials export for the tables in ``base`` and
     return the IDs read back from the written text file."""
@@ -333,22 +393,28 @@ def create_tables(store: TableStore) -> None:
 
 
 def initial_load(
-    spark: SparkSession, csv_dir: str, seeds: dict[str, DataFrame], store: TableStore, max_errors=None
+    spark: SparkSession,
+    csv_dir: str,
+    seeds: dict[str, DataFrame] | None,
+    store: TableStore,
+    max_errors=None,
+    multiline=False,
 ) -> DataFrame:
     """First deployment: create the tables, load the seed lookups and the ten
     extracts, export missing materials, repair with stubs, audit the keys
-    and register the views. Returns (table_name, rows_rejected, rows_final)."""
+    and register the views. Without ``seeds``, the lookups are extracts too.
+    Returns (table_name, rows_rejected, rows_final)."""
     create_tables(store)
     rejected = {}
-    seed_counts = load_seed_tables(spark, seeds, store, "initial.seed")
-    for r in seed_counts.collect():
-        rejected[r["table_name"]] = r["rows_rejected"]
-    for table in EXTRACT_TABLES:
+    if seeds is not None:
+        for r in load_seed_tables(spark, seeds, store, "initial.seed").collect():
+            rejected[r["table_name"]] = r["rows_rejected"]
+    for table in TABLES if seeds is None else EXTRACT_TABLES:
         tag = "initial.load"
         if store.has(table, tag):
-            rejected[table] = 0
-            continue
-        rejected[table] = load_extract(store, csv_dir, table, tag, max_errors).rows_rejected
+            rejected[table] = rejected_rows(store, table, tag)
+        else:
+            rejected[table] = load_extract(store, csv_dir, table, tag, max_errors, multiline=multiline).rows_rejected
     export_missing_materials(store, "initial.export")
     repair(store, "initial")
     register_views(spark, store.tables())
@@ -389,7 +455,7 @@ def append_new_rows(store: TableStore, table: str, accepted: DataFrame, tag: str
 
 
 def refresh_steps(
-    spark: SparkSession, csv_dir: str, store: TableStore, batch_id: str, max_errors=None
+    spark: SparkSession, csv_dir: str, store: TableStore, batch_id: str, max_errors=None, multiline=False
 ) -> list[tuple[str, Callable[[], None]]]:
     """The steps of a refresh, in order. Each commits atomically and is
     skipped when the store shows it done for ``batch_id``."""
@@ -400,7 +466,7 @@ def refresh_steps(
             tag = f"{batch_id}.append_{table}"
             if store.has(table, tag):
                 return
-            staged = stage(store, csv_dir, table, tag, max_errors)
+            staged = stage(store, csv_dir, table, tag, max_errors, multiline)
             rows, conflicting = split_key_conflicts(staged.loaded(spark), table)
             accepted, held = split_held_keys(store, table, rows)
             staged.rejects(spark).unionByName(
@@ -416,7 +482,7 @@ def refresh_steps(
         def run():
             tag = f"{batch_id}.replace_{table}"
             if not store.has(table, tag):
-                load_extract(store, csv_dir, table, tag, max_errors)
+                load_extract(store, csv_dir, table, tag, max_errors, multiline=multiline)
 
         return run
 
@@ -444,12 +510,14 @@ def refresh_steps(
     return steps
 
 
-def refresh(spark: SparkSession, csv_dir: str, store: TableStore, batch_id: str, max_errors=None) -> DataFrame:
+def refresh(
+    spark: SparkSession, csv_dir: str, store: TableStore, batch_id: str, max_errors=None, multiline=False
+) -> DataFrame:
     """Scheduled refresh: append movements, history and valuations, replace
     the four snapshot tables, export newly missing materials, repair, audit
     and re-register the views. Rerunning a batch_id completes what an
     interrupted run left and repeats nothing. Returns (table_name, rows_final)."""
-    for _, run in refresh_steps(spark, csv_dir, store, batch_id, max_errors):
+    for _, run in refresh_steps(spark, csv_dir, store, batch_id, max_errors, multiline):
         run()
     register_views(spark, store.tables())
     return table_sizes(store)
@@ -502,3 +570,24 @@ def merge_valuations(sp99: DataFrame, batch: DataFrame) -> tuple[DataFrame, Data
     kept = current.join(accepted.select(*keys).distinct(), keys, "left_anti")
     merged = kept.unionByName(accepted).drop("__plant", "__material")
     return merged, rejected.drop("__plant", "__material")
+
+
+def _replace_merged(store: TableStore, table: str, merge: Callable, incoming: DataFrame, tag: str) -> DataFrame:
+    """Switch ``table`` to its merge with ``incoming`` and keep the rejected
+    rows beside it. A tag already applied changes nothing."""
+    if not store.has(table, tag):
+        merged, rejected = merge(store.read(table), incoming)
+        rejected.write.mode("errorifexists").parquet(store.new_output_path(f"rejected/{table}", tag))
+        store.replace(table, merged, tag)
+        renew_views(store)
+    return store.read(table)
+
+
+def load_master_supplement(store: TableStore, supplement: DataFrame, tag: str) -> DataFrame:
+    """Apply :func:`top_up_master` to the stored master and return it."""
+    return _replace_merged(store, "zmm001", top_up_master, supplement, tag)
+
+
+def load_valuation_batch(store: TableStore, batch: DataFrame, tag: str) -> DataFrame:
+    """Apply :func:`merge_valuations` to the stored valuations and return them."""
+    return _replace_merged(store, "sp99", merge_valuations, batch, tag)

@@ -187,8 +187,13 @@ class TableStore:
                 out.append((int(m.group(1)), m.group(2), f"{base}/{n}"))
         return sorted(out)
 
+    def output(self, name: str, tag: str) -> str | None:
+        """The latest committed output of that name and tag."""
+        done = [d for _, t, d in self._outputs(name) if t == _safe(tag) and self._exists(f"{d}/_SUCCESS")]
+        return done[-1] if done else None
+
     def output_done(self, name: str, tag: str) -> bool:
-        return any(t == _safe(tag) and self._exists(f"{d}/_SUCCESS") for _, t, d in self._outputs(name))
+        return self.output(name, tag) is not None
 
     def new_output_path(self, name: str, tag: str) -> str:
         """Fresh folder for a side output (an export, an audit, a quarantine) of one step."""

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 from stockflow.plans import pipelines
+from stockflow.plans.views import register_views
 from stockflow.schema import TABLES
 from stockflow.sources.store import TableStore
 from stockflow.sources.tables import normalise
@@ -156,3 +157,33 @@ def test_refresh_append_rejects_held_keys_and_replaces_stubs(spark, store):
     pipelines.append_new_rows(store, "sp99", accepted, "r1")
     got = sorted((r.material_id, r.quantity) for r in store.read("sp99").collect())
     assert got == [("M1", 1.0), ("M2", 3.0), ("M3", 1.0)]
+
+
+def test_backfill_is_appended_once(spark, data_root, store):
+    first = pipelines.backfill_planning(spark, f"{data_root}/sf0.001", store.root).count()
+    again = pipelines.backfill_planning(spark, f"{data_root}/sf0.001", store.root).count()
+    assert store.has("zmrp", "backfill_planning") and again == first == store.read("zmrp").count()
+    assert first > pipelines.store_table(spark, f"{data_root}/sf0.001", "zmrp").count()
+
+
+def test_views_follow_a_table_switch(spark, store):
+    names = register_views(spark, store.tables())
+    assert spark.table("zmm001_view").count() == 0
+    day = dt.date(2020, 1, 1)
+    rows = spark.createDataFrame([("A", "pipe", "G1", None, "UN", "ZMAT", day, day)], TABLES["zmm001"].schema)
+    pipelines.replace_table(store, "zmm001", rows, "new")
+    assert spark.table("zmm001_view").count() == 1
+    for name in names:
+        spark.catalog.dropTempView(name)
+
+
+def test_fields_with_line_breaks_load_and_rejects_are_counted_again(spark, store):
+    # Made-up master rows for the test; the last one has an invalid date.
+    folder = tempfile.mkdtemp(prefix="extract-")
+    with open(f"{folder}/zmm001.csv", "w", encoding="utf-8") as f:
+        f.write(",".join(TABLES["zmm001"].names) + "\n")
+        f.write('"A","two\nlines","G1",,"UN","ZMAT","01/02/2020","01/02/2020"\n')
+        f.write('"B","one","G1",,"UN","ZMAT","41/02/2020","01/02/2020"\n')
+    loaded = pipelines.load_extract(store, folder, "zmm001", "first", multiline=True)
+    assert (loaded.rows_loaded, loaded.rows_rejected, pipelines.rejected_rows(store, "zmm001", "first")) == (1, 1, 1)
+    assert [r.material_description for r in store.read("zmm001").collect()] == ["two\nlines"]
