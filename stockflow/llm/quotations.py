@@ -8,8 +8,8 @@ that leads anywhere. Following those links gives the conversation and the depth
 each message.
 
 Many conversations may open with the same words. Their replies still find the
-right one, as it is the nearest before them. A running maximum over the sorted
-lines finds it, spread over tasks however common a line is. Rows of one conversation are never gathered: the
+right one, as it is the nearest before them. A running maximum over such lines
+finds it, spread over tasks however common a line is. Rows of one conversation are never gathered: the
 result is range-partitioned and sorted in reading order.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.scan import prefix_aggregate
-from .storage import keep
+from .storage import keep, written
 
 
 def parse_lines(messages: DataFrame) -> DataFrame:
@@ -38,12 +38,16 @@ def parse_lines(messages: DataFrame) -> DataFrame:
 
 def reply_links(lines: DataFrame) -> DataFrame:
     """(message_id, parent_id) for messages that quote an earlier message."""
-    hashed = lines.where("hash is not null").select(
-        "message_id", "level", "hash", F.length("line").alias("size"), F.when(F.col("level") == 0, F.col("message_id")).alias("author"))
-    # A message's quotations come before its own lines, so it never answers itself.
-    latest = prefix_aggregate(hashed, ["hash"], ["message_id", F.desc("level")], "author", "parent_id", func="max")
-    matches = latest.where("level > 0 and parent_id is not null").groupBy("message_id", "level", "parent_id").agg(
-        F.sum("size").alias("size"))
+    hashed = written(lines.where("hash is not null").select("message_id", "level", "hash", F.length("line").alias("size")), "lines")
+    writers = hashed.where("level = 0").groupBy("hash").agg(F.min("message_id").alias("parent_id"), F.max("message_id").alias("last"))
+    links = hashed.where("level > 0").join(writers.where("parent_id = last").drop("last"), "hash").where("parent_id < message_id")
+    # Of several messages that wrote a line, the last one before the quotation counts. A message's
+    # quotations are sorted before its own lines, so it never answers itself.
+    common = hashed.join(writers.where("parent_id < last").select("hash"), "hash", "left_semi")
+    author = F.when(F.col("level") == 0, F.col("message_id"))
+    latest = prefix_aggregate(common, ["hash"], ["message_id", F.desc("level")], author, "parent_id", func="max").where(
+        "level > 0 and parent_id is not null")
+    matches = links.unionByName(latest).groupBy("message_id", "level", "parent_id").agg(F.sum("size").alias("size"))
     best = F.min_by("parent_id", F.struct("level", -F.col("size"), -F.col("parent_id")))
     return matches.groupBy("message_id").agg(best.alias("parent_id"))
 
