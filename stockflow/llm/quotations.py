@@ -54,16 +54,18 @@ def reply_links(lines: DataFrame) -> DataFrame:
 
 def thread_roots(links: DataFrame) -> DataFrame:
     """(message_id, conversation_id, depth): follow each link to its first
-    message, doubling the distance each round."""
-    reach = keep(links.select("message_id", F.col("parent_id").alias("conversation_id"), F.lit(1).alias("depth")))
+    message, doubling the distance each round. Messages that have arrived there
+    take no part in later rounds, so one long thread does not slow the others."""
+    reach = keep(links.select("message_id", F.col("parent_id").alias("conversation_id"), F.lit(1).alias("depth"), F.lit(True).alias("open")))
     while True:
         onward = reach.select(F.col("message_id").alias("conversation_id"), F.col("conversation_id").alias("next"),
                               F.col("depth").alias("more"))
-        joined = keep(reach.join(onward, "conversation_id", "left"))
-        if joined.where("next is not null").isEmpty():
-            return reach
-        reach = joined.select("message_id", F.coalesce("next", "conversation_id").alias("conversation_id"),
-                              (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
+        moved = keep(reach.where("open").join(onward, "conversation_id", "left").select(
+            "message_id", F.coalesce("next", "conversation_id").alias("conversation_id"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("open")))
+        reach = reach.where("not open").union(moved)
+        if moved.where("open").isEmpty():
+            return reach.drop("open")
 
 
 def conversations_without_quotes(messages: DataFrame) -> DataFrame:
