@@ -1,8 +1,8 @@
 """Prepare a document corpus for training, stage by stage.
 
-Low-quality documents go, lines that many documents share stay only where they
-first occur, one document of each group of near duplicates stays, and the rest
-is packed into training sequences.
+Low-quality documents go, lines that many documents share and long lines that
+two share stay only where they first occur, one document of each group of near
+duplicates stays, and the rest is packed into training sequences.
 
 Each stage works on all that the stage before it kept. Stages take
 (spark, docs, sf_dir) and return a DataFrame; all but the last keep the columns
@@ -27,7 +27,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return line_dedup.drop_repeated_lines(docs, min_documents_long=2).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

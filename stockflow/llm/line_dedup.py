@@ -8,7 +8,9 @@ numbers move: the result is a compressed bitmap of kept lines per document,
 which is then applied to the text.
 
 A line's key is the line without blanks (space, tab, LF, VT, FF, CR) at its
-ends and with A-Z lower-cased. Lines with an empty key always stay.
+ends and with A-Z lower-cased. Lines with an empty key always stay. The last bit
+of a line's hash says whether the line is long: a long line that few documents
+share is copied text, where a short one may be a coincidence.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from .storage import keep, read_table, row_key
 from .text_arrays import _BYTE_VALUES, BLANK, LOWER, blocks, span_hashes, utf8
 
 MIN_DOCUMENTS = 10
+LONG_LINE_WORDS = 50
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,11 +43,13 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.sort(np.concatenate([at[1:], breaks]), kind="stable")
             row = np.repeat(np.arange(b - a), np.diff(np.searchsorted(breaks, at)) + 1)
             position = np.arange(len(row)) - np.searchsorted(row, row)
-            full = np.flatnonzero(~BLANK[text])
+            blank = BLANK[text]
+            full, after_blank = np.flatnonzero(~blank), np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
             first, last = np.searchsorted(full, starts), np.searchsorted(full, ends)
             some = last > first
             first, last = full[first[some]], full[last[some] - 1] + 1
-            hashes = span_hashes(_BYTE_VALUES[LOWER[text]], first, last)
+            words = np.searchsorted(after_blank, last) - np.searchsorted(after_blank, first, side="right") + 1
+            hashes = span_hashes(_BYTE_VALUES[LOWER[text]], first, last) & ~np.uint64(1) | (words >= LONG_LINE_WORDS).astype(np.uint64)
             yield pa.record_batch(
                 [pa.array(hashes.view(np.int64)), ids.take(pa.array(row[some] + a)), pa.array(keys[row[some] + a]),
                  pa.array(position[some].astype(np.int32))],
@@ -78,7 +83,7 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["line", "key", "position", "documents"])
 
 
-def _dropped(min_documents: int, keep_first: bool, totals: dict[int, int], heads: dict[int, tuple[int, int]]):
+def _dropped(min_documents: int, min_documents_long: int, keep_first: bool, totals: dict[int, int], heads: dict[int, tuple[int, int]]):
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [b for b in batches if b.num_rows]
         if not parts:
@@ -87,7 +92,7 @@ def _dropped(min_documents: int, keep_first: bool, totals: dict[int, int], heads
         starts, run, documents = _documents_per_line(line, key)
         for at in {0, len(starts) - 1}:
             documents[at] = totals[int(line[starts[at]])]
-        drop = documents[run] >= min_documents
+        drop = documents[run] >= np.where(line & 1, min_documents_long, min_documents)
         if keep_first:
             first_key, first_position = key[starts], position[starts]
             first_key[0], first_position[0] = heads[int(line[0])]
@@ -97,10 +102,12 @@ def _dropped(min_documents: int, keep_first: bool, totals: dict[int, int], heads
     return apply
 
 
-def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_first: bool = False) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_first: bool = False,
+                   min_documents_long: int | None = None) -> DataFrame:
     """(key, position) of each line to drop from ``docs`` (doc_id, text, key).
 
-    A line goes if at least ``min_documents`` documents hold it; with
+    A line goes if at least ``min_documents`` documents hold it, or
+    ``min_documents_long`` (if given) for a line of 50 words or more; with
     ``keep_first``, its first occurrence by doc_id and position stays.
     """
     rows = docs.select("doc_id", "text", "key").mapInArrow(_lines, "line long, doc_id long, key long, position int")
@@ -112,7 +119,7 @@ def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_fir
     for e in edges:  # in the order of the partitions
         totals[e.line] = totals.get(e.line, 0) + e.documents
         heads.setdefault(e.line, (e.key, e.position))
-    return rows.mapInArrow(_dropped(min_documents, keep_first, totals, heads), "key long, position int")
+    return rows.mapInArrow(_dropped(min_documents, min_documents_long or min_documents, keep_first, totals, heads), "key long, position int")
 
 
 def _bitmap(positions: list[int]) -> bytes:
@@ -129,9 +136,10 @@ def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                pa.array(map(len, lists), pa.int64())], names=["key", "kept_lines", "n_dropped"])
 
 
-def line_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_first: bool = False) -> DataFrame:
+def line_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_first: bool = False,
+                 min_documents_long: int | None = None) -> DataFrame:
     """A row (key, kept_lines, n_dropped) for each document that loses lines."""
-    dropped = repeated_lines(docs, min_documents, keep_first)
+    dropped = repeated_lines(docs, min_documents, keep_first, min_documents_long)
     lists = dropped.groupBy("key").agg(F.collect_set("position").alias("positions"))
     return lists.mapInArrow(_bitmaps, "key long, kept_lines binary, n_dropped long")
 
@@ -145,7 +153,8 @@ def kept_text(text: str | None, bitmap: bytes | None) -> str | None:
     return "\n".join(line for i, line in enumerate(lines) if i >= len(bits) or bits[i])
 
 
-def with_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_first: bool = False) -> DataFrame:
+def with_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_first: bool = False,
+                 min_documents_long: int | None = None) -> DataFrame:
     """The rows of ``docs`` as a struct ``row``, with doc_id, text, kept_lines and
     n_dropped. The last two are null where nothing goes.
 
@@ -153,10 +162,10 @@ def with_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_first
     any other, and a null text is one empty line.
     """
     keyed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", row_key("doc_id", "text").alias("key"))
-    return keyed.join(line_bitmaps(keyed, min_documents, keep_first), "key", "left").drop("key")
+    return keyed.join(line_bitmaps(keyed, min_documents, keep_first, min_documents_long), "key", "left").drop("key")
 
 
-def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_documents_long: int | None = None) -> DataFrame:
     """``docs`` with each widely repeated line kept only where it occurs first.
     A document that loses all its lines is a copy of earlier text and goes."""
     names = docs.columns
@@ -169,7 +178,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
             columns = [pa.array(texts, pa.string()) if n == "text" else batch["row"].field(n) for n in names]
             yield pa.record_batch(columns, names=names).filter(pa.array(stays, pa.bool_()))
 
-    marked = with_bitmaps(docs, min_documents, keep_first=True)
+    marked = with_bitmaps(docs, min_documents, keep_first=True, min_documents_long=min_documents_long)
     return marked.mapInArrow(apply, docs.schema)
 
 

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from stockflow.llm import byte_bpe, curve_packing, line_dedup, ngram_model, order_minhash
 from stockflow.llm import quality_rules, quotations, shingle_join, transducer, url_equivalence, weak_quality
 from stockflow.llm.components import connected_components
@@ -63,6 +64,16 @@ def test_repeated_lines_keep_their_first_occurrence(docs, no_docs, rows):
     assert kept[5] == rows[5][1] and kept[0] is None and kept[4] == rows[4][1]
 
 
+def test_long_lines_stay_in_one_document_only(spark):
+    rng = random.Random(8)
+    long, short = prose(rng, 50), prose(rng, 49)
+    texts = [f"{prose(rng, 20)}\n {long}\n{short}", f"{long}\n{short}\n{prose(rng, 20)}", f"{long}", f"{short}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    got = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert got == {0: texts[0], 1: texts[1].removeprefix(f"{long}\n"), 3: short}
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == dict(enumerate(texts))
+
+
 def test_quality_measures_and_order_of_rules(docs, no_docs, rows):
     got = quality_rules.judge(docs)
     texts = {i: t for i, t, *_ in rows}
