@@ -222,6 +222,16 @@ def test_replies_to_common_words_join_the_nearest_message(spark):
     assert {(r.message_id, r.conversation_id, r.depth) for r in got} == {(i, i - i % 3, i % 3) for i in range(60)}
 
 
+def test_replies_join_the_message_that_wrote_the_whole_quotation(spark):
+    # Messages made up for this test.
+    template = "Please find the weekly stock report for your plant below"
+    messages = [(1, f"{template}\nPipes\nRegards, Ann"), (2, f"{template}\nValves\nRegards, Ben"), (3, f"Thanks\n> {template}\n> Pipes\n> Regards, Ann"),
+                (4, f"Fine\n> {template}\n> Pipes"), (5, "Pipes"), (6, f"Good\n> {template}\n> Pipes"), (7, f"Late\n> {template}"),
+                (8, f"{template}\n> something\nRegards, Cem"), (9, template), (10, f"So\n> {template}\n>> something\n> Regards, Cem")]
+    got = quotations.conversations_without_quotes(spark.createDataFrame(messages, "message_id long, text string").repartition(3)).collect()
+    assert {r.message_id: r.parent_id for r in got if r.parent_id} == {3: 1, 4: 1, 6: 1, 7: 2, 10: 8}
+
+
 def test_digest_of_kept_lines(docs, rows):
     marked = {r.doc_id: r for r in line_dedup.with_bitmaps(docs, 12).collect()}
     text = line_dedup.kept_text(marked[9].text, marked[9].kept_lines)
