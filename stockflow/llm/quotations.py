@@ -114,8 +114,10 @@ def conversations_without_quotes(messages: DataFrame) -> DataFrame:
     """
     own = F.expr(r"trim(array_join(filter(split(coalesce(text, ''), '\n'), raw -> not raw rlike '^\\s*>'), '\n'))").alias("text")
     links = keep(reply_links(messages.where("message_id is not null").select("message_id", "text")))
-    texts = messages.select("message_id", own).where("message_id is not null").groupBy("message_id").agg(
-        F.trim(F.array_join(F.array_sort(F.collect_list("text")), "\n")).alias("text"))
+    texts = messages.select("message_id", own)
+    unnamed = texts.where("message_id is null")  # kept row by row, as grouping would make them one message
+    texts = texts.where("message_id is not null").groupBy("message_id").agg(
+        F.trim(F.array_join(F.array_sort(F.collect_list("text")), "\n")).alias("text")).union(unnamed)
     threads = texts.join(links, "message_id", "left").join(thread_roots(links), "message_id", "left")
     order = ["conversation_id", "depth", "message_id"]
     return threads.select(

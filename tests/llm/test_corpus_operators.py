@@ -232,6 +232,14 @@ def test_replies_join_the_message_that_wrote_the_whole_quotation(spark):
     assert {r.message_id: r.parent_id for r in got if r.parent_id} == {3: 1, 4: 1, 6: 1, 7: 2, 10: 8}
 
 
+def test_messages_without_id_keep_their_texts(spark):
+    # Messages made up for this test.
+    messages = [(None, "One\n> Two"), (None, "Two"), (None, "Two"), (None, None), (1, "Two")]
+    got = quotations.conversations_without_quotes(spark.createDataFrame(messages, "message_id long, text string")).collect()
+    assert Counter((r.message_id, r.conversation_id, r.parent_id, r.depth, r.text) for r in got) == {
+        (None, None, None, 0, "One"): 1, (None, None, None, 0, "Two"): 2, (None, None, None, 0, ""): 1, (1, 1, None, 0, "Two"): 1}
+
+
 def test_digest_of_kept_lines(docs, rows):
     marked = {r.doc_id: r for r in line_dedup.with_bitmaps(docs, 12).collect()}
     text = line_dedup.kept_text(marked[9].text, marked[9].kept_lines)
