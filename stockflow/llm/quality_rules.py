@@ -25,6 +25,12 @@ SAMPLE_ROWS = 1000
 
 _BLANKS = r"' \t\n\u000B\f\r'"
 
+#: Distinct words are counted in stretches of this many words, as the longer a
+#: text is, the fewer of its words are new. The last stretch ends with the text.
+STRETCH = 2000
+_DISTINCT_WORDS = f"""aggregate(sequence(0, greatest(size(words) - 1, 0), {STRETCH}), 0, (n, at) ->
+    n + size(array_distinct(slice(words, least(at, greatest(size(words) - {STRETCH}, 0)) + 1, {STRETCH}))))"""
+
 #: A document is rejected when a condition holds. The conditions read the
 #: measures below, or the text itself.
 RULES = {
@@ -34,7 +40,7 @@ RULES = {
     "exclamations": "4 * (length(text) - length(replace(text, '!', ''))) > n_words",
     "capitals": r"2 * regexp_count(text, '\\p{Lu}') > word_chars",
     "few_letters": r"2 * regexp_count(text, '\\p{L}') < word_chars",
-    "few_distinct_words": "n_repeat_words > 0 and 10 * size(array_distinct(words)) < n_words and n_words < 2000",
+    "few_distinct_words": f"n_repeat_words > 0 and 10 * {_DISTINCT_WORDS} < least(n_words, {STRETCH}) * ceil(n_words / {STRETCH})",
 }
 
 

@@ -87,6 +87,15 @@ def test_quality_measures_and_order_of_rules(docs, no_docs, rows):
     assert good.columns == docs.columns and {9, 22} <= {r.doc_id for r in good.collect()} and quality_rules.judge(no_docs).count() == 0
 
 
+def test_few_distinct_words_are_rejected_at_any_length(spark):
+    rng = random.Random(4)
+    some, many = ([a + b for a in WORDS[:n] for b in WORDS] for n in (4, 30))  # 120 and 900 words
+    texts = [" ".join(rng.choice(vocabulary) for _ in range(n)) for vocabulary in (some, many) for n in (1999, 2000, 2200, 5000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.base_failed, r.kept) for r in quality_rules.judge(docs).select("row.doc_id", "base_failed", "kept").collect()}
+    assert got == {i: (False, i > 3) for i in range(8)}
+
+
 def test_near_duplicates_match_all_pairs(docs, no_docs, rows):
     sets = {}
     for i, text, *_ in rows:
