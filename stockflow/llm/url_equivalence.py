@@ -40,14 +40,31 @@ def with_rule(urls: DataFrame, rules: dict[str, str]) -> DataFrame:
     return urls.withColumns({"rule": rule, "own_verdict": verdict})
 
 
+def resolved(target: str, page: str) -> Column:
+    """The URL that ``target`` means on ``page``: as it is with a scheme, else
+    relative to the page's scheme, host and path. Null if the page has no host."""
+    site = F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1)
+    own, rest = F.regexp_extract(target, r"(?s)^[^?#]*", 0), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.regexp_replace(path(page), r"[^/]*$", "")
+    whole = F.when(own == "", path(page)).when(own.startswith("/"), own).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), own))
+    parts = F.split(F.regexp_replace(whole, r"/\.{1,2}$", "$0/"), "/")
+    climbed = F.aggregate(F.slice(parts, 2, F.size(parts)), F.array().cast("array<string>"), lambda kept, part: F.when(part == ".", kept).when(
+        part == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))).otherwise(F.concat(kept, F.array(part))))
+    straight = F.when(whole.rlike(r"/\.{1,2}(/|$)"), F.concat(F.lit("/"), F.array_join(climbed, "/"))).otherwise(whole)
+    return F.when(F.col(target).rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.col(target)).when(site == "", None).when(
+        F.col(target).startswith("//"), F.concat(F.regexp_extract(page, r"(?s)^(.*?:)//", 1), target)).when(
+        F.col(target).startswith("#"), F.concat(F.regexp_replace(page, r"(?s)#.*$", ""), target)).otherwise(F.concat(site, straight, rest))
+
+
 def canonical_links(pages: DataFrame) -> DataFrame:
     """(source, target) for each page (url, html) that names its canonical URL
-    in a link element or moves on with a refresh element."""
+    in a link element or moves on with a refresh element. Relative targets are
+    resolved, so that the same path on two hosts is not one page."""
     tag = F.regexp_extract("html", r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", 0)
     canonical = F.regexp_extract(tag, r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract("html", r"(?is)<meta\b[^>]*http-equiv\s*=\s*[\"']?refresh\b[^>]*\burl\s*=\s*([^\"'\s>]+)", 1)
     targets = pages.select(F.col("url").alias("source"), F.explode(F.array(canonical, refresh)).alias("target"))
-    return targets.where("target != '' and source is not null")
+    return targets.where("target != '' and source is not null").withColumn("target", resolved("target", "source")).where("target is not null")
 
 
 def judge_urls(urls: DataFrame, links: DataFrame, rules: dict[str, str]) -> DataFrame:

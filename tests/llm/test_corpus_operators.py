@@ -214,6 +214,18 @@ def test_blocks_reach_aliases_but_not_allowed_urls(spark):
     assert verdicts[6] == ("sub.a.org", "/x/1", "a.org/x/", "allow") and verdicts[7][3] == "allow"
 
 
+def test_relative_links_stay_on_their_host(spark):
+    targets = {"/en/1": "http://a.org/en/1", "2?x#y": "http://a.org/b/2?x#y", "../c/./d/..": "http://a.org/c/", "//b.org/e": "http://b.org/e", "?q": "http://a.org/b/p?q",
+               "HTTPS://c.org/../f": "HTTPS://c.org/../f", "#top": "http://a.org/b/p?k#top"}
+    page = lambda target: f'<link rel="canonical" href="{target}">'
+    pages = spark.createDataFrame([("http://a.org/b/p?k", page(t)) for t in targets] + [("no host", page("/en/1")), ("http://d.org", page("g"))], "url string, html string")
+    assert {r.target for r in url_equivalence.canonical_links(pages).collect()} == {*targets.values(), "http://d.org/g"}
+    crawled = [(1, "http://a.net/old", page("/en/1")), (2, "http://b.net/old", page("/en/1")), (3, "http://a.net/en/1", "")]
+    got = url_equivalence.judge_pages(spark.createDataFrame(crawled, "page_id long, url string, html string"),
+                                      spark.createDataFrame([], "source string, target string"), {"a.net/en/": "block"})
+    assert {r.page_id: r.verdict for r in got.collect()} == {1: "block", 2: "allow", 3: "block"}
+
+
 def test_replies_join_the_message_they_quote(spark):
     # Messages made up for this test.
     messages = [(1, "Shall we order pipes?\nThanks"), (2, "Yes, forty.\n> Shall we order pipes?"), (3, "Thanks"),
