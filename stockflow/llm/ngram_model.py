@@ -1,13 +1,16 @@
-"""A bigram language model with interpolated modified Kneser-Ney smoothing.
+"""A trigram language model with interpolated modified Kneser-Ney smoothing.
 
-Spark counts words and word pairs over the whole training text. The model lies
+Spark counts words and word triples over the whole training text. A pair counts
+once for each distinct word before it. The model lies
 in the shared folder as sorted arrays of hashes with their counts, one set per
 shard, and grows with the corpus. Scoring tasks map the arrays into memory and
 look up a block of tokens at a time, so the model never passes through the
 driver or a broadcast.
 
-Each task first adds up its own counts and sends them as arrays, sorted so that
-a word is sent once for all its successors. The pairs of a word live in the
+Each task first adds up its own counts and sends them as arrays. Triples are
+spread over the shards by their hash, however common their first two words are;
+the counts by these two words are added up afterwards. Pairs are sorted so that a
+word is sent once for all its successors. The pairs of a word live in the
 word's shard. A word that makes up a quarter of its shard or more is frequent:
 its pairs are spread over all shards instead.
 """
@@ -33,6 +36,7 @@ BLOCK_BYTES = 8 << 20
 END = np.uint64(0x5851F42D4C957F2D)
 
 _WORDS = "shard int, words binary, counts binary"
+_TRIPLES = "shard int, contexts binary, words binary, nexts binary, counts binary"
 _PAIRS = "shard int, words binary, runs binary, nexts binary, counts binary"
 _STATS = "shard int, words binary, stats binary"
 
@@ -118,30 +122,74 @@ def _merge_words(folder: str):
     return apply
 
 
-def _count_pairs(shards: int, frequent: np.ndarray):
+def _count_triples(shards: int):
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch["text"])
-            parts = [(np.zeros(0, np.uint64),) * 2]
+            parts = [(np.zeros(0, np.uint64),) * 3]
             for a, b in blocks(offsets, BLOCK_BYTES):
                 hashes, first = tokens(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-                parts.append((_contexts(hashes, first), hashes))
-            before, after = (np.concatenate(x) for x in zip(*parts))
-            keys, at, counts = _summed(_pair_keys(before, after), np.ones(len(before), np.uint32))
-            before, after = before[at], after[at]
-            shard = _pair_shards(before, keys, shards, frequent)
-            order = np.lexsort((before, shard))
-            shard, before, after, counts = shard[order], before[order], after[order], counts[order].astype(np.uint32)
-            rows = []
-            for s, part in _by_shard(shard, shards):
-                begins = np.flatnonzero(np.r_[True, before[part][1:] != before[part][:-1]])
-                runs = np.diff(np.r_[begins, part.stop - part.start]).astype(np.uint32)
-                rows.append((s, before[part][begins].tobytes(), runs.tobytes(), after[part].tobytes(), counts[part].tobytes()))
-            yield _record(rows, _PAIRS)
+                before = _contexts(hashes, first)
+                parts.append((_pair_keys(_contexts(before, first), before), before, hashes))
+            columns = [np.concatenate(x) for x in zip(*parts)]
+            keys, at, counts = _summed(_pair_keys(columns[0], columns[2]), np.ones(len(columns[0]), np.uint32))
+            shard = (keys % np.uint64(shards)).astype(np.int64)
+            order = np.argsort(shard, kind="stable")
+            columns = [c[at[order]] for c in columns] + [counts[order].astype(np.uint32)]
+            yield _record([(s, *(c[part].tobytes() for c in columns)) for s, part in _by_shard(shard[order], shards)], _TRIPLES)
+
+    return apply
+
+
+def _save_counts(folder: str, name: str, shard: int, keys: np.ndarray, counts: np.ndarray) -> None:
+    save_array(f"{folder}/{name}-{shard}", keys)
+    save_array(f"{folder}/{name}_counts-{shard}", np.minimum(counts, 255).astype(np.uint8))
+    large = counts >= 255
+    save_array(f"{folder}/{name}_large-{shard}", np.concatenate([keys[large], counts[large].astype(np.uint64)]))
+
+
+def _pair_rows(before: np.ndarray, after: np.ndarray, shards: int, frequent: np.ndarray) -> list[tuple]:
+    keys, at, counts = _summed(_pair_keys(before, after), np.ones(len(before), np.uint32))
+    before, after = before[at], after[at]
+    shard = _pair_shards(before, keys, shards, frequent)
+    order = np.lexsort((before, shard))
+    shard, before, after, counts = shard[order], before[order], after[order], counts[order].astype(np.uint32)
+    rows = []
+    for s, part in _by_shard(shard, shards):
+        begins = np.flatnonzero(np.r_[True, before[part][1:] != before[part][:-1]])
+        runs = np.diff(np.r_[begins, part.stop - part.start]).astype(np.uint32)
+        rows.append((s, before[part][begins].tobytes(), runs.tobytes(), after[part].tobytes(), counts[part].tobytes()))
+    return rows
+
+
+def _merge_triples(folder: str, shards: int, frequent: np.ndarray):
+    """Save a shard's triples. Return the distinct triples' last two words as
+    pairs, and below shard numbers from ``shards`` on, per first two words, the
+    triples and how many of them were seen once, twice and more often."""
+
+    def apply(table: pa.Table) -> pa.Table:
+        contexts, before, after = (_joined(table, c, np.uint64) for c in ("contexts", "words", "nexts"))
+        keys, at, counts = _summed(_pair_keys(contexts, after), _joined(table, "counts", np.uint32))
+        _save_counts(folder, "triples", table["shard"][0].as_py(), keys, counts)
+        seen, place = np.unique(contexts[at], return_inverse=True)
+        stats = np.column_stack([np.bincount(place, what, minlength=len(seen)) for what in (counts, counts == 1, counts == 2, counts > 2)]).astype(np.uint32)
+        shard = (seen % np.uint64(shards)).astype(np.int64)
+        order = np.argsort(shard, kind="stable")
+        seen, stats = seen[order], stats[order]
+        rows = [(shards + s, seen[part].tobytes(), b"", b"", stats[part].tobytes()) for s, part in _by_shard(shard[order], shards)]
+        rows.append((-2, b"", b"", b"", _counts_of_counts(counts).tobytes()))
+        return pa.Table.from_batches([_record(rows + _pair_rows(before[at], after[at], shards, frequent), _PAIRS)])
 
     return apply
 
 
+def _save_contexts(folder: str, shard: int, table: pa.Table) -> None:
+    seen, place = np.unique(_joined(table, "words", np.uint64), return_inverse=True)
+    found = _joined(table, "counts", np.uint32).reshape(-1, 4)
+    save_array(f"{folder}/contexts-{shard}", seen)
+    save_array(f"{folder}/context_stats-{shard}", np.stack([np.bincount(place, c, minlength=len(seen)) for c in found.T]).astype(np.uint32))
+
+
 def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
     """How many counts are 1, 2, 3 and 4."""
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].astype(np.int64)
@@ -149,22 +197,24 @@ def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
 
 def _merge_pairs(folder: str, shards: int):
     """Save a shard's pairs. Return, per word, in how many distinct pairs it
-    comes second, and in how many it comes first that were seen once, twice and
-    more often."""
+    comes second, the sum of the counts of those in which it comes first, and
+    how many of these count one, two and more."""
 
     def apply(table: pa.Table) -> pa.Table:
         own = table["shard"][0].as_py()
+        if own < 0:  # the triples' counts of counts
+            return pa.Table.from_batches([_record([(own, b"", x.as_py()) for x in table["counts"]], _STATS)])
+        if own >= shards:
+            _save_contexts(folder, own - shards, table)
+            return pa.Table.from_batches([_record([], _STATS)])
         before = np.repeat(_joined(table, "words", np.uint64), _joined(table, "runs", np.uint32))
         after = _joined(table, "nexts", np.uint64)
         keys, at, counts = _summed(_pair_keys(before, after), _joined(table, "counts", np.uint32))
-        save_array(f"{folder}/pairs-{own}", keys)
-        save_array(f"{folder}/pair_counts-{own}", np.minimum(counts, 255).astype(np.uint8))
-        large = counts >= 255
-        save_array(f"{folder}/large-{own}", np.concatenate([keys[large], counts[large].astype(np.uint64)]))
+        _save_counts(folder, "pairs", own, keys, counts)
         seen, place = np.unique(np.concatenate([before[at], after[at]]), return_inverse=True)
         first, second = place[: len(at)], place[len(at) :]
         stats = np.column_stack([np.bincount(second, minlength=len(seen)), *(
-            np.bincount(first, what, minlength=len(seen)) for what in (counts == 1, counts == 2, counts > 2))]).astype(np.uint32)
+            np.bincount(first, what, minlength=len(seen)) for what in (counts, counts == 1, counts == 2, counts > 2))]).astype(np.uint32)
         shard = (seen % np.uint64(shards)).astype(np.int64)
         order = np.argsort(shard, kind="stable")
         seen, stats, shard = seen[order], stats[order], shard[order]
@@ -177,13 +227,13 @@ def _merge_pairs(folder: str, shards: int):
 def _merge_stats(folder: str):
     def apply(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
-        if shard < 0:  # the pairs' counts of counts, four numbers for each shard
+        if shard < 0:  # the pairs' or triples' counts of counts, four numbers for each shard
             total = _joined(table, "stats", np.int64).reshape(-1, 4).sum(axis=0)
             return pa.Table.from_batches([_record([(shard, total.tobytes(), b"")], _STATS)])
         words = map_array(f"{folder}/words-{shard}", "uint64")
-        stats = np.zeros((4, len(words)), np.uint32)
+        stats = np.zeros((5, len(words)), np.uint32)
         for seen, found in zip(table["words"], table["stats"]):
-            stats[:, np.searchsorted(words, _u8(seen.as_buffer()))] += _u4(found.as_buffer()).reshape(4, -1)
+            stats[:, np.searchsorted(words, _u8(seen.as_buffer()))] += _u4(found.as_buffer()).reshape(5, -1)
         save_array(f"{folder}/stats-{shard}", stats)
         return pa.Table.from_batches([_record([(shard, _counts_of_counts(stats[0]).tobytes(), int(stats[0].sum()).to_bytes(8, "little"))], _STATS)])
 
@@ -208,6 +258,7 @@ class Model:
     tokens: int = 0
     pairs: int = 0
     pair_discounts: np.ndarray = field(default_factory=lambda: discounts(np.zeros(4)))
+    triple_discounts: np.ndarray = field(default_factory=lambda: discounts(np.zeros(4)))
     word_discounts: np.ndarray = field(default_factory=lambda: discounts(np.zeros(4)))
     kinds_of_word: np.ndarray = field(default_factory=lambda: np.zeros(4))
 
@@ -220,10 +271,13 @@ def train(docs: DataFrame, folder: str) -> Model:
         _merge_words(folder), "words long, tokens long, frequent binary").collect()  # at most four words a shard
     frequent = np.sort(np.concatenate([np.zeros(0, np.uint64), *(_u8(t.frequent) for t in totals)]))
     model = Model(folder, shards, frequent, sum(t.words for t in totals), sum(t.tokens for t in totals))
-    stats = texts.mapInArrow(_count_pairs(shards, frequent), _PAIRS).groupBy("shard").applyInArrow(_merge_pairs(folder, shards), _STATS)
+    pairs = texts.mapInArrow(_count_triples(shards), _TRIPLES).groupBy("shard").applyInArrow(_merge_triples(folder, shards, frequent), _PAIRS)
+    stats = pairs.groupBy("shard").applyInArrow(_merge_pairs(folder, shards), _STATS)
     for row in stats.groupBy("shard").applyInArrow(_merge_stats(folder), _STATS).collect():  # a few numbers a shard
         found = np.frombuffer(row.words, np.int64)
-        if row.shard < 0:
+        if row.shard == -2:
+            model.triple_discounts = discounts(found)
+        elif row.shard < 0:
             model.pair_discounts = discounts(found)
         else:
             model.kinds_of_word = model.kinds_of_word + found
@@ -259,25 +313,40 @@ class Scorer:
                 yield s, asked[hit], at[hit]
 
     def word_stats(self, words: np.ndarray) -> np.ndarray:
-        """Count, contexts, and successors seen once, twice, more often: a row each."""
-        out = np.zeros((5, len(words)))
+        """Count, contexts, and the pairs it begins: their sum, and how many count one, two, more: a row each."""
+        out = np.zeros((6, len(words)))
         for s, asked, at in self._find(words, (words % np.uint64(self.model.shards)).astype(np.int64), "words"):
             out[0, asked] = self._array("counts", s, "uint32")[at]
-            out[1:, asked] = self._array("stats", s, "uint32").reshape(4, -1)[:, at]
+            out[1:, asked] = self._array("stats", s, "uint32").reshape(5, -1)[:, at]
         return out
 
-    def pair_counts(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        keys, place = np.unique(_pair_keys(before, after), return_inverse=True)
-        context = np.zeros(len(keys), np.uint64)
-        context[place] = before
+    def context_stats(self, contexts: np.ndarray) -> np.ndarray:
+        """The triples that begin with two words: their sum, and how many were seen once, twice, more often."""
+        keys, place = np.unique(contexts, return_inverse=True)
+        out = np.zeros((4, len(keys)))
+        for s, asked, at in self._find(keys, (keys % np.uint64(self.model.shards)).astype(np.int64), "contexts"):
+            out[:, asked] = self._array("context_stats", s, "uint32").reshape(4, -1)[:, at]
+        return out[:, place]
+
+    def _counts(self, keys: np.ndarray, shard: np.ndarray, name: str) -> np.ndarray:
         counts = np.zeros(len(keys))
-        for s, asked, at in self._find(keys, _pair_shards(context, keys, self.model.shards, self.model.frequent), "pairs"):
-            counts[asked] = found = self._array("pair_counts", s, "uint8")[at]
+        for s, asked, at in self._find(keys, shard, name):
+            counts[asked] = found = self._array(f"{name}_counts", s, "uint8")[at]
             if (found == 255).any():
-                large = self._array("large", s, "uint64").reshape(2, -1)
+                large = self._array(f"{name}_large", s, "uint64").reshape(2, -1)
                 asked = asked[found == 255]
                 counts[asked] = large[1][np.searchsorted(large[0], keys[asked])]
-        return counts[place]
+        return counts
+
+    def triple_counts(self, contexts: np.ndarray, after: np.ndarray) -> np.ndarray:
+        keys, place = np.unique(_pair_keys(contexts, after), return_inverse=True)
+        return self._counts(keys, (keys % np.uint64(self.model.shards)).astype(np.int64), "triples")[place]
+
+    def pair_counts(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        keys, place = np.unique(_pair_keys(before, after), return_inverse=True)
+        context = np.zeros(len(keys), np.uint64)
+        context[place] = before
+        return self._counts(keys, _pair_shards(context, keys, self.model.shards, self.model.frequent), "pairs")[place]
 
     def log10(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """log10 of each token's probability, and its count in training."""
@@ -289,12 +358,18 @@ class Scorer:
         context[first[:-1]] = place[-1]
         kinds = stats[1]
         plain = (kinds - model.word_discounts[np.minimum(kinds, 3).astype(int)]) / max(model.pairs, 1) + self.spare / (model.words + 1)
-        left = model.pair_discounts[1:] @ stats[2:]
+        left = model.pair_discounts[1:] @ stats[3:]
         pairs = self.pair_counts(before, hashes)
-        seen = np.maximum(stats[0][context], 1)
+        seen = np.maximum(stats[2][context], 1)
         direct = (pairs - model.pair_discounts[np.minimum(pairs, 3).astype(int)]) / seen
-        share = np.where(stats[0][context] > 0, left[context] / seen, 1.0)
-        return np.log10(direct + share * plain[own]), stats[0][own]
+        share = np.where(stats[2][context] > 0, left[context] / seen, 1.0)
+        by_pair = direct + share * plain[own]
+        contexts = _pair_keys(_contexts(before, first), before)
+        total, *kinds = self.context_stats(contexts)
+        triples, seen = self.triple_counts(contexts, hashes), np.maximum(total, 1)
+        direct = (triples - model.triple_discounts[np.minimum(triples, 3).astype(int)]) / seen
+        share = np.where(total > 0, model.triple_discounts[1:] @ np.stack(kinds) / seen, 1.0)
+        return np.log10(direct + share * by_pair), stats[0][own]
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -327,4 +402,4 @@ def held_out(doc_id: str, folds: int = 7, fold: int = 2) -> Column:
 def language_model_report(spark: SparkSession, base: str) -> DataFrame:
     """Train on six of seven parts of ``documents`` and score all of them."""
     docs = read_table(spark, base, "documents").select("doc_id", "text", held_out("doc_id").alias("held_out"))
-    return score(docs, train(docs.where("not held_out"), scratch_dir(spark, "bigrams")))
+    return score(docs, train(docs.where("not held_out"), scratch_dir(spark, "trigrams")))

@@ -137,6 +137,13 @@ def test_language_model_adds_up_to_one(spark, docs, no_docs, rows):
     assert all(math.isfinite(r.score) for r in ngram_model.score(scored, empty).collect())
 
 
+def test_language_model_reads_two_words_back(spark):
+    texts = [(i, f"{a} then {b}", False) for i, (a, b) in enumerate([("red", "stop"), ("green", "go")] * 20)]
+    scorer = ngram_model.Scorer(ngram_model.train(spark.createDataFrame(texts, "doc_id long, text string, held_out boolean"), scratch_dir(spark, "test-trigrams")))
+    logs = {t: scorer.log10(*ngram_model.tokens(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)])))[0][2] for t in ("red then stop", "red then go")}
+    assert logs["red then stop"] > logs["red then go"] + 0.5
+
+
 def test_classifier_agrees_with_held_out_labels(spark, data_root):
     base = f"{data_root}/sf0.01"
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{base}/labels.parquet").collect()}
