@@ -5,12 +5,6 @@ import pytest
 
 from stockflow.session import build_session, ensure_shared_dir
 
-TABLE_NAMES = [
-    "zfi", "locations", "movement_types", "picps", "monos_categories", "zmm001",
-    "sp99", "mb52", "mb51", "mcba", "zmrp", "zmb25",
-]
-
-
 @pytest.fixture(scope="session")
 def data_root():
     root = os.environ.get("TEST_DATA_DIR")

@@ -3,9 +3,9 @@
 import pytest
 
 from compare import same_rows
-from conftest import TABLE_NAMES
 from stockflow.jobs import JOBS
 from stockflow.plans import pipelines, views
+from stockflow.schema import TABLES
 from stockflow.sources.tables import Tables
 
 WRITES_OR_TRAINS = {
@@ -68,7 +68,7 @@ def test_mono_categories_hold_all_current_stock(spark, sf001):
 
 
 def test_rollup_of_an_unknown_location_has_no_plant(spark, sf001, tmp_path):
-    for name in TABLE_NAMES:
+    for name in TABLES:
         table = spark.read.parquet(f"{sf001}/{name}.parquet")
         known = table.where("plant_id != 'P101'") if name == "locations" else table
         known.write.parquet(f"{tmp_path}/{name}.parquet")
