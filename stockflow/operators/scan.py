@@ -19,7 +19,7 @@ The result equals the single-task window up to floating-point association.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,6 +64,7 @@ def prefix_aggregate(
     func: str = "sum",
     include_current: bool = True,
     chunks: int | None = None,
+    subgroups: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Add ``out``: ``func`` of ``value`` over the rows of the same
     ``partition_by`` group that come before this one in ``order_by`` order
@@ -74,6 +75,10 @@ def prefix_aggregate(
     on the whole order take an arbitrary order, as in a ``ROWS`` frame; pass a
     total order for a deterministic result. Partition keys may be null; nulls
     form one group.
+
+    ``subgroups`` maps the names of further columns to the keys of smaller
+    groups, each of which lies within one ``partition_by`` group. They get the
+    same aggregate over the smaller group from the same partitioned rows.
     """
     keys = list(partition_by)
     order = [_as_sort(c) for c in order_by]
@@ -97,13 +102,10 @@ def prefix_aggregate(
         .checkpoint(eager=True)
     )
 
-    hi = Window.currentRow if include_current else -1
-    w_local = Window.partitionBy(*keys, _CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, hi)
     agg = {"sum": F.sum, "max": F.max, "count": F.sum}[func]
-    local = ranged.withColumn(_LOCAL, agg("__v").over(w_local))
-
-    # Keys that can cross a chunk boundary: the first and last key of each chunk.
+    crossing, boundary = ranged, None
     if keys:
+        # Keys that can cross a chunk boundary: the first and last key of each chunk.
         ends = ranged.groupBy(_CHUNK).agg(
             F.min(F.struct(*keys)).alias("__first"), F.max(F.struct(*keys)).alias("__last")
         )
@@ -114,14 +116,29 @@ def prefix_aggregate(
             .select(*[F.col(f"__k.{k}").alias("__b_" + k) for k in keys])
         )
         crossing = ranged.join(F.broadcast(boundary), _null_safe_on(keys, "__b_"), "left_semi")
-    else:
-        crossing = ranged
+
+    result = ranged
+    for name, group in {out: keys, **(subgroups or {})}.items():
+        result = _with_carry(result, crossing, list(group), order, agg, func, include_current, name, bounded=group is keys)
+    return result.drop(_CHUNK, "__v")
+
+
+def _with_carry(
+    rows: DataFrame, crossing: DataFrame, keys: list[str], order: list[Column], agg, func: str, include_current: bool,
+    out: str, bounded: bool,
+) -> DataFrame:
+    """Add ``out``: the aggregate within the chunk, combined with that of the
+    group's earlier chunks. The table of carries is broadcast if ``bounded``."""
+    hi = Window.currentRow if include_current else -1
+    w_local = Window.partitionBy(*keys, _CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, hi)
+    local = rows.withColumn(_LOCAL, agg("__v").over(w_local))
+
     totals = crossing.groupBy(*keys, _CHUNK).agg(agg("__v").alias(_TOTAL))
     w_carry = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carries = totals.withColumn(_CARRY, agg(_TOTAL).over(w_carry)).where(F.col(_CARRY).isNotNull()).drop(_TOTAL)
 
     carries = _renamed(carries, keys + [_CHUNK], "__c_")
-    joined = local.join(F.broadcast(carries), _null_safe_on(keys + [_CHUNK], "__c_"), "left")
+    joined = local.join(F.broadcast(carries) if bounded else carries, _null_safe_on(keys + [_CHUNK], "__c_"), "left")
     joined = joined.drop(*["__c_" + c for c in keys + [_CHUNK]])
     loc, car = F.col(_LOCAL), F.col(_CARRY)
     if func == "max":
@@ -130,7 +147,7 @@ def prefix_aggregate(
         combined = F.coalesce(loc, F.lit(0)) + F.coalesce(car, F.lit(0))
     else:
         combined = F.when(loc.isNull(), car).when(car.isNull(), loc).otherwise(loc + car)
-    return joined.withColumn(out, combined).drop(_LOCAL, _CARRY, _CHUNK, "__v")
+    return joined.withColumn(out, combined).drop(_LOCAL, _CARRY)
 
 
 def rank_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence, out: str = "rank", chunks=None) -> DataFrame:

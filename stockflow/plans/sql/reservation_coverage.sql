@@ -17,9 +17,9 @@ SELECT concat(l.plant_id, l.warehouse_id) AS location_id, l.reservation_id, l.re
   l.purchase_requisition, l.maintenance_order, l.is_deleted, l.is_final_issue, l.creation_date,
   l.eff_date AS delivery_date, l.mrp_priority,
   l.total_stock - sum(l.corrected_remaining_quantity) OVER (PARTITION BY l.plant_id, l.warehouse_id, l.material_id
-      ORDER BY l.eff_date ASC NULLS FIRST, l.reservation_id ASC NULLS FIRST, l.reservation_item_id ASC NULLS FIRST, l.remaining_quantity ASC NULLS FIRST, l.required_quantity ASC NULLS FIRST, l.purchase_requisition ASC NULLS FIRST, l.maintenance_order ASC NULLS FIRST, l.destination_cost_centre ASC NULLS FIRST, l.movement_type ASC NULLS FIRST, l.is_deleted ASC NULLS FIRST, l.is_final_issue ASC NULLS FIRST, l.required_date ASC NULLS FIRST, l.creation_date ASC NULLS FIRST ROWS UNBOUNDED PRECEDING) AS leftover_stock,
+      ORDER BY l.eff_date ASC NULLS FIRST, l.reservation_id ASC NULLS FIRST, l.reservation_item_id ASC NULLS FIRST, l.plant_id ASC NULLS FIRST, l.warehouse_id ASC NULLS FIRST, l.material_id ASC NULLS FIRST, l.required_quantity ASC NULLS FIRST, l.remaining_quantity ASC NULLS FIRST, l.purchase_requisition ASC NULLS FIRST, l.maintenance_order ASC NULLS FIRST, l.destination_cost_centre ASC NULLS FIRST, l.movement_type ASC NULLS FIRST, l.is_deleted ASC NULLS FIRST, l.is_final_issue ASC NULLS FIRST, l.required_date ASC NULLS FIRST, l.delivery_date ASC NULLS FIRST, l.creation_date ASC NULLS FIRST ROWS UNBOUNDED PRECEDING) AS leftover_stock,
   l.total_stock,
   coalesce(c.total, 0.0) AS total_similar_stock,
   coalesce(c.total, 0.0) - sum(l.corrected_remaining_quantity) OVER (PARTITION BY l.plant_id, l.warehouse_id, l.material_category
-      ORDER BY l.eff_date ASC NULLS FIRST, l.reservation_id ASC NULLS FIRST, l.reservation_item_id ASC NULLS FIRST, l.remaining_quantity ASC NULLS FIRST, l.required_quantity ASC NULLS FIRST, l.purchase_requisition ASC NULLS FIRST, l.maintenance_order ASC NULLS FIRST, l.destination_cost_centre ASC NULLS FIRST, l.movement_type ASC NULLS FIRST, l.is_deleted ASC NULLS FIRST, l.is_final_issue ASC NULLS FIRST, l.required_date ASC NULLS FIRST, l.creation_date ASC NULLS FIRST ROWS UNBOUNDED PRECEDING) AS leftover_similar_stock
+      ORDER BY l.eff_date ASC NULLS FIRST, l.reservation_id ASC NULLS FIRST, l.reservation_item_id ASC NULLS FIRST, l.plant_id ASC NULLS FIRST, l.warehouse_id ASC NULLS FIRST, l.material_id ASC NULLS FIRST, l.required_quantity ASC NULLS FIRST, l.remaining_quantity ASC NULLS FIRST, l.purchase_requisition ASC NULLS FIRST, l.maintenance_order ASC NULLS FIRST, l.destination_cost_centre ASC NULLS FIRST, l.movement_type ASC NULLS FIRST, l.is_deleted ASC NULLS FIRST, l.is_final_issue ASC NULLS FIRST, l.required_date ASC NULLS FIRST, l.delivery_date ASC NULLS FIRST, l.creation_date ASC NULLS FIRST ROWS UNBOUNDED PRECEDING) AS leftover_similar_stock
 FROM lines l LEFT JOIN cat_stock c USING (plant_id, warehouse_id, material_category)

@@ -24,7 +24,7 @@ from ..operators.enrich import (
     with_plant_valuation,
 )
 from ..operators.scan import prefix_aggregate
-from ..schema import DEFAULT_WAREHOUSE, MATERIAL_FACT_TABLES
+from ..schema import DEFAULT_WAREHOUSE, MATERIAL_FACT_TABLES, TABLES
 from ..sources.tables import Tables
 
 
@@ -112,39 +112,21 @@ def reservation_lines(t: Tables) -> DataFrame:
 
 
 # Order in which reservation lines take stock: effective delivery date
-# (nulls first), then reservation and item. Lines that repeat a reservation
-# item with other content follow the remaining columns, so that the result
-# does not depend on how the rows happen to be partitioned.
-COVERAGE_ORDER = (
-    "effective_delivery_date",
-    "reservation_id",
-    "reservation_item_id",
-    "remaining_quantity",
-    "required_quantity",
-    "purchase_requisition",
-    "maintenance_order",
-    "destination_cost_centre",
-    "movement_type",
-    "is_deleted",
-    "is_final_issue",
-    "required_date",
-    "creation_date",
-)
+# (nulls first), reservation and item, then the table's other columns, so that
+# lines that repeat a reservation item always take stock in the same order.
+_FIRST = ("effective_delivery_date", "reservation_id", "reservation_item_id")
+COVERAGE_ORDER = (*_FIRST, *[c for c in TABLES["zmb25"].names if c not in _FIRST])
 
 
 def with_leftovers(lines: DataFrame) -> DataFrame:
     """Stock left after this line and all earlier lines of the same material
     (``leftover_stock``) and of the same similarity category
-    (``leftover_similar_stock``) at the plant and warehouse."""
-    lines = prefix_aggregate(
-        lines, ["plant_id", "warehouse_id", "material_id"], COVERAGE_ORDER, "corrected_remaining_quantity", "__run_own"
-    )
+    (``leftover_similar_stock``) at the plant and warehouse. A material lies in
+    one category, so both sums come from one partitioning."""
+    place = ["plant_id", "warehouse_id"]
     lines = prefix_aggregate(
-        lines,
-        ["plant_id", "warehouse_id", "material_category"],
-        COVERAGE_ORDER,
-        "corrected_remaining_quantity",
-        "__run_similar",
+        lines, [*place, "material_category"], COVERAGE_ORDER, "corrected_remaining_quantity", "__run_similar",
+        subgroups={"__run_own": [*place, "material_id"]},
     )
     return lines.withColumn("leftover_stock", F.col("total_stock") - F.col("__run_own")).withColumn(
         "leftover_similar_stock", F.col("total_similar_stock") - F.col("__run_similar")

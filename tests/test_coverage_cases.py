@@ -56,6 +56,18 @@ def test_worked_coverage(spark, worked):
         assert (r.total_similar_stock, r.leftover_similar_stock) == (similar, left_similar), res
 
 
+def test_lines_that_repeat_an_item_follow_the_table_order(spark):
+    base = tempfile.mkdtemp(prefix="ties-")
+    tied = [("P1", "W1", "R1", 1, "A", required, remaining, None, None, None, "261", False, False, None, None, None)
+            for required, remaining in ((1.0, 5.0), (2.0, 3.0))]
+    _write(spark, base, "zmb25", tied)
+    _write(spark, base, "mb52", [("P1", "W1", "A", 10.0, 0.0, 0.0, 0.0)])
+    _write(spark, base, "picps", [])
+    _write(spark, base, "zmrp", [])
+    rows = coverage_frame(reservation_lines(Tables(spark, base))).collect()
+    assert {r.required_quantity: (r.leftover_stock, r.leftover_similar_stock) for r in rows} == {1.0: (5.0, 5.0), 2.0: (2.0, 2.0)}
+
+
 def _brute_allocation(lines, stock, category):
     """Sequential allocation over lines sorted in coverage order."""
     def key(r):
