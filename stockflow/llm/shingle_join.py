@@ -14,8 +14,10 @@ prefixes, and a pair is only compared if it shares correspondingly many.
 3. For each prefix shingle, compare its most typical document with all others
    that have it. This joins large groups of copies in a linear number of
    comparisons.
-4. Compare all pairs that share enough prefix shingles and are not connected
-   yet. No link between different groups is missed.
+4. Compare the documents that this left outside a group with all others that have
+   one of their prefix shingles in common. They meet in blocks, where arrays count
+   the shared prefix shingles, and only pairs that share enough are compared. No
+   link between different groups is missed.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.skew import split_join
 from ..session import scratch_dir
 from .components import connected_components
 from .shared_arrays import map_array, save_array
@@ -36,9 +39,10 @@ from .text_arrays import blocks, mix, shingles, utf8, word_hashes
 WIDTH = 5
 PERCENT = 75
 MAX_MATCHES = 8
+BLOCK = 2048  # documents that a task compares with as many others
 
 _SETS = "doc_id long, n long, set_id long, matches int, rare int, prefix int, tokens binary"
-_POSTINGS = "token long, set_id long, matches int, rare int"
+_POSTINGS = "token long, set_id long, rare int"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -176,49 +180,116 @@ def _save_sets(folder: str):
         shard = table["shard"][0].as_py()
         ids, first = np.unique(table["set_id"].to_numpy(), return_index=True)
         sets = [np.frombuffer(table["tokens"][i].as_buffer(), np.uint64) for i in first.tolist()]
-        save_array(f"{folder}/sets-{shard}", ids)
-        save_array(f"{folder}/sizes-{shard}", np.array([table["n"][i].as_py() for i in first.tolist()], np.int64))
-        save_array(f"{folder}/ends-{shard}", np.cumsum([0, *map(len, sets)]).astype(np.int64))
-        save_array(f"{folder}/tokens-{shard}", np.concatenate([np.sort(s) for s in sets]))
-        prefix = table["prefix"].to_numpy()[first]
-        columns = [table[c].to_numpy()[first] for c in ("set_id", "matches", "rare")]
-        tokens = np.concatenate([s[:p] for s, p in zip(sets, prefix)]).view(np.int64)
-        return pa.table([pa.array(tokens), *(pa.array(np.repeat(c, prefix)) for c in columns)], names=["token", "set_id", "matches", "rare"])
+        n, matches, rare, prefix = (table[c].to_numpy()[first] for c in ("n", "matches", "rare", "prefix"))
+        starts = [s[:p] for s, p in zip(sets, prefix)]
+        for name, array in {
+                "sets": ids, "sizes": n.astype(np.int64), "matches": matches.astype(np.int64),
+                "ends": np.cumsum([0, *map(len, sets)]), "tokens": np.concatenate([np.sort(s) for s in sets]),
+                "prefix_ends": np.cumsum([0, *prefix]), "prefixes": np.concatenate(starts)}.items():
+            save_array(f"{folder}/{name}-{shard}", array)
+        tokens = np.concatenate(starts).view(np.int64)
+        return pa.table([pa.array(tokens), *(pa.array(np.repeat(c, prefix)) for c in (ids, rare))], names=["token", "set_id", "rare"])
 
     return apply
 
 
-def _linked(percent: int, folder: str, shards: int):
-    """The pairs (a, b) of sets whose similarity reaches the threshold."""
+class _Sets:
+    """The saved sets, from the mapped arrays."""
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays: dict[int, list[np.ndarray]] = {}
+    KINDS = {"sets": "int64", "sizes": "int64", "matches": "int64", "ends": "int64", "tokens": "uint64", "prefix_ends": "int64", "prefixes": "uint64"}
+
+    def __init__(self, percent: int, folder: str, shards: int):
+        self.percent, self.folder, self.shards, self.arrays = percent, folder, shards, {}
+
+    def _at(self, set_id: int) -> tuple[dict[str, np.ndarray], int]:
+        shard = set_id % self.shards
+        if shard not in self.arrays:
+            self.arrays[shard] = {name: map_array(f"{self.folder}/{name}-{shard}", kind) for name, kind in self.KINDS.items()}
+        arrays = self.arrays[shard]
+        return arrays, int(np.searchsorted(arrays["sets"], set_id))
+
+    def tokens(self, set_id: int) -> tuple[int, np.ndarray]:
+        """A set's size, and its repeated shingles in order."""
+        arrays, at = self._at(set_id)
+        return int(arrays["sizes"][at]), arrays["tokens"][arrays["ends"][at] : arrays["ends"][at + 1]]
 
-        def load(set_id: int) -> tuple[int, np.ndarray]:
-            shard = set_id % shards
-            if shard not in arrays:
-                arrays[shard] = [map_array(f"{folder}/{name}-{shard}", kind) for name, kind in (
-                    ("sets", "int64"), ("sizes", "int64"), ("ends", "int64"), ("tokens", "uint64"))]
-            ids, sizes, ends, tokens = arrays[shard]
-            at = int(np.searchsorted(ids, set_id))
-            return int(sizes[at]), tokens[ends[at] : ends[at + 1]]
+    def prefix(self, set_id: int) -> tuple[int, int, int, np.ndarray]:
+        """Size, number of repeated shingles, matches needed and prefix of a set."""
+        arrays, at = self._at(set_id)
+        return (int(arrays["sizes"][at]), int(arrays["ends"][at + 1] - arrays["ends"][at]), int(arrays["matches"][at]),
+                arrays["prefixes"][arrays["prefix_ends"][at] : arrays["prefix_ends"][at + 1]])
+
+    def reaches(self, shared, a, b):
+        """Whether sets of sizes a and b that share so many shingles are similar."""
+        return 100 * shared >= self.percent * (a + b - shared)
+
+    def linked(self, one: tuple[int, np.ndarray], other: tuple[int, np.ndarray]) -> bool:
+        if not self.reaches(min(len(one[1]), len(other[1])), one[0], other[0]):
+            return False
+        both = np.sort(np.concatenate([one[1], other[1]]), kind="stable")
+        return bool(self.reaches(int((both[1:] == both[:-1]).sum()), one[0], other[0]))
+
+
+def _linked(*saved):
+    """The pairs (a, b) of sets whose similarity reaches the threshold."""
 
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = _Sets(*saved)
         for batch in batches:
             links, last = [], None
             for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
                 if a != last:
-                    last, (size_a, tokens_a) = a, load(a)
-                size_b, tokens_b = load(b)
-                shared = 0
-                if 100 * min(size_a, size_b) >= percent * max(size_a, size_b):
-                    both = np.sort(np.concatenate([tokens_a, tokens_b]), kind="stable")
-                    shared = int((both[1:] == both[:-1]).sum())
-                links.append(100 * shared >= percent * (size_a + size_b - shared))
+                    last, tokens = a, sets.tokens(a)
+                links.append(sets.linked(tokens, sets.tokens(b)))
             yield batch.filter(pa.array(links, pa.bool_()))
 
     return apply
 
 
+def _links_in_block(*saved):
+    """Links from the sets of a block that are outside the largest group to all
+    sets of the block that belong to another component."""
+
+    def apply(table: pa.Table) -> pa.Table:
+        sets, links = _Sets(*saved), []
+        outside = table["outside"].to_numpy()
+        ids, components = table["set_id"].to_numpy(), table["component"].to_numpy()
+        others, theirs = ids[~outside].tolist(), components[~outside]
+        known = [sets.prefix(i) for i in others]
+        sizes, repeated, matches = (np.array([k[c] for k in known], np.int64) for c in range(3))
+        tokens = np.concatenate([k[3] for k in known]) if known else np.zeros(0, np.uint64)
+        owners = np.repeat(np.arange(len(known)), [len(k[3]) for k in known])
+        order = np.argsort(tokens, kind="stable")
+        tokens, owners = tokens[order], owners[order]
+        for a, component in zip(ids[outside].tolist(), components[outside]):
+            size, own, needed, prefix = sets.prefix(a)
+            first, last = np.searchsorted(tokens, prefix, "left"), np.searchsorted(tokens, prefix, "right")
+            found = np.concatenate([owners[f:l] for f, l in zip(first, last)])
+            shared = np.bincount(found, minlength=len(known))
+            near = (shared >= np.minimum(needed, matches)) & (theirs != component) & sets.reaches(np.minimum(own, repeated), size, sizes)
+            if near.any():
+                mine = sets.tokens(a)
+                links += [(a, others[i]) for i in np.flatnonzero(near).tolist() if sets.linked(mine, sets.tokens(others[i]))]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return apply
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """Deal the members (pivot, set_id, component, largest) of each pivot's group
+    into blocks, so that every one outside the largest component meets all others
+    once: as ``outside`` in a row of blocks, as one of the others in a column."""
+    outside = F.col("component") != F.col("largest")
+    counts = members.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("columns"),
+                                          F.ceil(F.count_if(outside) / BLOCK).cast("int").alias("rows"))
+    dealt = members.join(counts, "pivot")
+    place = lambda parts: F.pmod(F.xxhash64("set_id"), F.col(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    columns = ["pivot", "set_id", "component"]
+    return dealt.where(outside).select(*columns, F.lit(True).alias("outside"), place("rows").alias("row"), every("columns").alias("column")).union(
+        dealt.select(*columns, F.lit(False), every("rows"), place("columns")))
+
+
 def similar_sets(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> tuple[DataFrame, DataFrame]:
     """Documents as (doc_id, n, set_id), where equal shingle sets share a
     set_id, and links (a, b) between sets that connect all similar ones."""
@@ -232,27 +303,20 @@ def similar_sets(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     shared = sets.where("tokens is not null").withColumn("shard", F.expr(f"cast(pmod(set_id, {shards}) as int)"))
     postings = written(shared.groupBy("shard").applyInArrow(_save_sets(folder), _POSTINGS), "postings")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        ordered = pairs.select("a", "b").repartition("a", "b").sortWithinPartitions("a")
-        return keep(ordered.mapInArrow(_linked(percent, folder, shards), "a long, b long"))
-
-    typical = postings.groupBy("token").agg(F.min_by("set_id", F.struct("rare", "set_id")).alias("a"))
-    links = linked(postings.join(typical, "token").where("a != set_id").select("a", F.col("set_id").alias("b")).distinct())
-
-    groups = connected_components(links)
-    members = postings.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "component", F.coalesce("component", "set_id"))
-    sizes = members.groupBy("token", "component").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("token").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("groups"))
-    open_lists = keep(members.join(largest.where("groups > 1"), "token").select("token", "set_id", "matches", "component", "largest"))
-    # Members outside a list's largest group meet all others of the list, and each other once.
-    outside = open_lists.where("component != largest").select(
-        "token", F.col("set_id").alias("a"), F.col("matches").alias("ma"), F.col("component").alias("ca"))
-    others = open_lists.select("token", F.col("set_id").alias("b"), F.col("matches").alias("mb"), F.col("component").alias("cb"), "largest")
-    pairs = outside.join(others, "token").where("ca != cb and (cb = largest or a < b)").groupBy(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
-        F.count("*").alias("shared"), F.min(F.least("ma", "mb")).alias("needed")).where("shared >= needed")
-    return sets.select("doc_id", "n", "set_id"), links.union(linked(pairs))
+    saved = percent, folder, shards
+    typical = postings.groupBy("token").agg(F.min_by("set_id", F.struct("rare", "set_id")).alias("pivot"))
+    met = written(split_join(postings.select("token", "set_id"), typical, ["token"], "inner").select("pivot", "set_id").distinct(), "met")
+    pairs = met.where("pivot != set_id").select(F.col("pivot").alias("a"), F.col("set_id").alias("b"))
+    links = keep(pairs.repartition("a", "b").sortWithinPartitions("a").mapInArrow(_linked(*saved), "a long, b long"))
+
+    # Sets that share a prefix shingle have met its pivot both.
+    groups = connected_components(links).withColumnRenamed("node", "set_id")
+    members = keep(met.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
+    sizes = members.groupBy("pivot", "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("pivot").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("groups"))
+    blocks = _blocks(split_join(members, largest.where("groups > 1").drop("groups"), ["pivot"], "inner"))
+    more = keep(blocks.groupBy("pivot", "row", "column").applyInArrow(_links_in_block(*saved), "a long, b long"))
+    return sets.select("doc_id", "n", "set_id"), links.union(more)
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
