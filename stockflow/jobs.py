@@ -7,7 +7,7 @@ where ``base`` is the folder holding the twelve tables as Parquet.
 from __future__ import annotations
 
 from .models import deletion_risk, forecast, similarity
-from .plans import allocation, integrity, pipelines, reports, sketches, views
+from .plans import allocation, integrity, pipelines, reports, sketches, stock_flows, views
 
 JOBS = {
     "stock_on_hand": views.stock_on_hand,
@@ -62,6 +62,10 @@ JOBS = {
     "reservation_lead_times": reports.reservation_lead_times,
     "abc_classification": reports.abc_classification,
     "stock_value_by_currency": reports.stock_value_by_currency,
+    "stock_redistribution_plan": stock_flows.stock_redistribution_plan,
+    "stock_receipt_layers": stock_flows.stock_receipt_layers,
+    "movement_type_mix_by_project": reports.movement_type_mix_by_project,
+    "reservation_coverage_history": reports.reservation_coverage_history,
     "master_data_quality": reports.master_data_quality,
     "stock_value_change_attribution": reports.stock_value_change_attribution,
     "approx_distinct_materials_per_location": sketches.approx_distinct_materials_per_location,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codes import norm_code, unit_price
+from .skew import split_join
 from ..schema import EXCLUDED_MOVEMENT_TYPES, NO_MOVEMENT_DATE
 
 # Largest lookup that is broadcast to every task: by Catalyst's size
@@ -46,8 +47,9 @@ def bounded_broadcast(
 
 
 def priorities(zmrp: DataFrame) -> DataFrame:
-    """Distinct planning priority per warehouse and material."""
-    return zmrp.select("warehouse_id", "material_id", "mrp_priority").distinct()
+    """The planning priority of each warehouse and material. Grouped by its key,
+    so that Spark drops the join from queries that don't use the priority."""
+    return zmrp.groupBy("warehouse_id", "material_id").agg(F.max("mrp_priority").alias("mrp_priority"))
 
 
 def with_mrp_priority(df: DataFrame, zmrp: DataFrame) -> DataFrame:
@@ -118,7 +120,7 @@ def material_groups(picps: DataFrame) -> DataFrame:
 
 def with_material_category(df: DataFrame, picps: DataFrame) -> DataFrame:
     """``material_category``: the material's similarity group, else the material itself."""
-    return df.join(material_groups(picps), "material_id", "left").withColumn(
+    return split_join(df, material_groups(picps), ["material_id"]).withColumn(
         "material_category", F.coalesce(F.col("pic_number"), F.col("material_id"))
     ).drop("pic_number")
 

@@ -12,11 +12,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.codes import add_months_text, location_id, month_of
-from ..operators.enrich import bounded_broadcast, category_stock, last_movement_dates, location_rates
+from ..functions.codes import add_months_text, location_id, month_of, norm_code, open_quantity
+from ..operators.enrich import (
+    bounded_broadcast,
+    category_stock,
+    last_movement_dates,
+    location_rates,
+    with_material_category,
+)
 from ..operators.scan import prefix_aggregate, top_k
 from ..sources.tables import Tables
 from .views import (
@@ -27,6 +33,7 @@ from .views import (
     reservation_lines,
     stock_on_hand,
     tables_of,
+    with_leftovers,
 )
 
 AS_OF = date(2021, 12, 31)
@@ -53,6 +60,24 @@ def monthly_movement_summary(spark: SparkSession, base) -> DataFrame:
     )
 
 
+def movement_type_mix_by_project(spark: SparkSession, base) -> DataFrame:
+    """Movements and their absolute euro value per project, month and movement
+    group, with the group's share of the project's month."""
+    t = tables_of(spark, base)
+    projects = t.locations.select("plant_id", "warehouse_id", "project").distinct()
+    groups = t.movement_types.select(norm_code("movement_type").alias("__type"), "movement_type_group").distinct()
+    rows = movement_rows_in_euro(t).join(bounded_broadcast(projects), ["plant_id", "warehouse_id"], "left")
+    rows = rows.join(bounded_broadcast(groups), norm_code("movement_type") == F.col("__type"), "left")
+    mix = rows.groupBy("project", month_of("entry_date").alias("month"), "movement_type_group").agg(
+        F.count(F.lit(1)).alias("movements"), F.sum(F.abs("movement_value_euro")).alias("value_euro")
+    )
+    whole = Window.partitionBy("project", "month")  # a row for each movement group
+    return mix.withColumns({
+        "movement_share": F.col("movements") / F.sum("movements").over(whole),
+        "value_share": F.try_divide(F.col("value_euro"), F.sum("value_euro").over(whole)),
+    })
+
+
 def consumption_types(t: Tables) -> DataFrame:
     """Movement types flagged as issues to reservations."""
     types = t.movement_types.where(F.col("is_used_in_reservations") == F.lit(True)).select(
@@ -515,9 +540,46 @@ def reservation_shortfalls(spark: SparkSession, base) -> DataFrame:
     )
 
 
+def reservation_coverage_history(spark: SparkSession, base) -> DataFrame:
+    """Reservation coverage as of each archived month end, with each line's
+    shortfall and that of the month before. Stock is that month's history."""
+    t = tables_of(spark, base)
+    place = ["month_of_snapshot", "plant_id", "warehouse_id"]
+    history = t.mcba.distinct().withColumnRenamed("month_of_stock", "month_of_snapshot")
+    own = history.groupBy(*place, "material_id").agg(F.sum("stock_quantity").alias("total_stock"))
+    pool = with_material_category(own, t.picps).groupBy(*place, "material_category").agg(F.sum("total_stock").alias("total_similar_stock"))
+    lines = with_material_category(t.zmb25_history, t.picps).join(own, [*place, "material_id"], "left")
+    lines = lines.join(pool, [*place, "material_category"], "left").withColumns({
+        "effective_delivery_date": F.coalesce("delivery_date", "required_date"),
+        "corrected_remaining_quantity": open_quantity("is_deleted", "is_final_issue", "remaining_quantity"),
+        **{c: F.coalesce(c, F.lit(0.0)) for c in ("total_stock", "total_similar_stock")},
+    })
+    lines = with_leftovers(lines, place)
+    short = (F.col("corrected_remaining_quantity") > 0) & (F.col("leftover_stock") < 0)
+    lines = lines.withColumn("shortfall", F.when(short, F.least("corrected_remaining_quantity", -F.col("leftover_stock"))).otherwise(0.0))
+    months = Window.partitionBy("reservation_id", "reservation_item_id").orderBy("month_of_snapshot")
+    follows = F.lag("month_of_snapshot").over(months) == add_months_text("month_of_snapshot", -1)
+    return lines.select(
+        "month_of_snapshot",
+        location_id("plant_id", "warehouse_id").alias("location_id"),
+        "reservation_id",
+        "reservation_item_id",
+        "material_id",
+        "material_category",
+        F.col("effective_delivery_date").alias("delivery_date"),
+        "corrected_remaining_quantity",
+        "total_stock",
+        "leftover_stock",
+        "total_similar_stock",
+        "leftover_similar_stock",
+        "shortfall",
+        F.when(follows, F.lag("shortfall").over(months)).alias("previous_shortfall"),
+    )
+
+
 def category_shortfall_summary(spark: SparkSession, base) -> DataFrame:
     """Open demand against similar-material stock per location and category."""
-    rows = coverage_rows(tables_of(spark, base)).where(F.col("corrected_remaining_quantity") > 0)
+    rows = reservation_lines(tables_of(spark, base)).where(F.col("corrected_remaining_quantity") > 0)
     agg = rows.groupBy("location_id", "material_category").agg(
         F.count(F.lit(1)).alias("open_lines"),
         F.sum("corrected_remaining_quantity").alias("open_quantity"),

@@ -92,11 +92,10 @@ def current_stock_valuation(spark: SparkSession, base) -> DataFrame:
 def reservation_lines(t: Tables) -> DataFrame:
     """Reservation lines (identical lines once) with priority, own stock,
     similarity category, open quantity and effective delivery date."""
-    lines = t.zmb25.distinct()
+    lines = with_material_category(t.zmb25.distinct(), t.picps)
     lines = with_mrp_priority(lines, t.zmrp)
     own = t.mb52.select("plant_id", "warehouse_id", "material_id", F.col("unrestricted").alias("__own")).distinct()
     lines = lines.join(own, ["plant_id", "warehouse_id", "material_id"], "left")
-    lines = with_material_category(lines, t.picps)
     pool = category_stock(t.mb52, t.picps, count_materials=False).select(
         "plant_id", "warehouse_id", "material_category", F.col("total_unrestricted").alias("__pool")
     )
@@ -118,14 +117,14 @@ _FIRST = ("effective_delivery_date", "reservation_id", "reservation_item_id")
 COVERAGE_ORDER = (*_FIRST, *[c for c in TABLES["zmb25"].names if c not in _FIRST])
 
 
-def with_leftovers(lines: DataFrame) -> DataFrame:
+def with_leftovers(lines: DataFrame, place=("plant_id", "warehouse_id")) -> DataFrame:
     """Stock left after this line and all earlier lines of the same material
     (``leftover_stock``) and of the same similarity category
-    (``leftover_similar_stock``) at the plant and warehouse. A material lies in
-    one category, so both sums come from one partitioning."""
-    place = ["plant_id", "warehouse_id"]
+    (``leftover_similar_stock``) at the same ``place``. A material lies in one
+    category, so both sums come from one partitioning."""
+    order = [c for c in COVERAGE_ORDER if c in lines.columns]
     lines = prefix_aggregate(
-        lines, [*place, "material_category"], COVERAGE_ORDER, "corrected_remaining_quantity", "__run_similar",
+        lines, [*place, "material_category"], order, "corrected_remaining_quantity", "__run_similar",
         subgroups={"__run_own": [*place, "material_id"]},
     )
     return lines.withColumn("leftover_stock", F.col("total_stock") - F.col("__run_own")).withColumn(

@@ -266,6 +266,32 @@ TABLES: dict[str, Table] = {
 
 TABLE_NAMES = tuple(TABLES)
 
+# Tables that jobs of this package keep beside the twelve: reservation lines as
+# they stood at each month end.
+ARCHIVES: dict[str, Table] = {
+    "zmb25_history": Table(
+        "zmb25_history",
+        (
+            _c("month_of_snapshot", S, 7, True),
+            _c("plant_id", S, 4, True),
+            _c("warehouse_id", S, 4),
+            _c("reservation_id", S, 10, True),
+            _c("reservation_item_id", T.LongType(), required=True),
+            _c("material_id", S, 20),
+            _c("required_quantity", F8),
+            _c("remaining_quantity", F8),
+            _c("is_deleted", B),
+            _c("is_final_issue", B),
+            _c("required_date", D),
+            _c("delivery_date", D),
+        ),
+        key=("month_of_snapshot", "reservation_id", "reservation_item_id"),
+        defaults_warehouse=True,
+        codes=CODE_COLUMNS,
+    ),
+}
+DECLARED = {**TABLES, **ARCHIVES}
+
 # Extracts loaded from CSV; the two lookups come from literal seed rows.
 EXTRACT_TABLES = tuple(n for n in TABLE_NAMES if n not in ("locations", "movement_types"))
 SEED_TABLES = ("locations", "movement_types")

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.codes import norm_code, norm_warehouse
-from ..schema import TABLES
+from ..schema import DECLARED, TABLES
 
 
 def table_path(base: str, name: str) -> str:
@@ -23,13 +23,13 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table as stored, with its declared schema."""
-    return spark.read.schema(TABLES[name].schema).parquet(table_path(base, name))
+    return spark.read.schema(DECLARED[name].schema).parquet(table_path(base, name))
 
 
 def normalise(df: DataFrame, name: str) -> DataFrame:
     """Codes trimmed of trailing blanks and upper-cased; a null or empty
     warehouse becomes the default store in the fact tables that declare it."""
-    t = TABLES[name]
+    t = DECLARED[name]
     cols = []
     for c in df.columns:
         if c == "warehouse_id" and t.defaults_warehouse:
@@ -59,7 +59,7 @@ class Tables:
         return read_table(self.spark, self.base, name)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in TABLES:
+        if name.startswith("_") or name not in DECLARED:
             raise AttributeError(name)
         return normalise(self.raw(name), name)
 

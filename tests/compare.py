@@ -10,7 +10,7 @@ from collections import defaultdict
 
 import duckdb
 
-from stockflow.schema import TABLE_NAMES
+from stockflow.schema import DECLARED
 
 
 def _split(row):
@@ -63,7 +63,7 @@ def same_rows(got, expected):
 
 def duck(base, sql):
     con = duckdb.connect()
-    for t in TABLE_NAMES:
+    for t in DECLARED:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
