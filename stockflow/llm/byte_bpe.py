@@ -32,6 +32,7 @@ from .token_cache import TokenCache, ragged
 from .transducer import compile_words, ranks
 
 LEXICON_WORDS = 50_000
+ROWS = 1000  # texts that a worker holds encoded at a time
 SPACE, LETTER, NUMBER, OTHER = range(4)
 
 #: Characters with Unicode's White_Space property.
@@ -224,18 +225,24 @@ def _encoder(vocabulary_path: str, folder: str) -> Encoder:
     return Encoder(vocabulary_path, folder)
 
 
-def encode_texts(docs: DataFrame, vocabulary_path: str, lexicon: str) -> DataFrame:
-    """(doc_id, ids) of each row; a null text has no ids."""
+def encode_texts(docs: DataFrame, vocabulary_path: str, lexicon: str, decoded: bool = False) -> DataFrame:
+    """(doc_id, ids) of each row; a null text has no ids. With ``decoded``, also
+    the text that the ids give, from the same pass and worker."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary_path, lexicon)
         for batch in batches:
-            ids = list(encoder.encode(batch["text"].fill_null("").to_pylist()))
-            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            flat = np.concatenate([*ids, np.zeros(0, np.int32)]).astype(np.int32)
-            yield pa.record_batch([batch["doc_id"], pa.ListArray.from_arrays(ends, flat)], names=["doc_id", "ids"])
+            for at in range(0, len(batch), ROWS):
+                part = batch.slice(at, ROWS)
+                ids = list(encoder.encode(part["text"].fill_null("").to_pylist()))
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                flat = np.concatenate([*ids, np.zeros(0, np.int32)]).astype(np.int32)
+                columns = {"doc_id": part["doc_id"], "ids": pa.ListArray.from_arrays(ends, flat)}
+                if decoded:
+                    columns["text"] = pa.array(map(encoder.decode, ids), pa.string())
+                yield pa.record_batch(columns)
 
-    return docs.select("doc_id", "text").mapInArrow(apply, "doc_id long, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(apply, "doc_id long, ids array<int>" + ", text string" * decoded)
 
 
 def decode_ids(encoded: DataFrame, vocabulary_path: str, lexicon: str) -> DataFrame:
@@ -255,6 +262,6 @@ def encoding_report(spark: SparkSession, base: str, vocabulary_path: str | None
     path = vocabulary_path or default_tokenizer("byte_bpe_50k.json")
     docs = read_table(spark, base, "documents")
     lexicon = build_lexicon(docs, path, scratch_dir(spark, "lexicon"))
-    return decode_ids(encode_texts(docs, path, lexicon), path, lexicon).select(
+    return encode_texts(docs, path, lexicon, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))

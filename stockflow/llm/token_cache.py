@@ -13,7 +13,7 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 
-MAX_WORDS = 2_000_000
+MAX_WORDS = 1_000_000
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

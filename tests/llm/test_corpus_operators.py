@@ -197,6 +197,17 @@ def test_byte_bpe_equals_the_tokenizer(spark, docs):
         assert encoder.decode(np.asarray(ids, np.int64)) == text
 
 
+def test_byte_bpe_of_a_table(spark, docs, no_docs, rows):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    lexicon = byte_bpe.build_lexicon(docs, path, scratch_dir(spark, "test-lexicon"))
+    encoded = byte_bpe.encode_texts(docs, path, lexicon)
+    expected = Counter((i, tuple(tokenizer.encode(t or "", add_special_tokens=False).ids), t or "") for i, t, *_ in rows)
+    assert Counter((r.doc_id, tuple(r.ids), r.text) for r in byte_bpe.decode_ids(encoded, path, lexicon).collect()) == expected
+    assert Counter((r.doc_id, tuple(r.ids), r.text) for r in byte_bpe.encode_texts(docs, path, lexicon, decoded=True).collect()) == expected
+    assert byte_bpe.encode_texts(no_docs, path, byte_bpe.build_lexicon(no_docs, path, scratch_dir(spark, "test-lexicon"))).count() == 0
+
+
 def test_fingerprints_follow_edits(docs, no_docs, rows):
     signed = order_minhash.with_signature(docs, "text", "signature")
     got = {r.doc_id: r.signature for r in signed.collect()}
