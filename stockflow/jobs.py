@@ -76,6 +76,7 @@ JOBS = {
     "demand_forecast_monthly": forecast.demand_forecast_monthly,
     "material_similarity_groups": similarity.material_similarity_groups,
     "load_seed_tables": pipelines.seed_lookups,
+    "archive_reservation_snapshot": pipelines.archive_reservation_snapshot,
     "repair_integrity": pipelines.repair_integrity,
     "export_missing_materials": pipelines.export_missing_materials_file,
 }

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from ..functions.codes import norm_code
 from ..operators.scan import rank_rows
-from ..schema import EXTRACT_TABLES, SEED_TABLES, STUB_MATERIAL_GROUP, STUB_MATERIAL_TYPE, TABLES
+from ..schema import ARCHIVES, DECLARED, EXTRACT_TABLES, SEED_TABLES, STUB_MATERIAL_GROUP, STUB_MATERIAL_TYPE, TABLES
 from ..session import scratch_dir
 from ..sources.extracts import StagedExtract, extract_path, stage_extract
 from ..sources.store import TableStore
@@ -74,7 +74,7 @@ def invalid_rows(df: DataFrame, table: str) -> F.Column:
 def _quarantine(df: DataFrame, table: str, reason: F.Column) -> DataFrame:
     return df.select(
         F.lit(table).alias("table_name"),
-        F.to_csv(F.struct(*[F.col(c).cast("string") for c in df.columns])).alias("raw_line"),
+        F.to_csv(F.struct(*[F.col(c).cast("string") for c in TABLES[table].names])).alias("raw_line"),
         reason.alias("reject_reason"),
     )
 
@@ -106,9 +106,9 @@ def load_extract(
 ) -> LoadResult:
     """Load one extract as the table's new content (a replace).
 
-    ``multiline`` lets quoted fields hold line breaks; Spark then reads each
-    file in one task, so large extracts should come in several files. With ``keyed``, identical rows count once (movements excepted) and rows
-    of a key held by different rows are rejected with the unparsable ones.
+    ``multiline`` lets quoted fields hold line breaks. With ``keyed``, identical
+    rows count once (movements excepted) and rows of a key held by different rows
+    are rejected with the unparsable ones, each with its text in the extract.
     Skipped when ``tag`` is already committed for the table.
     """
     spark = store.spark
@@ -121,10 +121,14 @@ def load_extract(
         conflicting = conflicting.cache()
         n_conflicting = conflicting.count()
         if n_conflicting:
-            quarantine = quarantine.unionByName(_quarantine(conflicting, table, F.lit("key held by different rows")))
+            texts = staged.raw_lines(spark, conflicting.select(*TABLES[table].key))
+            quarantine = quarantine.unionByName(
+                texts.select(F.lit(table).alias("table_name"), "raw_line", F.lit("key held by different rows").alias("reject_reason"))
+            )
         rejected += n_conflicting
-        conflicting.unpersist()
     quarantine.write.mode("errorifexists").parquet(store.new_output_path(f"quarantine/{table}", tag))
+    if keyed:
+        conflicting.unpersist()
     if not keyed and staged.rows_loaded:
         # The staged rows are already typed Parquet: link them, no copy.
         store.attach(table, staged.loaded_path, tag)
@@ -266,6 +270,44 @@ def replace_table(store: TableStore, table: str, extract: DataFrame, tag: str) -
     return store.read(table)
 
 
+def _accepted(store: TableStore, table: str, rows: DataFrame, tag: str) -> DataFrame:
+    """Normalised rows that may be loaded, identical ones once. Rows without a
+    key, over-wide codes and different rows of one key go to quarantine."""
+    rows = normalise(rows, table).distinct()
+    rows = rows.withColumn("__reason", invalid_rows(rows, table))
+    bad = rows.where(F.col("__reason").isNotNull())
+    good, conflicting = split_key_conflicts(rows.where(F.col("__reason").isNull()).drop("__reason"), table)
+    _quarantine(bad, table, F.col("__reason")).unionByName(
+        _quarantine(conflicting, table, F.lit("key held by different rows"))
+    ).write.mode("errorifexists").parquet(store.new_output_path(f"quarantine/{table}", tag))
+    return good
+
+
+def restate_history(store: TableStore, extract: DataFrame, months: list[str], tag: str) -> DataFrame:
+    """Replace whole ``months`` of the stock history with a corrected extract.
+
+    Positions that the extract lacks are gone from these months afterwards; other
+    months stay as stored. Extract rows of other months are ignored. The extract
+    is validated before anything changes, and readers see the old months until
+    all new ones are complete. Returns the whole history."""
+    if not store.has("mcba", tag):
+        rows = extract.select(*TABLES["mcba"].names).where(F.col("month_of_stock").isin(*months))
+        store.replace_parts("mcba", months, _accepted(store, "mcba", rows, tag), tag)
+        renew_views(store)
+    return store.read("mcba")
+
+
+def archive_reservations(store: TableStore, month: str, tag: str) -> DataFrame:
+    """Keep the current reservation lines in the archive as ``month``, which is
+    replaced if the archive holds it already. Returns the whole archive."""
+    if not store.has("zmb25_history", tag):
+        lines = _accepted(store, "zmb25", store.read("zmb25"), tag).withColumn("month_of_snapshot", F.lit(month))
+        archive = ARCHIVES["zmb25_history"]
+        rows = lines.select(*[F.col(c.name).cast(c.dtype) for c in archive.columns])
+        store.replace_parts("zmb25_history", [month], rows, tag)
+    return store.read("zmb25_history")
+
+
 def renew_views(store: TableStore) -> None:
     """Point this session's views, if it has any, at the tables as they are now."""
     if store.spark.catalog.tableExists(next(iter(VIEWS))):
@@ -315,7 +357,7 @@ def repair(store: TableStore, tag: str, strict: bool = False) -> DataFrame:
 def attach_tables(spark: SparkSession, base: str, store_root: str | None = None) -> TableStore:
     """A store whose tables are the Parquet tables in ``base``, linked, not copied."""
     store = open_store(spark, store_root)
-    for table in TABLES:
+    for table in DECLARED:
         if store.current_generation(table) is None:
             store.attach(table, f"{base.rstrip('/')}/{table}.parquet", "attach")
     return store
@@ -372,6 +414,12 @@ def export_missing_materials_file(spark: SparkSession, base: str, store_root: st
     return read_export(spark, export_missing_materials(store, "export"))
 
 
+def archive_reservation_snapshot(spark: SparkSession, base: str, month: str = "2022-01", store_root: str | None = None) -> DataFrame:
+    """Month-end job: keep the reservation lines in ``base`` as ``month`` of the
+    archive before a refresh replaces them. Returns the archive."""
+    return archive_reservations(attach_tables(spark, base, store_root), month, f"archive-{month}")
+
+
 def seed_lookups(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
     """Load the locations and movement types found in ``base`` as seed rows."""
     seeds = {t: store_table(spark, base, t) for t in SEED_TABLES}
@@ -442,14 +490,15 @@ def split_held_keys(store: TableStore, table: str, incoming: DataFrame) -> tuple
 
 
 def append_new_rows(store: TableStore, table: str, accepted: DataFrame, tag: str) -> None:
-    """Append rows with new keys; in sp99, rows that replace stubs rewrite the table."""
+    """Append rows with new keys; in sp99, rows that replace stubs rewrite their months."""
     if table == "sp99":
         key = list(TABLES[table].key)
         current = normalise(store.read(table), table)
         stubs = current.where(_sp99_stub()).select(*key).distinct()
         if not accepted.join(stubs, key, "left_semi").isEmpty():
-            kept = current.join(accepted.select(*key).distinct(), key, "left_anti")
-            store.replace(table, kept.unionByName(accepted).select(*TABLES[table].names), tag)
+            months = [r[0] for r in accepted.select("month_of_stock").distinct().collect()]  # a row for each month
+            kept = current.where(F.col("month_of_stock").isin(*months)).join(accepted.select(*key), key, "left_anti")
+            store.replace_parts(table, months, kept.unionByName(accepted).select(*TABLES[table].names), tag)
             return
     store.append(table, accepted, tag)
 

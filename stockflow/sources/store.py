@@ -16,19 +16,29 @@ table.
 Every write carries a tag naming the batch and step that produced it. A
 step whose tag is already committed is skipped, which makes reruns of an
 interrupted load or refresh idempotent. A segment may also be a link
-(``_LINK`` file holding a path) to Parquet data elsewhere, so that existing
-tables can be attached without copying them.
+(``_LINK`` file holding one path a line) to Parquet data elsewhere, so that
+existing tables can be attached without copying them.
+
+History tables are stored in a folder for each month (``PARTS``), so that a query
+on one month reads only its files, and months can be replaced without rewriting
+the others: the new generation links the folders of all other months.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..schema import TABLES
+from ..schema import DECLARED, TABLES
 from .tables import Tables
 
+#: The column by whose values a table is stored in folders.
+PARTS = {"mcba": "month_of_stock", "sp99": "month_of_stock", "zmb25_history": "month_of_snapshot"}
+
 _SEG = re.compile(r"^(\d{5})-(.+)$")
 _GEN = re.compile(r"^g(\d{5})$")
 
@@ -57,15 +67,18 @@ class TableStore:
         return sorted(s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory())
 
     def _write_text(self, path: str, text: str) -> None:
-        out = self._fs.create(self._Path(path), True)
+        """Write a marker file; it appears under its name only when complete."""
+        part = f"{path}.part"
+        out = self._fs.create(self._Path(part), True)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
+        self._fs.rename(self._Path(part), self._Path(path))
 
-    def _read_text(self, path: str) -> str:
+    def _read_lines(self, path: str) -> list[str]:
         stream = self._fs.open(self._Path(path))
         reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
         try:
-            return reader.readLine() or ""
+            return list(iter(reader.readLine, None))
         finally:
             reader.close()
 
@@ -95,15 +108,17 @@ class TableStore:
         return None
 
     def segment_paths(self, table: str) -> list[str]:
+        """Folders that hold the table: whole segments, or months of them."""
         g = self.current_generation(table)
         if g is None:
             return []
         paths = []
         for _, _, d in self._segments(table, g):
             if self._exists(f"{d}/_LINK"):
-                paths.append(self._read_text(f"{d}/_LINK"))
+                paths += self._read_lines(f"{d}/_LINK")
             elif self._exists(f"{d}/_SUCCESS"):
-                paths.append(d)
+                parts = [f"{d}/{n}" for n in self._children(d) if n.startswith(f"{PARTS.get(table)}=")]
+                paths += parts or [d]
         return paths
 
     def tags(self, table: str) -> set[str]:
@@ -121,16 +136,24 @@ class TableStore:
     # --- reading -------------------------------------------------------------------
 
     def read(self, table: str) -> DataFrame:
-        schema = TABLES[table].schema if table in TABLES else None
-        paths = self.segment_paths(table)
+        declared = DECLARED.get(table)
+        return self._read_paths(table, self.segment_paths(table), declared.schema if declared else None)
+
+    def _read_paths(self, table: str, paths: list[str], schema) -> DataFrame:
         if not paths:
             if schema is None:
                 raise FileNotFoundError(f"{table} has no committed content below {self.root}")
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        by_base: dict[str | None, list[str]] = {}
+        for p in paths:  # a month's folder gives the value of its column only below its base
+            base, _, name = p.rpartition("/")
+            by_base.setdefault(base if name.startswith(f"{PARTS.get(table)}=") else None, []).append(p)
+        frames = []
+        for base, group in by_base.items():
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            frame = (reader if base is None else reader.option("basePath", base)).parquet(*group)
+            frames.append(frame if schema is None else frame.select(*schema.names))
+        return reduce(DataFrame.unionByName, frames)
 
     def tables(self) -> Tables:
         """The twelve tables as currently committed, as a :class:`Tables` view."""
@@ -147,16 +170,43 @@ class TableStore:
         gens = self._gens(table)
         gen = (gens[-1] + 1) if gens else 1
         path = f"{self.root}/{table}/g{gen:05d}/00000-{_safe(tag)}"
-        df.write.mode("errorifexists").parquet(path)
+        self._write(table, df, path)
         return path
 
+    def _write(self, table: str, df: DataFrame, path: str) -> None:
+        column = PARTS.get(table)
+        if column is None:
+            df.write.mode("errorifexists").parquet(path)
+        else:  # rebalanced, so that a month is few files and a large one still several tasks
+            df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(path)
+
+    def replace_parts(self, table: str, months: Collection[str], df: DataFrame, tag: str) -> None:
+        """Replace whole months of a history table by the rows of ``df``, which
+        holds no others. Readers see all old or all new months. Folders of other
+        months are linked, not copied; only content that was attached from outside
+        without such folders is rewritten, once."""
+        column, schema = PARTS[table], DECLARED[table].schema
+        folders, whole = [], []
+        for p in self.segment_paths(table):
+            name, _, value = p.rpartition("/")[2].partition("=")
+            (folders if name == column and value else whole).append(p)
+        if whole:
+            rest = self._read_paths(table, whole, schema)
+            df = df.unionByName(rest.where(~F.coalesce(F.col(column).isin(*months), F.lit(False))))
+        kept = [p for p in folders if p.rpartition("=")[2] not in months]
+        gen = (self._gens(table) or [0])[-1] + 1
+        first = f"{self.root}/{table}/g{gen:05d}"
+        self._write(table, df, f"{first}/00001-{_safe(tag)}")
+        self._fs.mkdirs(self._Path(f"{first}/00000-{_safe(tag)}"))
+        self._write_text(f"{first}/00000-{_safe(tag)}/_LINK", "".join(f"{p}\n" for p in kept))  # the switch
+
     def append(self, table: str, df: DataFrame, tag: str) -> str:
         """Add ``df`` as a new segment of the current generation."""
         gen = self.current_generation(table)
         if gen is None:
             return self.replace(table, df, tag)
         path = f"{self.root}/{table}/g{gen:05d}/{self._next_segment_dir(table, gen):05d}-{_safe(tag)}"
-        df.write.mode("errorifexists").parquet(path)
+        self._write(table, df, path)
         return path
 
     def create_empty(self, table: str, tag: str) -> None:

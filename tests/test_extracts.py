@@ -1,13 +1,15 @@
 """CSV extracts: typed round trip of every table, and quarantine of bad rows."""
 
 import os
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from stockflow.plans import pipelines
 from stockflow.schema import TABLES
-from stockflow.sources.extracts import classify, extract_path, read_raw, stage_extract, write_extract
+from stockflow.sources.extracts import classify, extract_path, read_raw, read_records, stage_extract, write_extract
 from stockflow.sources.tables import normalise, read_table
 
 
@@ -95,3 +97,31 @@ def test_dates_and_flags(spark):
     assert rows["R2"].is_deleted is None and "delivery_date: not a date" in rows["R2"].reject_reason
     assert "is_deleted: not a boolean" in rows["R3"].reject_reason
     assert "required_date: not a date" in rows["R3"].reject_reason
+
+
+def test_records_with_line_breaks_are_read_by_many_tasks(spark, tmp_path):
+    # Texts made up for this test.
+    rng = random.Random(4)
+    parts = ["a", "é", ",", "\n", '""', " ", "\r", "日本"]
+    records = [f'"{i}","' + "".join(rng.choice(parts) for _ in range(rng.randint(0, 60))) + '",x' for i in range(2000)]
+    for name, some in (("one", records[:1500]), ("two", records[1500:])):
+        (tmp_path / f"{name}.csv").write_bytes(('"id","te\nxt",z\n' + "\n".join(some) + "\n").encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")  # many ranges, of which some begin inside a field
+    got = [r.raw_line for r in read_records(spark, str(tmp_path)).collect()]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(got) == sorted(records)
+
+
+def test_rejected_records_keep_their_text(spark, tmp_path):
+    # Texts made up for this test.
+    good = '"M1","two\n\nlines, ""rev""","G","","",ZMAT,01/02/2021,"01/02/2021"'
+    bad = ['M2,"no\ngroup",,,,ZMAT,01/02/2021,01/02/2021', '"M3",x']
+    twice = ['M4,a,G,,,ZMAT,01/02/2021,01/02/2021', '"M4","b\n",G,,,ZMAT,01/02/2021,01/02/2021']
+    (tmp_path / "zmm001.csv").write_text("\n".join(["h,h,h,h,h,h,h,h", good, *bad, *twice]) + "\n")
+    store = pipelines.open_store(spark)
+    result = pipelines.load_extract(store, str(tmp_path), "zmm001", "load", multiline=True)
+    assert (result.rows_read, result.rows_rejected, result.rows_loaded) == (5, 4, 1)
+    assert [(r.material_id, r.material_description, r.unit) for r in store.read("zmm001").collect()] == [("M1", 'two\n\nlines, "rev"', None)]
+    kept = spark.read.parquet(store.latest_output("quarantine/zmm001"))
+    assert sorted(r.raw_line for r in kept.collect()) == sorted(bad + twice)

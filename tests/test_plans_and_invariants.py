@@ -52,7 +52,7 @@ def test_repair_is_idempotent_and_leaves_views_unchanged(spark, data_root):
     assert missing in ([], [None])
 
 
-def test_results_do_not_depend_on_partitioning(spark, sf001, distributed_scan):
+def test_results_do_not_depend_on_partitioning(spark, sf001):
     outputs = []
     for n in (3, 11):
         spark.conf.set("spark.sql.shuffle.partitions", str(n))

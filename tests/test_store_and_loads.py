@@ -187,3 +187,33 @@ def test_fields_with_line_breaks_load_and_rejects_are_counted_again(spark, store
     loaded = pipelines.load_extract(store, folder, "zmm001", "first", multiline=True)
     assert (loaded.rows_loaded, loaded.rows_rejected, pipelines.rejected_rows(store, "zmm001", "first")) == (1, 1, 1)
     assert [r.material_description for r in store.read("zmm001").collect()] == ["two\nlines"]
+
+
+def test_months_are_replaced_as_a_whole(spark):
+    row = lambda material, month, stock: ("P1", material, "W1", None, month, 0.0, 0.0, stock, 1.0, 0.0, 0.0)
+    frame = lambda rows: spark.createDataFrame(rows, TABLES["mcba"].schema)
+    store = pipelines.open_store(spark)
+    store.replace("mcba", frame([row("A", m, 1.0) for m in ("2021-01", "2021-02", "2021-03")] * 2), "first")
+    store.append("mcba", frame([row("B", "2021-03", 5.0)]), "second")
+    before = store.read("mcba")
+    folders = set(store.segment_paths("mcba"))
+    extract = frame([row("a ", "2021-02", 7.0), row("C", "2021-02", 1.0), row("C", "2021-02", 2.0), row("D", "2021-01", 9.0)])
+    for _ in range(2):
+        after = pipelines.restate_history(store, extract, ["2021-02", "2021-03"], "restated")
+        assert sorted((r.material_id, r.month_of_stock, r.stock_quantity) for r in after.collect()) == [("A", "2021-01", 1.0)] * 2 + [("A", "2021-02", 7.0)]
+    assert before.count() == 7  # a reader that began earlier still has the old months
+    kept = folders & set(store.segment_paths("mcba"))
+    assert {p.rpartition("=")[2] for p in kept} == {"2021-01"}
+    plan = store.read("mcba").where("month_of_stock = '2021-02'")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PartitionFilters: [isnotnull(month_of_stock") == plan.count("FileScan") > 0
+    rejected = spark.read.parquet(store.latest_output("quarantine/mcba"))
+    assert rejected.count() == 2 and rejected.where("raw_line like 'P1,C,%'").count() == 2
+
+
+def test_archiving_a_month_again_replaces_it(spark, odd):
+    store = pipelines.attach_tables(spark, odd)
+    once = pipelines.archive_reservations(store, "2021-12", "first").count()
+    assert pipelines.archive_reservations(store, "2021-12", "again").count() == once
+    earlier = "month_of_snapshot < '2021-12'"
+    stored = spark.read.parquet(f"{odd}/zmb25_history.parquet").where(earlier)
+    assert store.read("zmb25_history").where(earlier).exceptAll(stored).count() == 0
