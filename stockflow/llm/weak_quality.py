@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,7 +140,7 @@ def with_quality(docs: DataFrame, scorer: Scorer, threshold: float = 0.5) -> Dat
     """
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(batch["text"])
+            data, offsets = utf8(pc.struct_field(batch["row"], "text"))
             scores = [np.zeros(0)]
             for a, b in blocks(offsets):
                 shapes, first, _ = word_shapes(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
@@ -147,7 +148,7 @@ def with_quality(docs: DataFrame, scorer: Scorer, threshold: float = 0.5) -> Dat
             quality = np.concatenate(scores)
             yield pa.record_batch([batch["row"], pa.array(quality), pa.array(quality >= threshold)], names=["row", "quality", "kept"])
 
-    packed = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    packed = docs.select(F.struct(*docs.columns).alias("row"))
     schema = packed.select("row").schema.add("quality", "double").add("kept", "boolean")
     return packed.mapInArrow(apply, schema)
 
