@@ -27,7 +27,7 @@ the others: the new generation links the folders of all other months.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,9 +110,14 @@ class TableStore:
     def segment_paths(self, table: str) -> list[str]:
         """Folders that hold the table: whole segments, or months of them."""
         g = self.current_generation(table)
-        if g is None:
-            return []
+        return [] if g is None else self._paths_of(table, g)
+
+    def _paths_of(self, table: str, g: int) -> list[str]:
         paths = []
+        covers = f"{self.root}/{table}/g{g:05d}/_COVERS"
+        if self._exists(covers):  # a compaction: what it didn't read still counts
+            before, *covered = self._read_lines(covers)
+            paths += [p for p in self._paths_of(table, int(before)) if p not in set(covered)]
         for _, _, d in self._segments(table, g):
             if self._exists(f"{d}/_LINK"):
                 paths += self._read_lines(f"{d}/_LINK")
@@ -200,6 +205,19 @@ class TableStore:
         self._fs.mkdirs(self._Path(f"{first}/00000-{_safe(tag)}"))
         self._write_text(f"{first}/00000-{_safe(tag)}/_LINK", "".join(f"{p}\n" for p in kept))  # the switch
 
+    def compact(self, table: str, rewrite: Callable[[DataFrame], DataFrame], tag: str) -> None:
+        """Replace the table's rows by ``rewrite`` of them. Segments that a stream
+        commits meanwhile, or even after the switch to the old generation, are not
+        among the rows read and stay part of the table."""
+        current, covered = self.current_generation(table), self.segment_paths(table)
+        if current is None:
+            return
+        declared = DECLARED.get(table)
+        rows = rewrite(self._read_paths(table, covered, declared.schema if declared else None))
+        gen = (self._gens(table) or [0])[-1] + 1
+        self._write_text(f"{self.root}/{table}/g{gen:05d}/_COVERS", "\n".join([str(current), *covered]))
+        self._write(table, rows, f"{self.root}/{table}/g{gen:05d}/00000-{_safe(tag)}")
+
     def append(self, table: str, df: DataFrame, tag: str) -> str:
         """Add ``df`` as a new segment of the current generation."""
         gen = self.current_generation(table)
