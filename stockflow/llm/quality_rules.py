@@ -23,7 +23,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SAMPLE_ROWS = 1000
 
-_BLANKS = r"' \t\n\u000B\f\r'"
+_BLANKS = r"' \t\n\u000B\u000C\r'"
 
 #: Distinct words are counted in stretches of this many words, as the longer a
 #: text is, the fewer of its words are new. The last stretch ends with the text.
