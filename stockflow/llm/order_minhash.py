@@ -33,10 +33,11 @@ def with_signature(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``, an array with a value for each bucket that the text fills.
 
     A null text is empty and fills none. A text of fewer than K words has its
-    whole sequence as its only k-mer. Equal texts have equal signatures.
+    whole sequence as its only k-mer. Equal texts have equal signatures. All other
+    columns stay as they are, except one called ``name``, which is replaced.
     """
-    keep = df.columns
-    step = df.withColumn("words", F.expr(rf"array_remove(split(coalesce({text}, ''), '[ \\t\\n\\x0B\\f\\r]+'), '')"))
+    step = df.select(F.struct("*").alias("row"), F.coalesce(text, F.lit("")).alias("text"))
+    step = step.select("row", F.expr(r"array_remove(split(text, '[ \\t\\n\\x0B\\f\\r]+'), '')").alias("words"))
     # The low bits of a hash are replaced by the k-mer's position, in as many bits as the text needs.
     step = step.withColumn("mask", F.expr("shiftleft(1L, cast(ceil(log2(size(words) + 2)) as int)) - 1"))
     gram = ", ".join(f"get(words, i + {j})" for j in range(K))
@@ -59,11 +60,11 @@ def with_signature(df: DataFrame, text: str, name: str) -> DataFrame:
         when (least[i] & mask) < (least[i + 1] & mask) then {pair.format("i", "i + 1")}
         else {pair.format("i + 1", "i")} end"""
     # A value has its bucket above 26 bits of the tuple's hash.
-    step = step.withColumn(name, F.expr(f"""
+    step = step.withColumn("signature", F.expr(f"""
         if(size(least) = 0, cast(array() as array<int>), transform(
             filter(sequence(0, size(least) - 1), i -> i = 0 or {_BUCKET.format("least[i]")} != {_BUCKET.format("least[i - 1]")}),
             i -> cast(shiftleft({_BUCKET.format("least[i]")}, 25) | shiftrightunsigned({value}, 39) as int)))"""))
-    return step.select(*keep, name)
+    return step.select(*[F.col("row")[c].alias(c) for c in df.columns if c != name], F.col("signature").alias(name))
 
 
 def as_text(signature: str) -> Column:
@@ -95,16 +96,16 @@ def with_next(docs: DataFrame, columns: list[str], derive: Callable[[DataFrame],
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
     if len(splits) < 3:
         splits.insert(1, 0.0)
-    cut = Bucketizer(splits=splits, inputCol="number", outputCol="range")
-    rows = cut.transform(docs.withColumns({"number": number, "key": row_key("doc_id", "text")}))
-    firsts = rows.groupBy("range").agg(F.max(F.struct("number", "key")).alias("first")).orderBy(F.desc("range")).collect()
-    before = [(firsts[i - 1]["range"], r["first"]["key"]) for i, r in enumerate(firsts)]  # one row for each range
-    guests = spark.createDataFrame(before, "range double, key long")
-    both = rows.withColumn("guest", F.lit(False)).unionByName(
-        rows.drop("range").join(F.broadcast(guests), "key").withColumn("guest", F.lit(True)))
-    order = Window.partitionBy("range").orderBy("guest", F.desc("number"), F.desc("key"))
-    return derive(both).withColumns({f"next_{c}": F.lead(c).over(order) for c in columns}).where("not guest").drop(
-        "range", "number", "key", "guest")
+    cut = Bucketizer(splits=splits, inputCol="__number", outputCol="__range")
+    rows = cut.transform(docs.withColumns({"__number": number, "__key": row_key("doc_id", "text")}))
+    firsts = rows.groupBy("__range").agg(F.max(F.struct("__number", "doc_id", "__key")).alias("first")).orderBy(F.desc("__range")).collect()
+    before = [(firsts[i - 1]["__range"], r["first"]["__key"]) for i, r in enumerate(firsts)]  # one row for each range
+    guests = spark.createDataFrame(before, "__range double, __key long")
+    both = rows.withColumn("__guest", F.lit(False)).unionByName(
+        rows.drop("__range").join(F.broadcast(guests), "__key").withColumn("__guest", F.lit(True)))
+    order = Window.partitionBy("__range").orderBy("__guest", F.desc("doc_id"), F.desc("__key"))
+    return derive(both).withColumns({f"next_{c}": F.lead(c).over(order) for c in columns}).where("not __guest").drop(
+        "__range", "__number", "__key", "__guest")
 
 
 def fingerprint_report(spark: SparkSession, base: str) -> DataFrame:

@@ -221,6 +221,22 @@ def test_fingerprints_follow_edits(docs, no_docs, rows):
     assert order_minhash.with_next(no_docs.select("doc_id", "text"), ["text"], lambda rows: rows).count() == 0
 
 
+def test_fingerprints_keep_all_columns(spark):
+    names = ["words", "mask", "grams", "runs", "numbered", "least", "row", "key", "range", "number", "guest", "signature"]
+    docs = spark.createDataFrame([(2**60 + i, f"text {i}", *names) for i in range(4)], ["doc_id", "text", *names])
+    signed = order_minhash.with_signature(docs, "text", "found")
+    assert signed.columns == [*docs.columns, "found"] and signed.drop("found").exceptAll(docs).count() == 0
+    following = order_minhash.with_next(docs, ["doc_id"], lambda rows: rows)
+    assert following.drop("next_doc_id").exceptAll(docs).count() == 0
+    assert {r.doc_id - 2**60: r.next_doc_id - 2**60 for r in following.collect()} == {3: 2, 2: 1, 1: 0, 0: 3}
+
+
+def test_lines_of_form_feeds_are_blank(spark):
+    texts = [(1, "f\nf\nf"), (2, "\f\n\f\n \f\n\x0b")]
+    got = quality_rules.judge(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.row.doc_id: (r.n_dup_lines, r.n_words) for r in got} == {1: (2, 3), 2: (0, 0)}
+
+
 def test_blocks_reach_aliases_but_not_allowed_urls(spark):
     urls = [(1, "http://a.org/x"), (2, "https://b.net/y?q"), (3, "http://c.net/z"), (4, None), (5, "nonsense"), (6, "http://Sub.A.org/x/1#f"), (6, "http://Sub.A.org/x/1#f"), (7, "http://d.net/")]
     links = [("http://a.org/x", "https://b.net/y?q"), ("https://b.net/y?q", "http://moved.net/"), ("http://moved.net/", "http://c.net/z"), ("http://d.net/", None)]
