@@ -66,6 +66,8 @@ JOBS = {
     "stock_receipt_layers": stock_flows.stock_receipt_layers,
     "movement_type_mix_by_project": reports.movement_type_mix_by_project,
     "reservation_coverage_history": reports.reservation_coverage_history,
+    "stockout_periods": stock_flows.stockout_periods,
+    "reservation_change_log": reports.reservation_change_log,
     "master_data_quality": reports.master_data_quality,
     "stock_value_change_attribution": reports.stock_value_change_attribution,
     "approx_distinct_materials_per_location": sketches.approx_distinct_materials_per_location,

@@ -577,6 +577,42 @@ def reservation_coverage_history(spark: SparkSession, base) -> DataFrame:
     )
 
 
+def reservation_change_log(spark: SparkSession, base) -> DataFrame:
+    """What happened to each reservation line from one archived snapshot to the
+    next: added, removed, or changed, with the columns that differ."""
+    rows = tables_of(spark, base).zmb25_history
+    in_order = Window.orderBy("month_of_snapshot")  # over a row for each snapshot
+    months = rows.select("month_of_snapshot").distinct().select(
+        "month_of_snapshot", F.lag("month_of_snapshot").over(in_order).alias("before"), F.lead("month_of_snapshot").over(in_order).alias("after")
+    )
+    key = ["reservation_id", "reservation_item_id"]
+    compared = [c for c in rows.columns if c not in ("month_of_snapshot", *key)]
+    versions = Window.partitionBy(*key).orderBy("month_of_snapshot")
+    rows = rows.join(bounded_broadcast(months), "month_of_snapshot").withColumns({
+        "old": F.when(F.lag("month_of_snapshot").over(versions) == F.col("before"), F.lag(F.struct(*compared)).over(versions)),
+        "gone": F.col("after").isNotNull() & ~F.lead("month_of_snapshot").over(versions).eqNullSafe(F.col("after")),
+    })
+    differing = F.concat_ws(",", *[F.when(~F.col(c).eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in compared])
+    due = F.coalesce("delivery_date", "required_date")
+
+    def entry(month, change, columns, remaining, dates):
+        return F.struct(F.col(month).alias("month_of_snapshot"), *key, F.lit(change).alias("change"), columns.alias("changed_columns"),
+                        remaining[0].alias("remaining_before"), remaining[1].alias("remaining_after"),
+                        dates[0].alias("due_before"), dates[1].alias("due_after"))
+
+    none, number, day = F.lit(None).cast("string"), F.lit(None).cast("double"), F.lit(None).cast("date")
+    remaining = F.col("remaining_quantity")
+    added = entry("month_of_snapshot", "added", none, (number, remaining), (day, due))
+    changed = entry("month_of_snapshot", "changed", differing, (F.col("old.remaining_quantity"), remaining),
+                    (F.coalesce("old.delivery_date", "old.required_date"), due))
+    removed = entry("after", "removed", none, (remaining, number), (due, day))
+    entries = F.array(
+        F.when(F.col("old").isNull() & F.col("before").isNotNull(), added).when(F.col("old").isNotNull() & (differing != ""), changed),
+        F.when(F.col("gone"), removed),
+    )
+    return rows.select(F.explode(F.array_compact(entries)).alias("entry")).select("entry.*")
+
+
 def category_shortfall_summary(spark: SparkSession, base) -> DataFrame:
     """Open demand against similar-material stock per location and category."""
     rows = reservation_lines(tables_of(spark, base)).where(F.col("corrected_remaining_quantity") > 0)
