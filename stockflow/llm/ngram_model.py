@@ -7,7 +7,8 @@ shard, and grows with the corpus. Scoring tasks map the arrays into memory and
 look up a block of tokens at a time, so the model never passes through the
 driver or a broadcast.
 
-Each task first adds up its own counts and sends them as arrays. Triples are
+Each task first adds up its own counts and sends them as arrays, in which a word
+is its number in the sorted word list. Triples are
 spread over the shards by their hash, however common their first two words are;
 the counts by these two words are added up afterwards. Pairs are sorted so that a
 word is sent once for all its successors. The pairs of a word live in the
@@ -36,9 +37,10 @@ BLOCK_BYTES = 8 << 20
 END = np.uint64(0x5851F42D4C957F2D)
 
 _WORDS = "shard int, words binary, counts binary"
-_TRIPLES = "shard int, contexts binary, words binary, nexts binary, counts binary"
+_TRIPLES = "shard int, firsts binary, words binary, nexts binary, counts binary"
 _PAIRS = "shard int, words binary, runs binary, nexts binary, counts binary"
 _STATS = "shard int, words binary, stats binary"
+_TOTALS = "shard int, words long, tokens long, frequent binary"
 
 
 def _u8(blob) -> np.ndarray:
@@ -55,9 +57,9 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(hashes, first[1:], END), first + np.arange(len(first))
 
 
-def _contexts(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    before = np.r_[END, hashes[:-1]] if len(hashes) else hashes
-    before[first[:-1]] = END
+def _contexts(words: np.ndarray, first: np.ndarray, end: np.uint64 = END) -> np.ndarray:
+    before = np.r_[end, words[:-1]].astype(words.dtype) if len(words) else words
+    before[first[:-1]] = end
     return before
 
 
@@ -84,6 +86,34 @@ def _by_shard(shard: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
     return ((s, slice(a, b)) for s, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a)
 
 
+class _Numbers:
+    """Numbers of the words that a model knows: their places in all shards' sorted
+    word arrays, one shard after the other. They take half the room of hashes."""
+
+    def __init__(self, folder: str, sizes: np.ndarray):
+        self.folder, self.shards, self.starts = folder, len(sizes), np.r_[0, np.cumsum(sizes)]
+        self.kind = np.uint32 if self.starts[-1] < 1 << 32 else np.uint64
+
+    def _by_words(self, shard: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        order = np.argsort(shard, kind="stable")
+        for s, part in _by_shard(shard[order], self.shards):
+            yield self.starts[s], map_array(f"{self.folder}/words-{s}", "uint64"), order[part]
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        distinct, place = np.unique(words, return_inverse=True)
+        out = np.zeros(len(distinct), self.kind)
+        for start, known, at in self._by_words((distinct % np.uint64(self.shards)).astype(np.int64)):
+            out[at] = start + np.searchsorted(known, distinct[at])
+        return out[place]
+
+    def words(self, numbers: np.ndarray) -> np.ndarray:
+        distinct, place = np.unique(numbers, return_inverse=True)
+        out = np.zeros(len(distinct), np.uint64)
+        for start, known, at in self._by_words(np.searchsorted(self.starts, distinct, "right") - 1):
+            out[at] = known[distinct[at].astype(np.int64) - start]
+        return out[place]
+
+
 def _count_words(shards: int):
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,26 +147,29 @@ def _merge_words(folder: str):
         save_array(f"{folder}/words-{shard}", words)
         save_array(f"{folder}/counts-{shard}", counts.astype(np.uint32))
         frequent = words[4 * counts >= counts.sum()]
-        return pa.Table.from_batches([_record([(len(words), int(counts.sum()), frequent.tobytes())], "words long, tokens long, frequent binary")])
+        return pa.Table.from_batches([_record([(shard, len(words), int(counts.sum()), frequent.tobytes())], _TOTALS)])
 
     return apply
 
 
-def _count_triples(shards: int):
+def _count_triples(numbers: _Numbers):
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch["text"])
-            parts = [(np.zeros(0, np.uint64),) * 3]
+            parts = [(np.zeros(0, np.uint64), *[np.zeros(0, numbers.kind)] * 3)]
             for a, b in blocks(offsets, BLOCK_BYTES):
                 hashes, first = tokens(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
                 before = _contexts(hashes, first)
-                parts.append((_pair_keys(_contexts(before, first), before), before, hashes))
-            columns = [np.concatenate(x) for x in zip(*parts)]
-            keys, at, counts = _summed(_pair_keys(columns[0], columns[2]), np.ones(len(columns[0]), np.uint32))
-            shard = (keys % np.uint64(shards)).astype(np.int64)
+                found = numbers.of(np.append(hashes, END))
+                words, end = found[:-1], found[-1]
+                middle = _contexts(words, first, end)
+                parts.append((_pair_keys(_pair_keys(_contexts(before, first), before), hashes), _contexts(middle, first, end), middle, words))
+            keys, *columns = [np.concatenate(x) for x in zip(*parts)]
+            keys, at, counts = _summed(keys, np.ones(len(keys), np.uint32))
+            shard = (keys % np.uint64(numbers.shards)).astype(np.int64)
             order = np.argsort(shard, kind="stable")
             columns = [c[at[order]] for c in columns] + [counts[order].astype(np.uint32)]
-            yield _record([(s, *(c[part].tobytes() for c in columns)) for s, part in _by_shard(shard[order], shards)], _TRIPLES)
+            yield _record([(s, *(c[part].tobytes() for c in columns)) for s, part in _by_shard(shard[order], numbers.shards)], _TRIPLES)
 
     return apply
 
@@ -148,27 +181,28 @@ def _save_counts(folder: str, name: str, shard: int, keys: np.ndarray, counts: n
     save_array(f"{folder}/{name}_large-{shard}", np.concatenate([keys[large], counts[large].astype(np.uint64)]))
 
 
-def _pair_rows(before: np.ndarray, after: np.ndarray, shards: int, frequent: np.ndarray) -> list[tuple]:
+def _pair_rows(before: np.ndarray, after: np.ndarray, numbers: _Numbers, frequent: np.ndarray) -> list[tuple]:
     keys, at, counts = _summed(_pair_keys(before, after), np.ones(len(before), np.uint32))
     before, after = before[at], after[at]
-    shard = _pair_shards(before, keys, shards, frequent)
+    shard = _pair_shards(before, keys, numbers.shards, frequent)
     order = np.lexsort((before, shard))
-    shard, before, after, counts = shard[order], before[order], after[order], counts[order].astype(np.uint32)
+    shard, before, after, counts = shard[order], numbers.of(before)[order], numbers.of(after)[order], counts[order].astype(np.uint32)
     rows = []
-    for s, part in _by_shard(shard, shards):
+    for s, part in _by_shard(shard, numbers.shards):
         begins = np.flatnonzero(np.r_[True, before[part][1:] != before[part][:-1]])
         runs = np.diff(np.r_[begins, part.stop - part.start]).astype(np.uint32)
         rows.append((s, before[part][begins].tobytes(), runs.tobytes(), after[part].tobytes(), counts[part].tobytes()))
     return rows
 
 
-def _merge_triples(folder: str, shards: int, frequent: np.ndarray):
+def _merge_triples(folder: str, numbers: _Numbers, frequent: np.ndarray):
     """Save a shard's triples. Return the distinct triples' last two words as
     pairs, and below shard numbers from ``shards`` on, per first two words, the
     triples and how many of them were seen once, twice and more often."""
 
     def apply(table: pa.Table) -> pa.Table:
-        contexts, before, after = (_joined(table, c, np.uint64) for c in ("contexts", "words", "nexts"))
+        first, before, after = (numbers.words(_joined(table, c, numbers.kind)) for c in ("firsts", "words", "nexts"))
+        contexts, shards = _pair_keys(first, before), numbers.shards
         keys, at, counts = _summed(_pair_keys(contexts, after), _joined(table, "counts", np.uint32))
         _save_counts(folder, "triples", table["shard"][0].as_py(), keys, counts)
         seen, place = np.unique(contexts[at], return_inverse=True)
@@ -176,18 +210,25 @@ def _merge_triples(folder: str, shards: int, frequent: np.ndarray):
         shard = (seen % np.uint64(shards)).astype(np.int64)
         order = np.argsort(shard, kind="stable")
         seen, stats = seen[order], stats[order]
-        rows = [(shards + s, seen[part].tobytes(), b"", b"", stats[part].tobytes()) for s, part in _by_shard(shard[order], shards)]
+        rows = []
+        for s, part in _by_shard(shard[order], shards):
+            once = stats[part, 0] == 1  # contexts that were seen once need no numbers
+            rows.append((shards + s, seen[part][~once].tobytes(), b"", seen[part][once].tobytes(), stats[part][~once].tobytes()))
         rows.append((-2, b"", b"", b"", _counts_of_counts(counts).tobytes()))
-        return pa.Table.from_batches([_record(rows + _pair_rows(before[at], after[at], shards, frequent), _PAIRS)])
+        return pa.Table.from_batches([_record(rows + _pair_rows(before[at], after[at], numbers, frequent), _PAIRS)])
 
     return apply
 
 
 def _save_contexts(folder: str, shard: int, table: pa.Table) -> None:
-    seen, place = np.unique(_joined(table, "words", np.uint64), return_inverse=True)
-    found = _joined(table, "counts", np.uint32).reshape(-1, 4)
-    save_array(f"{folder}/contexts-{shard}", seen)
-    save_array(f"{folder}/context_stats-{shard}", np.stack([np.bincount(place, c, minlength=len(seen)) for c in found.T]).astype(np.uint32))
+    once = _joined(table, "nexts", np.uint64)
+    seen, place = np.unique(np.concatenate([_joined(table, "words", np.uint64), once]), return_inverse=True)
+    found = np.concatenate([_joined(table, "counts", np.uint32).reshape(-1, 4), np.tile(np.array([1, 1, 0, 0], np.uint32), (len(once), 1))])
+    stats = np.stack([np.bincount(place, c, minlength=len(seen)) for c in found.T]).astype(np.uint32)
+    once = stats[0] == 1
+    save_array(f"{folder}/contexts_once-{shard}", seen[once])
+    save_array(f"{folder}/contexts-{shard}", seen[~once])
+    save_array(f"{folder}/context_stats-{shard}", stats[:, ~once])
 
 
 def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
@@ -195,20 +236,20 @@ def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].astype(np.int64)
 
 
-def _merge_pairs(folder: str, shards: int):
+def _merge_pairs(folder: str, numbers: _Numbers):
     """Save a shard's pairs. Return, per word, in how many distinct pairs it
     comes second, the sum of the counts of those in which it comes first, and
     how many of these count one, two and more."""
 
     def apply(table: pa.Table) -> pa.Table:
-        own = table["shard"][0].as_py()
+        own, shards = table["shard"][0].as_py(), numbers.shards
         if own < 0:  # the triples' counts of counts
             return pa.Table.from_batches([_record([(own, b"", x.as_py()) for x in table["counts"]], _STATS)])
         if own >= shards:
             _save_contexts(folder, own - shards, table)
             return pa.Table.from_batches([_record([], _STATS)])
-        before = np.repeat(_joined(table, "words", np.uint64), _joined(table, "runs", np.uint32))
-        after = _joined(table, "nexts", np.uint64)
+        before = np.repeat(numbers.words(_joined(table, "words", numbers.kind)), _joined(table, "runs", np.uint32))
+        after = numbers.words(_joined(table, "nexts", numbers.kind))
         keys, at, counts = _summed(_pair_keys(before, after), _joined(table, "counts", np.uint32))
         _save_counts(folder, "pairs", own, keys, counts)
         seen, place = np.unique(np.concatenate([before[at], after[at]]), return_inverse=True)
@@ -268,11 +309,14 @@ def train(docs: DataFrame, folder: str) -> Model:
     shards = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("text")
     totals = texts.mapInArrow(_count_words(shards), _WORDS).groupBy("shard").applyInArrow(
-        _merge_words(folder), "words long, tokens long, frequent binary").collect()  # at most four words a shard
+        _merge_words(folder), _TOTALS).collect()  # at most four words a shard
     frequent = np.sort(np.concatenate([np.zeros(0, np.uint64), *(_u8(t.frequent) for t in totals)]))
     model = Model(folder, shards, frequent, sum(t.words for t in totals), sum(t.tokens for t in totals))
-    pairs = texts.mapInArrow(_count_triples(shards), _TRIPLES).groupBy("shard").applyInArrow(_merge_triples(folder, shards, frequent), _PAIRS)
-    stats = pairs.groupBy("shard").applyInArrow(_merge_pairs(folder, shards), _STATS)
+    sizes = np.zeros(shards, np.int64)
+    sizes[[t.shard for t in totals]] = [t.words for t in totals]
+    numbers = _Numbers(folder, sizes)
+    pairs = texts.mapInArrow(_count_triples(numbers), _TRIPLES).groupBy("shard").applyInArrow(_merge_triples(folder, numbers, frequent), _PAIRS)
+    stats = pairs.groupBy("shard").applyInArrow(_merge_pairs(folder, numbers), _STATS)
     for row in stats.groupBy("shard").applyInArrow(_merge_stats(folder), _STATS).collect():  # a few numbers a shard
         found = np.frombuffer(row.words, np.int64)
         if row.shard == -2:
@@ -324,7 +368,10 @@ class Scorer:
         """The triples that begin with two words: their sum, and how many were seen once, twice, more often."""
         keys, place = np.unique(contexts, return_inverse=True)
         out = np.zeros((4, len(keys)))
-        for s, asked, at in self._find(keys, (keys % np.uint64(self.model.shards)).astype(np.int64), "contexts"):
+        shard = (keys % np.uint64(self.model.shards)).astype(np.int64)
+        for _, asked, _ in self._find(keys, shard, "contexts_once"):
+            out[:2, asked] = 1
+        for s, asked, at in self._find(keys, shard, "contexts"):
             out[:, asked] = self._array("context_stats", s, "uint32").reshape(4, -1)[:, at]
         return out[:, place]
 
