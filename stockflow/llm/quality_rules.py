@@ -102,21 +102,22 @@ def rule_order(measured: DataFrame, rules: dict[str, str], sample_rows: int = SA
     return sorted(rules, key=lambda name: -rates[name])
 
 
-def judge(docs: DataFrame, rules: dict[str, str] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def judge(docs: DataFrame, rules: dict[str, str] = RULES, sample_rows: int = SAMPLE_ROWS, min_words: int = MIN_WORDS) -> DataFrame:
     """The measures of each document with base_failed and kept.
 
     The input's columns are in the struct ``row``, so their names never clash.
     """
     measured = with_measures(docs)
-    cascade = F.when(base_failed(), False)
+    failed = base_failed(min_words)
+    cascade = F.when(failed, False)
     for name in rule_order(measured, rules, sample_rows):
         cascade = cascade.when(F.expr(rules[name]), False)
-    return measured.select("*", base_failed().alias("base_failed"), cascade.otherwise(True).alias("kept"))
+    return measured.select("*", failed.alias("base_failed"), cascade.otherwise(True).alias("kept"))
 
 
-def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that no rule rejects."""
-    return judge(docs).where("kept").select("row.*")
+def keep_good_documents(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The rows of ``docs`` that have ``min_words`` words and that no rule rejects."""
+    return judge(docs, min_words=min_words).where("kept").select("row.*")
 
 
 def quality_rule_report(spark: SparkSession, base: str) -> DataFrame:

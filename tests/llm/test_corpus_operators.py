@@ -87,6 +87,23 @@ def test_quality_measures_and_order_of_rules(docs, no_docs, rows):
     assert good.columns == docs.columns and {9, 22} <= {r.doc_id for r in good.collect()} and quality_rules.judge(no_docs).count() == 0
 
 
+def test_clean_documents_of_any_length_stay_in_the_pipeline(spark):
+    texts = [(1, "A short note about pumps."), (2, ""), (3, None), (4, "# $ % & # $ % & short")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.apply_quality_rules(spark, docs, "").collect()} == {1}
+    assert quality_rules.keep_good_documents(docs).count() == 0
+
+
+def test_the_whole_pipeline(spark, docs, no_docs, tmp_path):
+    columns = "doc_id long, text string, lang string, source string, n_chars long"
+    for name, table in (("some", docs.selectExpr("doc_id", "text", "'en' lang", "'web' source", "length(text) n_chars")), ("none", spark.createDataFrame([], columns))):
+        table.write.parquet(str(tmp_path / name / "documents.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path / "some"))
+    kept = {r.doc_id for r in pieces.select("doc_id").distinct().collect()}
+    assert 9 in kept and len(kept & set(range(21, 29))) == 1 and not kept & {0, 1, 2, 7}
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_few_distinct_words_are_rejected_at_any_length(spark):
     rng = random.Random(4)
     some, many = ([a + b for a in WORDS[:n] for b in WORDS] for n in (4, 30))  # 120 and 900 words
