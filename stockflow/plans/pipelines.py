@@ -309,8 +309,8 @@ def archive_reservations(store: TableStore, month: str, tag: str) -> DataFrame:
 
 
 def renew_views(store: TableStore) -> None:
-    """Point this session's views, if it has any, at the tables as they are now."""
-    if store.spark.catalog.tableExists(next(iter(VIEWS))):
+    """Point the application's views, if it has any, at the tables as they are now."""
+    if store.spark.catalog.tableExists(f"global_temp.{next(iter(VIEWS))}"):
         register_views(store.spark, store.tables())
 
 

@@ -299,10 +299,13 @@ VIEWS = {
 
 
 def register_views(spark: SparkSession, base) -> list[str]:
-    """Create or replace the nine views as temporary views of this session."""
+    """Create or replace the nine views: under their names in this session, and as
+    ``global_temp.<name>`` for every other session of the application."""
     t = tables_of(spark, base)
     for name, fn in VIEWS.items():
-        fn(spark, t).createOrReplaceTempView(name)
+        view = fn(spark, t)
+        view.createOrReplaceTempView(name)
+        view.createOrReplaceGlobalTempView(name)
     return list(VIEWS)
 
 

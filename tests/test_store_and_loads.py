@@ -168,13 +168,16 @@ def test_backfill_is_appended_once(spark, data_root, store):
 
 def test_views_follow_a_table_switch(spark, store):
     names = register_views(spark, store.tables())
-    assert spark.table("zmm001_view").count() == 0
+    other = spark.newSession()  # of the same application
+    assert spark.table("zmm001_view").count() == 0 and other.table("global_temp.zmm001_view").count() == 0
     day = dt.date(2020, 1, 1)
     rows = spark.createDataFrame([("A", "pipe", "G1", None, "UN", "ZMAT", day, day)], TABLES["zmm001"].schema)
     pipelines.replace_table(store, "zmm001", rows, "new")
     assert spark.table("zmm001_view").count() == 1
+    assert all(other.table(f"global_temp.{name}").count() >= 0 for name in names) and other.table("global_temp.zmm001_view").count() == 1
     for name in names:
         spark.catalog.dropTempView(name)
+        spark.catalog.dropGlobalTempView(name)
 
 
 def test_fields_with_line_breaks_load_and_rejects_are_counted_again(spark, store):
