@@ -1,19 +1,17 @@
 """A trigram language model with interpolated modified Kneser-Ney smoothing.
 
 Spark counts words and word triples over the whole training text. A pair counts
-once for each distinct word before it. The model lies
-in the shared folder as sorted arrays of hashes with their counts, one set per
-shard, and grows with the corpus. Scoring tasks map the arrays into memory and
-look up a block of tokens at a time, so the model never passes through the
-driver or a broadcast.
-
-Each task first adds up its own counts and sends them as arrays, in which a word
-is its number in the sorted word list. Triples are
-spread over the shards by their hash, however common their first two words are;
-the counts by these two words are added up afterwards. Pairs are sorted so that a
-word is sent once for all its successors. The pairs of a word live in the
-word's shard. A word that makes up a quarter of its shard or more is frequent:
-its pairs are spread over all shards instead.
+once for each distinct word before it. The words lie in the shared folder as
+sorted arrays of hashes; elsewhere a word is a number, small for frequent words.
+
+Triples are spread over shards by their middle word, because all that a triple's
+probability needs then lies in one shard: the triple, its first two words and its
+last two. Scoring sends the triples of each text to their shards, so a shard of the
+model is read once, by one task, however large the model is. The shards send back
+a sum for each text. The triples around a very frequent word are spread over several
+shards by their first word; what follows that word is added up in a file of its own.
+
+Null texts are empty; repeated rows count and are scored as often as they occur.
 """
 
 from __future__ import annotations
@@ -33,22 +31,20 @@ from .text_arrays import blocks, mix, utf8, word_hashes
 
 BLOCK_BYTES = 8 << 20
 
+#: Training tokens for which a shard of triples is made.
+SHARD_TOKENS = 4_000_000
+
 #: Stands after the last word of every text, and before the first.
 END = np.uint64(0x5851F42D4C957F2D)
 
 _WORDS = "shard int, words binary, counts binary"
-_TRIPLES = "shard int, firsts binary, words binary, nexts binary, counts binary"
-_PAIRS = "shard int, words binary, runs binary, nexts binary, counts binary"
-_STATS = "shard int, words binary, stats binary"
-_TOTALS = "shard int, words long, tokens long, frequent binary"
-
-
-def _u8(blob) -> np.ndarray:
-    return np.frombuffer(blob, np.uint64)
-
-
-def _u4(blob) -> np.ndarray:
-    return np.frombuffer(blob, np.uint32)
+_TOTALS = "shard int, words long, tokens long, frequent binary, counts binary"
+_TRIPLES = "shard int, triples binary"
+_FOLLOWERS = "part int, word int, followers binary"
+_SUMS = "part int, sums binary"
+_ASKED = "shard int, batch long, texts binary, triples binary"
+_ANSWERS = "batch long, texts binary, sums binary"
+_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,76 +53,53 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(hashes, first[1:], END), first + np.arange(len(first))
 
 
-def _contexts(words: np.ndarray, first: np.ndarray, end: np.uint64 = END) -> np.ndarray:
+def _contexts(words: np.ndarray, first: np.ndarray, end: np.integer) -> np.ndarray:
     before = np.r_[end, words[:-1]].astype(words.dtype) if len(words) else words
     before[first[:-1]] = end
     return before
 
 
 def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(3) + mix(after))
+    return mix(before.astype(np.uint64) * np.uint64(3) + mix(after))
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order, where each first stands, and its summed count."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
-    return keys[starts], order[starts], np.add.reduceat(counts[order].astype(np.int64), starts) if len(keys) else counts
+def _by_shard(shard: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The positions of each shard's elements, in order."""
+    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+    bounds = np.r_[0, np.cumsum(np.bincount(shard.astype(np.int64), minlength=shards))]
+    return ((s, order[a:b]) for s, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a)
 
 
-def _pair_shards(before: np.ndarray, keys: np.ndarray, shards: int, frequent: np.ndarray) -> np.ndarray:
-    spread = np.isin(before, frequent)
-    return (np.where(spread, keys, before) % np.uint64(shards)).astype(np.int64)
+def _packed(*columns: np.ndarray) -> bytes:
+    """Columns of one length and type, compressed. Sorted columns take least."""
+    steps = [np.diff(c, prepend=c.dtype.type(0)) for c in columns]
+    planes = np.stack(steps).view(np.uint8).reshape(-1, steps[0].itemsize).T
+    size = np.array([planes.size, len(columns), steps[0].itemsize], np.int64)
+    return size.tobytes() + pa.compress(np.ascontiguousarray(planes), "zstd", asbytes=True)
 
 
-def _by_shard(shard: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """The part of each shard in rows that are sorted by shard."""
-    bounds = np.searchsorted(shard, np.arange(shards + 1))
-    return ((s, slice(a, b)) for s, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a)
+def _unpacked(blob) -> np.ndarray:
+    size, columns, width = np.frombuffer(blob, np.int64, 3).tolist()
+    planes = np.frombuffer(pa.decompress(memoryview(blob)[24:], size, "zstd"), np.uint8).reshape(width, -1)
+    steps = np.ascontiguousarray(planes.T).view(f"u{width}").reshape(columns, -1)
+    return np.cumsum(steps, axis=1, dtype=steps.dtype)
 
 
-class _Numbers:
-    """Numbers of the words that a model knows: their places in all shards' sorted
-    word arrays, one shard after the other. They take half the room of hashes."""
+def _all_unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([_unpacked(x.as_buffer()) for x in column], axis=1)
 
-    def __init__(self, folder: str, sizes: np.ndarray):
-        self.folder, self.shards, self.starts = folder, len(sizes), np.r_[0, np.cumsum(sizes)]
-        self.kind = np.uint32 if self.starts[-1] < 1 << 32 else np.uint64
 
-    def _by_words(self, shard: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        order = np.argsort(shard, kind="stable")
-        for s, part in _by_shard(shard[order], self.shards):
-            yield self.starts[s], map_array(f"{self.folder}/words-{s}", "uint64"), order[part]
+def _summed(counts: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    """The summed counts of distinct rows, and these rows in order."""
+    order = np.lexsort(columns[::-1])
+    columns = [c[order] for c in columns]
+    starts = _starts(*columns)
+    return [np.add.reduceat(counts[order], starts, dtype=counts.dtype) if len(starts) else counts, *(c[starts] for c in columns)]
 
-    def of(self, words: np.ndarray) -> np.ndarray:
-        distinct, place = np.unique(words, return_inverse=True)
-        out = np.zeros(len(distinct), self.kind)
-        for start, known, at in self._by_words((distinct % np.uint64(self.shards)).astype(np.int64)):
-            out[at] = start + np.searchsorted(known, distinct[at])
-        return out[place]
-
-    def words(self, numbers: np.ndarray) -> np.ndarray:
-        distinct, place = np.unique(numbers, return_inverse=True)
-        out = np.zeros(len(distinct), np.uint64)
-        for start, known, at in self._by_words(np.searchsorted(self.starts, distinct, "right") - 1):
-            out[at] = known[distinct[at].astype(np.int64) - start]
-        return out[place]
-
-
-def _count_words(shards: int):
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = utf8(batch["text"])
-            hashes = [tokens(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])[0] for a, b in blocks(offsets, BLOCK_BYTES)]
-            words, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_counts=True)
-            shard = (words % np.uint64(shards)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
-            words, counts, shard = words[order], counts[order].astype(np.uint32), shard[order]
-            rows = [(s, words[at].tobytes(), counts[at].tobytes()) for s, at in _by_shard(shard, shards)]
-            yield _record(rows, _WORDS)
 
-    return apply
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where runs of equal rows begin."""
+    return np.flatnonzero(np.r_[np.ones(min(1, len(columns[0])), bool), np.logical_or.reduce([c[1:] != c[:-1] for c in columns])])
 
 
 def _record(rows: list[tuple], schema: str) -> pa.RecordBatch:
@@ -136,149 +109,45 @@ def _record(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, kinds[kind]) for c, (_, kind) in zip(columns, names)], names=[n for n, _ in names])
 
 
-def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[column]])
+def _table(rows: list[tuple], schema: str) -> pa.Table:
+    return pa.Table.from_batches([_record(rows, schema)])
 
 
-def _merge_words(folder: str):
-    def apply(table: pa.Table) -> pa.Table:
-        shard = table["shard"][0].as_py()
-        words, _, counts = _summed(_joined(table, "words", np.uint64), _joined(table, "counts", np.uint32))
-        save_array(f"{folder}/words-{shard}", words)
-        save_array(f"{folder}/counts-{shard}", counts.astype(np.uint32))
-        frequent = words[4 * counts >= counts.sum()]
-        return pa.Table.from_batches([_record([(shard, len(words), int(counts.sum()), frequent.tobytes())], _TOTALS)])
-
-    return apply
+def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[column]])
 
 
-def _count_triples(numbers: _Numbers):
+def _count_words(shards: int):
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch["text"])
-            parts = [(np.zeros(0, np.uint64), *[np.zeros(0, numbers.kind)] * 3)]
-            for a, b in blocks(offsets, BLOCK_BYTES):
-                hashes, first = tokens(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-                before = _contexts(hashes, first)
-                found = numbers.of(np.append(hashes, END))
-                words, end = found[:-1], found[-1]
-                middle = _contexts(words, first, end)
-                parts.append((_pair_keys(_pair_keys(_contexts(before, first), before), hashes), _contexts(middle, first, end), middle, words))
-            keys, *columns = [np.concatenate(x) for x in zip(*parts)]
-            keys, at, counts = _summed(keys, np.ones(len(keys), np.uint32))
-            shard = (keys % np.uint64(numbers.shards)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
-            columns = [c[at[order]] for c in columns] + [counts[order].astype(np.uint32)]
-            yield _record([(s, *(c[part].tobytes() for c in columns)) for s, part in _by_shard(shard[order], numbers.shards)], _TRIPLES)
+            hashes = [tokens(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])[0] for a, b in blocks(offsets, BLOCK_BYTES)]
+            words, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_counts=True)
+            counts = counts.astype(np.uint32)
+            yield _record([(s, words[at].tobytes(), counts[at].tobytes()) for s, at in _by_shard(words % np.uint64(shards), shards)], _WORDS)
 
     return apply
 
 
-def _save_counts(folder: str, name: str, shard: int, keys: np.ndarray, counts: np.ndarray) -> None:
-    save_array(f"{folder}/{name}-{shard}", keys)
-    save_array(f"{folder}/{name}_counts-{shard}", np.minimum(counts, 255).astype(np.uint8))
-    large = counts >= 255
-    save_array(f"{folder}/{name}_large-{shard}", np.concatenate([keys[large], counts[large].astype(np.uint64)]))
-
-
-def _pair_rows(before: np.ndarray, after: np.ndarray, numbers: _Numbers, frequent: np.ndarray) -> list[tuple]:
-    keys, at, counts = _summed(_pair_keys(before, after), np.ones(len(before), np.uint32))
-    before, after = before[at], after[at]
-    shard = _pair_shards(before, keys, numbers.shards, frequent)
-    order = np.lexsort((before, shard))
-    shard, before, after, counts = shard[order], numbers.of(before)[order], numbers.of(after)[order], counts[order].astype(np.uint32)
-    rows = []
-    for s, part in _by_shard(shard, numbers.shards):
-        begins = np.flatnonzero(np.r_[True, before[part][1:] != before[part][:-1]])
-        runs = np.diff(np.r_[begins, part.stop - part.start]).astype(np.uint32)
-        rows.append((s, before[part][begins].tobytes(), runs.tobytes(), after[part].tobytes(), counts[part].tobytes()))
-    return rows
-
-
-def _merge_triples(folder: str, numbers: _Numbers, frequent: np.ndarray):
-    """Save a shard's triples. Return the distinct triples' last two words as
-    pairs, and below shard numbers from ``shards`` on, per first two words, the
-    triples and how many of them were seen once, twice and more often."""
+def _merge_words(folder: str, frequent: int):
+    """Save a shard's words in order, with their counts and their ranks by count."""
 
     def apply(table: pa.Table) -> pa.Table:
-        first, before, after = (numbers.words(_joined(table, c, numbers.kind)) for c in ("firsts", "words", "nexts"))
-        contexts, shards = _pair_keys(first, before), numbers.shards
-        keys, at, counts = _summed(_pair_keys(contexts, after), _joined(table, "counts", np.uint32))
-        _save_counts(folder, "triples", table["shard"][0].as_py(), keys, counts)
-        seen, place = np.unique(contexts[at], return_inverse=True)
-        stats = np.column_stack([np.bincount(place, what, minlength=len(seen)) for what in (counts, counts == 1, counts == 2, counts > 2)]).astype(np.uint32)
-        shard = (seen % np.uint64(shards)).astype(np.int64)
-        order = np.argsort(shard, kind="stable")
-        seen, stats = seen[order], stats[order]
-        rows = []
-        for s, part in _by_shard(shard[order], shards):
-            once = stats[part, 0] == 1  # contexts that were seen once need no numbers
-            rows.append((shards + s, seen[part][~once].tobytes(), b"", seen[part][once].tobytes(), stats[part][~once].tobytes()))
-        rows.append((-2, b"", b"", b"", _counts_of_counts(counts).tobytes()))
-        return pa.Table.from_batches([_record(rows + _pair_rows(before[at], after[at], numbers, frequent), _PAIRS)])
+        shard = table["shard"][0].as_py()
+        counts, words = _summed(_joined(table, "counts", np.uint32).astype(np.int64), _joined(table, "words", np.uint64))
+        ranks = np.empty(len(words), np.uint32)
+        ranks[np.argsort(-counts, kind="stable")] = np.arange(len(words), dtype=np.uint32)
+        for name, values in ("words", words), ("counts", counts.astype(np.uint32)), ("ranks", ranks):
+            save_array(f"{folder}/{name}-{shard}", values)
+        often = counts >= frequent
+        return _table([(shard, len(words), int(counts.sum()), ranks[often].tobytes(), counts[often].tobytes())], _TOTALS)
 
     return apply
 
 
-def _save_contexts(folder: str, shard: int, table: pa.Table) -> None:
-    once = _joined(table, "nexts", np.uint64)
-    seen, place = np.unique(np.concatenate([_joined(table, "words", np.uint64), once]), return_inverse=True)
-    found = np.concatenate([_joined(table, "counts", np.uint32).reshape(-1, 4), np.tile(np.array([1, 1, 0, 0], np.uint32), (len(once), 1))])
-    stats = np.stack([np.bincount(place, c, minlength=len(seen)) for c in found.T]).astype(np.uint32)
-    once = stats[0] == 1
-    save_array(f"{folder}/contexts_once-{shard}", seen[once])
-    save_array(f"{folder}/contexts-{shard}", seen[~once])
-    save_array(f"{folder}/context_stats-{shard}", stats[:, ~once])
-
-
 def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
     """How many counts are 1, 2, 3 and 4."""
-    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].astype(np.int64)
-
-
-def _merge_pairs(folder: str, numbers: _Numbers):
-    """Save a shard's pairs. Return, per word, in how many distinct pairs it
-    comes second, the sum of the counts of those in which it comes first, and
-    how many of these count one, two and more."""
-
-    def apply(table: pa.Table) -> pa.Table:
-        own, shards = table["shard"][0].as_py(), numbers.shards
-        if own < 0:  # the triples' counts of counts
-            return pa.Table.from_batches([_record([(own, b"", x.as_py()) for x in table["counts"]], _STATS)])
-        if own >= shards:
-            _save_contexts(folder, own - shards, table)
-            return pa.Table.from_batches([_record([], _STATS)])
-        before = np.repeat(numbers.words(_joined(table, "words", numbers.kind)), _joined(table, "runs", np.uint32))
-        after = numbers.words(_joined(table, "nexts", numbers.kind))
-        keys, at, counts = _summed(_pair_keys(before, after), _joined(table, "counts", np.uint32))
-        _save_counts(folder, "pairs", own, keys, counts)
-        seen, place = np.unique(np.concatenate([before[at], after[at]]), return_inverse=True)
-        first, second = place[: len(at)], place[len(at) :]
-        stats = np.column_stack([np.bincount(second, minlength=len(seen)), *(
-            np.bincount(first, what, minlength=len(seen)) for what in (counts, counts == 1, counts == 2, counts > 2))]).astype(np.uint32)
-        shard = (seen % np.uint64(shards)).astype(np.int64)
-        order = np.argsort(shard, kind="stable")
-        seen, stats, shard = seen[order], stats[order], shard[order]
-        rows = [(s, seen[part].tobytes(), np.ascontiguousarray(stats[part].T).tobytes()) for s, part in _by_shard(shard, shards)]
-        return pa.Table.from_batches([_record([*rows, (-1, b"", _counts_of_counts(counts).tobytes())], _STATS)])
-
-    return apply
-
-
-def _merge_stats(folder: str):
-    def apply(table: pa.Table) -> pa.Table:
-        shard = table["shard"][0].as_py()
-        if shard < 0:  # the pairs' or triples' counts of counts, four numbers for each shard
-            total = _joined(table, "stats", np.int64).reshape(-1, 4).sum(axis=0)
-            return pa.Table.from_batches([_record([(shard, total.tobytes(), b"")], _STATS)])
-        words = map_array(f"{folder}/words-{shard}", "uint64")
-        stats = np.zeros((5, len(words)), np.uint32)
-        for seen, found in zip(table["words"], table["stats"]):
-            stats[:, np.searchsorted(words, _u8(seen.as_buffer()))] += _u4(found.as_buffer()).reshape(5, -1)
-        save_array(f"{folder}/stats-{shard}", stats)
-        return pa.Table.from_batches([_record([(shard, _counts_of_counts(stats[0]).tobytes(), int(stats[0].sum()).to_bytes(8, "little"))], _STATS)])
-
-    return apply
+    return np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5].astype(np.int64)
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -293,152 +162,302 @@ class Model:
     """Totals and discounts of a model whose arrays lie in ``folder``."""
 
     folder: str
-    shards: int
-    frequent: np.ndarray
-    words: int = 0
-    tokens: int = 0
+    word_shards: int
+    sizes: np.ndarray  # words in each of these shards
+    tokens: int
+    shards: int = 1
+    split: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint32))  # words whose triples lie in several shards
+    pieces: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))  # in how many
     pairs: int = 0
     pair_discounts: np.ndarray = field(default_factory=lambda: discounts(np.zeros(4)))
     triple_discounts: np.ndarray = field(default_factory=lambda: discounts(np.zeros(4)))
     word_discounts: np.ndarray = field(default_factory=lambda: discounts(np.zeros(4)))
     kinds_of_word: np.ndarray = field(default_factory=lambda: np.zeros(4))
 
+    @property
+    def words(self) -> int:
+        return int(self.sizes.sum())
+
+    @property
+    def kind(self) -> type:
+        """The type of word numbers. Its largest value stands for all unknown words."""
+        return np.uint32 if (int(self.sizes.max()) + 1) * self.word_shards < 1 << 32 else np.uint64
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's number and count."""
+        distinct, place = np.unique(hashes, return_inverse=True)
+        numbers, counts = np.full(len(distinct), np.iinfo(self.kind).max, self.kind), np.zeros(len(distinct), np.uint32)
+        for s, asked in _by_shard(distinct % np.uint64(self.word_shards), self.word_shards):
+            if self.sizes[s]:
+                known = map_array(f"{self.folder}/words-{s}", "uint64")
+                at = np.minimum(np.searchsorted(known, distinct[asked]), len(known) - 1)
+                hit = known[at] == distinct[asked]
+                asked, at = asked[hit], at[hit]
+                numbers[asked] = map_array(f"{self.folder}/ranks-{s}", "uint32")[at].astype(self.kind) * self.kind(self.word_shards) + self.kind(s)
+                counts[asked] = map_array(f"{self.folder}/counts-{s}", "uint32")[at]
+        return numbers[place], counts[place]
+
+    def triples(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token: the numbers of the word before it, of itself and of the
+        word before both, the shard of this triple, and the token's count."""
+        numbers, counts = self.find(np.append(hashes, END))
+        words, end = numbers[:-1], numbers[-1]
+        middle = _contexts(words, first, end)
+        before = _contexts(middle, first, end)
+        shard = middle % self.kind(self.shards)
+        for word, pieces in zip(self.split, self.pieces):
+            at = np.flatnonzero(middle == word)
+            shard[at] = (int(word) + (mix(before[at]) % np.uint64(pieces)).astype(np.int64)) % self.shards
+        return np.stack([middle, words, before]), shard, counts[:-1]
+
+    def followed(self, words: np.ndarray) -> np.ndarray:
+        """How many distinct words each word follows."""
+        out = np.zeros(len(words))
+        known = np.flatnonzero(words != np.iinfo(self.kind).max)
+        for s, at in _by_shard(words[known] % self.kind(self.word_shards), self.word_shards):
+            out[known[at]] = map_array(f"{self.folder}/followed-{s}", "uint32")[words[known[at]] // self.kind(self.word_shards)]
+        return out
+
 
-def train(docs: DataFrame, folder: str) -> Model:
+def _count_triples(model: Model):
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch["text"])
+            found = [model.triples(*tokens(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]))[:2] for a, b in blocks(offsets, BLOCK_BYTES)]
+            if found:
+                triples, shard = (np.concatenate(x, axis=-1) for x in zip(*found))
+                one = np.ones(len(shard), model.kind)
+                rows = []
+                for s, at in _by_shard(shard, model.shards):
+                    counts, *words = _summed(one[at], *triples[:, at])
+                    rows.append((s, _packed(*words, counts)))
+                yield _record(rows, _TRIPLES)
+
+    return apply
+
+
+def _merge_triples(model: Model):
+    """Save a shard's triples. Return which words follow how many others here, and
+    counts of counts (part -1). Words that follow a split word go both to the part
+    of the follower and, with their counts, to a part for the split word."""
+
+    def apply(table: pa.Table) -> pa.Table:
+        *triples, counts = _all_unpacked(table["triples"])
+        counts, middle, last, before = _summed(counts, *triples)
+        save_array(f"{model.folder}/triples-{table['shard'][0].as_py()}", np.frombuffer(_packed(middle, last, before, counts), np.uint8))
+        starts = _starts(middle, last)
+        pairs, middle, last = np.diff(np.r_[starts, len(last)]).astype(model.kind), middle[starts], last[starts]
+        parts = model.word_shards
+        rows, whole = [], ~np.isin(middle, model.split)
+        own, followers = _summed(np.ones(whole.sum(), model.kind), last[whole])
+        groups = [(-1, followers, own)]
+        for i, word in enumerate(model.split):
+            at = middle == word
+            if at.any():
+                groups.append((i, last[at], pairs[at]))
+                rows.append((parts + i, i, _packed(last[at], pairs[at])))
+        for i, words, numbers in groups:
+            rows += [(s, i, _packed(words[at], numbers[at])) for s, at in _by_shard(words % model.kind(parts), parts)]
+        rows.append((-1, -1, np.r_[_counts_of_counts(counts), _counts_of_counts(pairs[whole])].tobytes()))
+        return _table(rows, _FOLLOWERS)
+
+    return apply
+
+
+def _merge_followers(model: Model):
+    """Save what follows a split word, or how many words each word of a part follows."""
+
+    def apply(table: pa.Table) -> pa.Table:
+        part = table["part"][0].as_py()
+        if part < 0:
+            return _table([(part, _joined(table, "followers", np.int64).reshape(-1, 8).sum(axis=0).tobytes())], _SUMS)
+        if part >= model.word_shards:
+            words, pairs = _all_unpacked(table["followers"])
+            pairs, words = _summed(pairs, words)
+            save_array(f"{model.folder}/followers-{part - model.word_shards}", np.frombuffer(_packed(words, pairs), np.uint8))
+            return _table([(part, _counts_of_counts(pairs).tobytes())], _SUMS)
+        followed = np.zeros(model.sizes[part], np.uint32)
+        split = np.array(table["word"].to_pylist())
+        for i in np.unique(split):
+            words, numbers = _all_unpacked(table["followers"].filter(pa.array(split == i)))
+            at = (words // model.kind(model.word_shards)).astype(np.int64)
+            if i < 0:
+                np.add.at(followed, at, numbers.astype(np.uint32))
+            else:
+                followed[np.unique(at)] += 1
+        save_array(f"{model.folder}/followed-{part}", followed)
+        return _table([(part, np.r_[_counts_of_counts(followed), followed.sum(dtype=np.int64)].tobytes())], _SUMS)
+
+    return apply
+
+
+def train(docs: DataFrame, folder: str, shard_tokens: int = SHARD_TOKENS) -> Model:
     """Count the texts of ``docs`` and save the model's arrays to ``folder``."""
-    shards = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("text")
-    totals = texts.mapInArrow(_count_words(shards), _WORDS).groupBy("shard").applyInArrow(
-        _merge_words(folder), _TOTALS).collect()  # at most four words a shard
-    frequent = np.sort(np.concatenate([np.zeros(0, np.uint64), *(_u8(t.frequent) for t in totals)]))
-    model = Model(folder, shards, frequent, sum(t.words for t in totals), sum(t.tokens for t in totals))
-    sizes = np.zeros(shards, np.int64)
+    totals = texts.mapInArrow(_count_words(parts), _WORDS).groupBy("shard").applyInArrow(
+        _merge_words(folder, shard_tokens), _TOTALS).collect()  # with at most one word for each ``shard_tokens`` tokens
+    sizes = np.zeros(parts, np.int64)
     sizes[[t.shard for t in totals]] = [t.words for t in totals]
-    numbers = _Numbers(folder, sizes)
-    pairs = texts.mapInArrow(_count_triples(numbers), _TRIPLES).groupBy("shard").applyInArrow(_merge_triples(folder, numbers, frequent), _PAIRS)
-    stats = pairs.groupBy("shard").applyInArrow(_merge_pairs(folder, numbers), _STATS)
-    for row in stats.groupBy("shard").applyInArrow(_merge_stats(folder), _STATS).collect():  # a few numbers a shard
-        found = np.frombuffer(row.words, np.int64)
-        if row.shard == -2:
-            model.triple_discounts = discounts(found)
-        elif row.shard < 0:
-            model.pair_discounts = discounts(found)
+    model = Model(folder, parts, sizes, sum(t.tokens for t in totals))
+    model.shards = max(parts, model.tokens // shard_tokens)
+    split = [(r * parts + t.shard, c // shard_tokens + 1) for t in totals
+             for r, c in zip(np.frombuffer(t.frequent, np.uint32).tolist(), np.frombuffer(t.counts, np.int64).tolist())]
+    model.split, model.pieces = np.array([w for w, _ in split], model.kind), np.array([p for _, p in split], np.int64)
+    followers = texts.mapInArrow(_count_triples(model), _TRIPLES).groupBy("shard").applyInArrow(_merge_triples(model), _FOLLOWERS)
+    pairs = np.zeros(4, np.int64)
+    for row in followers.groupBy("part").applyInArrow(_merge_followers(model), _SUMS).collect():  # a few numbers a part
+        found = np.frombuffer(row.sums, np.int64)
+        if row.part < 0:
+            model.triple_discounts = discounts(found[:4])
+            pairs += found[4:]
+        elif row.part >= parts:
+            pairs += found
         else:
-            model.kinds_of_word = model.kinds_of_word + found
-            model.pairs += int.from_bytes(row.stats, "little")
-    model.word_discounts = discounts(model.kinds_of_word)
+            model.kinds_of_word = model.kinds_of_word + found[:4]
+            model.pairs += int(found[4])
+    model.pair_discounts, model.word_discounts = discounts(pairs), discounts(model.kinds_of_word)
     return model
 
 
-class Scorer:
-    """Looks tokens up in a model's mapped arrays."""
-
-    def __init__(self, model: Model):
-        self.model, self.arrays = model, {}
+class _Lookup:
+    """Columns of numbers by key; zero for keys that aren't there."""
+
+    def __init__(self, keys: np.ndarray, *columns: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.columns = keys[order], [c[order] for c in columns]
+
+    def __call__(self, keys: np.ndarray) -> list[np.ndarray]:
+        if not len(self.keys):
+            return [np.zeros(len(keys)) for _ in self.columns]
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        hit = self.keys[at] == keys
+        return [np.where(hit, c[at], 0).astype(float) for c in self.columns]
+
+
+def _totals(keys: np.ndarray, counts: np.ndarray) -> _Lookup:
+    """For each key: the sum of its counts, and how many are one, two and more."""
+    seen, place = np.unique(keys, return_inverse=True)
+    return _Lookup(seen, *(np.bincount(place, what, minlength=len(seen)).astype(np.uint32) for what in (counts, counts == 1, counts == 2, counts > 2)))
+
+
+class _Shard:
+    """The part of a model that holds all about some middle words."""
+
+    def __init__(self, model: Model, shard: int):
+        self.model = model
+        saved = map_array(f"{model.folder}/triples-{shard}", "uint8")
+        middle, last, before, counts = _unpacked(saved) if len(saved) else np.zeros((4, 0), model.kind)
+        contexts = _pair_keys(before, middle)
+        self.triples, self.contexts = _Lookup(_pair_keys(contexts, last), counts), _totals(contexts, counts)
+        starts = _starts(middle, last)
+        pairs, middle, last = np.diff(np.r_[starts, len(last)]).astype(model.kind), middle[starts], last[starts]
+        here = np.flatnonzero(np.isin(model.split, middle) | ((shard - model.split.astype(np.int64)) % model.shards < model.pieces))
+        whole = ~np.isin(middle, model.split)
+        found = [(middle[whole], last[whole], pairs[whole])]
+        for i in here:
+            words, numbers = _unpacked(map_array(f"{model.folder}/followers-{i}", "uint8"))
+            found.append((np.full(len(words), model.split[i]), words, numbers))
+        middle, last, pairs = (np.concatenate(x) for x in zip(*found))
+        self.pairs, self.middles = _Lookup(_pair_keys(middle, last), pairs), _totals(middle, pairs)
         kinds = np.r_[model.kinds_of_word[:2], model.words - model.kinds_of_word[:2].sum()]
         #: What the discounts leave for words by how many kinds of context they follow goes to all words alike.
         self.spare = float(model.word_discounts[1:] @ kinds) / max(model.pairs, 1) if model.pairs else 1.0
 
-    def _array(self, name: str, shard: int, kind: str) -> np.ndarray:
-        if (name, shard) not in self.arrays:
-            self.arrays[name, shard] = map_array(f"{self.model.folder}/{name}-{shard}", kind)
-        return self.arrays[name, shard]
-
-    def _find(self, keys: np.ndarray, shard: np.ndarray, name: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each shard: the keys it holds, as positions in ``keys`` and in the shard's array."""
-        order = np.argsort(shard, kind="stable")
-        for s, part in _by_shard(shard[order], self.model.shards):
-            there = self._array(name, s, "uint64") if self.model.tokens else np.zeros(0, np.uint64)
-            asked = order[part]
-            at = np.searchsorted(there, keys[asked])
-            at[at == len(there)] = 0
-            hit = there[at] == keys[asked] if len(there) else np.zeros(len(at), bool)
-            if hit.any():
-                yield s, asked[hit], at[hit]
-
-    def word_stats(self, words: np.ndarray) -> np.ndarray:
-        """Count, contexts, and the pairs it begins: their sum, and how many count one, two, more: a row each."""
-        out = np.zeros((6, len(words)))
-        for s, asked, at in self._find(words, (words % np.uint64(self.model.shards)).astype(np.int64), "words"):
-            out[0, asked] = self._array("counts", s, "uint32")[at]
-            out[1:, asked] = self._array("stats", s, "uint32").reshape(5, -1)[:, at]
-        return out
+    def log10(self, middle: np.ndarray, last: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each last word after the two others."""
+        model = self.model
+        kinds = model.followed(last)
+        chance = (kinds - model.word_discounts[np.minimum(kinds, 3).astype(int)]) / max(model.pairs, 1) + self.spare / (model.words + 1)
+        contexts = _pair_keys(before, middle)
+        for (count,), (total, *kinds), less in (
+            (self.pairs(_pair_keys(middle, last)), self.middles(middle), model.pair_discounts),
+            (self.triples(_pair_keys(contexts, last)), self.contexts(contexts), model.triple_discounts),
+        ):
+            seen = np.maximum(total, 1)
+            share = np.where(total > 0, less[1:] @ np.stack(kinds) / seen, 1.0)
+            chance = (count - less[np.minimum(count, 3).astype(int)]) / seen + share * chance
+        return np.log10(chance)
+
 
-    def context_stats(self, contexts: np.ndarray) -> np.ndarray:
-        """The triples that begin with two words: their sum, and how many were seen once, twice, more often."""
-        keys, place = np.unique(contexts, return_inverse=True)
-        out = np.zeros((4, len(keys)))
-        shard = (keys % np.uint64(self.model.shards)).astype(np.int64)
-        for _, asked, _ in self._find(keys, shard, "contexts_once"):
-            out[:2, asked] = 1
-        for s, asked, at in self._find(keys, shard, "contexts"):
-            out[:, asked] = self._array("context_stats", s, "uint32").reshape(4, -1)[:, at]
-        return out[:, place]
-
-    def _counts(self, keys: np.ndarray, shard: np.ndarray, name: str) -> np.ndarray:
-        counts = np.zeros(len(keys))
-        for s, asked, at in self._find(keys, shard, name):
-            counts[asked] = found = self._array(f"{name}_counts", s, "uint8")[at]
-            if (found == 255).any():
-                large = self._array(f"{name}_large", s, "uint64").reshape(2, -1)
-                asked = asked[found == 255]
-                counts[asked] = large[1][np.searchsorted(large[0], keys[asked])]
-        return counts
-
-    def triple_counts(self, contexts: np.ndarray, after: np.ndarray) -> np.ndarray:
-        keys, place = np.unique(_pair_keys(contexts, after), return_inverse=True)
-        return self._counts(keys, (keys % np.uint64(self.model.shards)).astype(np.int64), "triples")[place]
-
-    def pair_counts(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        keys, place = np.unique(_pair_keys(before, after), return_inverse=True)
-        context = np.zeros(len(keys), np.uint64)
-        context[place] = before
-        return self._counts(keys, _pair_shards(context, keys, self.model.shards, self.model.frequent), "pairs")[place]
+class Scorer:
+    """Scores texts in this process, with as many of the model's shards as they need."""
+
+    def __init__(self, model: Model):
+        self.model, self.shards = model, {}
 
     def log10(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """log10 of each token's probability, and its count in training."""
-        model = self.model
-        before = _contexts(hashes, first)
-        words, place = np.unique(np.r_[hashes, END], return_inverse=True)
-        stats = self.word_stats(words)
-        own, context = place[:-1], np.r_[place[-1], place[:-2]]
-        context[first[:-1]] = place[-1]
-        kinds = stats[1]
-        plain = (kinds - model.word_discounts[np.minimum(kinds, 3).astype(int)]) / max(model.pairs, 1) + self.spare / (model.words + 1)
-        left = model.pair_discounts[1:] @ stats[3:]
-        pairs = self.pair_counts(before, hashes)
-        seen = np.maximum(stats[2][context], 1)
-        direct = (pairs - model.pair_discounts[np.minimum(pairs, 3).astype(int)]) / seen
-        share = np.where(stats[2][context] > 0, left[context] / seen, 1.0)
-        by_pair = direct + share * plain[own]
-        contexts = _pair_keys(_contexts(before, first), before)
-        total, *kinds = self.context_stats(contexts)
-        triples, seen = self.triple_counts(contexts, hashes), np.maximum(total, 1)
-        direct = (triples - model.triple_discounts[np.minimum(triples, 3).astype(int)]) / seen
-        share = np.where(total > 0, model.triple_discounts[1:] @ np.stack(kinds) / seen, 1.0)
-        return np.log10(direct + share * by_pair), stats[0][own]
+        triples, shard, counts = self.model.triples(hashes, first)
+        logs = np.zeros(len(hashes))
+        for s, at in _by_shard(shard, self.model.shards):
+            if s not in self.shards:
+                self.shards[s] = _Shard(self.model, s)
+            logs[at] = self.shards[s].log10(*triples[:, at])
+        return logs, counts
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) of
-    rows with doc_id, text and held_out. Scores are log10 probabilities of whole
-    texts; base_score is that of single words with one added to each count."""
-    names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+def _ask(model: Model):
+    """The triples of each shard with the places of their texts in the batch. What
+    is known of the texts already passes by the shards, below shard numbers from
+    ``shards`` on."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(model)
+        n = 0
         for batch in batches:
             data, offsets = utf8(batch["text"])
             for a, b in blocks(offsets, BLOCK_BYTES):
                 hashes, first = tokens(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-                logs, counts = scorer.log10(hashes, first)
-                base = np.log10((counts + 1) / (model.tokens + model.words + 1))
-                total = lambda values: np.add.reduceat(values, first[:-1])
-                yield pa.record_batch([batch["doc_id"][a:b], batch["held_out"][a:b], pa.array(np.diff(first)), pa.array(total((counts > 0).astype(np.int64))),
-                                       pa.array(np.full(b - a, model.tokens)), pa.array(total(base)), pa.array(total(logs))], names=names)
-
-    return docs.select("doc_id", "held_out", "text").mapInArrow(
-        apply, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+                triples, shard, counts = model.triples(hashes, first)
+                texts = np.repeat(np.arange(b - a, dtype=np.uint32), np.diff(first))
+                base = np.log10((counts.astype(float) + 1) / (model.tokens + model.words + 1))
+                known = pa.record_batch(
+                    [batch["doc_id"][a:b], batch["held_out"][a:b], pa.array(np.diff(first)), pa.array(np.add.reduceat((counts > 0).astype(np.int64), first[:-1])),
+                     pa.array(np.full(b - a, model.tokens)), pa.array(np.add.reduceat(base, first[:-1]))], schema=_known_schema())
+                number = batch["partition"][0].as_py() << 32 | n
+                n += 1
+                yield _record([(s, number, _packed(texts[at]), _packed(*triples[:, at])) for s, at in _by_shard(shard, model.shards)]
+                              + [(model.shards + number % model.shards, number, known.serialize().to_pybytes(), None)], _ASKED)
+
+    return apply
+
+
+def _known_schema() -> pa.Schema:
+    return pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                      ("train_tokens", pa.int64()), ("base_score", pa.float64())])
+
+
+def _answer(model: Model):
+    def apply(table: pa.Table) -> pa.Table:
+        shard = table["shard"][0].as_py()
+        if shard >= model.shards:
+            return table.select(["batch", "texts", "triples"]).rename_columns(["batch", "texts", "sums"])
+        part, rows = _Shard(model, shard), []
+        for batch, texts, triples in zip(table["batch"], table["texts"], table["triples"]):
+            (places,), logs = _unpacked(texts.as_buffer()), part.log10(*_unpacked(triples.as_buffer()))
+            starts = _starts(places)
+            rows.append((batch.as_py(), _packed(places[starts]), np.add.reduceat(logs, starts).tobytes()))
+        return _table(rows, _ANSWERS)
+
+    return apply
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """The scores of a batch of texts from the sums of all shards."""
+    mine = table["sums"].is_null()
+    known = pa.ipc.read_record_batch(pa.py_buffer(table.filter(mine)["texts"][0].as_py()), _known_schema())
+    scores = np.zeros(len(known))
+    for texts, sums in sorted((t.as_py(), s.as_py()) for t, s in zip(table["texts"], table["sums"]) if s.is_valid):  # in one order, for equal rounding
+        scores[_unpacked(texts)[0]] += np.frombuffer(sums)
+    return pa.Table.from_batches([known]).append_column("score", pa.array(scores))
+
+
+def score(docs: DataFrame, model: Model) -> DataFrame:
+    """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) of
+    rows with doc_id, text and held_out. Scores are log10 probabilities of whole
+    texts; base_score is that of single words with one added to each count."""
+    asked = docs.select("doc_id", "held_out", "text", F.spark_partition_id().alias("partition")).mapInArrow(_ask(model), _ASKED)
+    return asked.groupBy("shard").applyInArrow(_answer(model), _ANSWERS).groupBy("batch").applyInArrow(_add_up, _SCORES)
 
 
 def held_out(doc_id: str, folds: int = 7, fold: int = 2) -> Column:

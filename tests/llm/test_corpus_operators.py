@@ -161,6 +161,20 @@ def test_language_model_reads_two_words_back(spark):
     assert logs["red then stop"] > logs["red then go"] + 0.5
 
 
+def test_language_model_is_small_and_spreads_frequent_words(spark, docs):
+    rows = docs.selectExpr("*", "doc_id % 3 = 0 held_out")
+    scores = []
+    for shard_tokens in (ngram_model.SHARD_TOKENS, 400):
+        folder = scratch_dir(spark, "test-shards")
+        model = ngram_model.train(rows.where("not held_out"), folder, shard_tokens)
+        scores.append(sorted((r.doc_id or -1, r.n_tokens, r.score) for r in ngram_model.score(rows, model).collect()))
+        place = folder.removeprefix("file:")
+        assert sum(os.path.getsize(f"{place}/{name}") for name in os.listdir(place)) < 4 * model.tokens + 20_000
+    assert len(model.split) and model.pieces.max() > 1
+    assert [s[:2] for s in scores[0]] == [s[:2] for s in scores[1]]
+    assert [s[2] for s in scores[0]] == pytest.approx([s[2] for s in scores[1]], rel=1e-9)
+
+
 def test_classifier_agrees_with_held_out_labels(spark, data_root):
     base = f"{data_root}/sf0.01"
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{base}/labels.parquet").collect()}
