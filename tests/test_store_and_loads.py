@@ -220,3 +220,15 @@ def test_archiving_a_month_again_replaces_it(spark, odd):
     earlier = "month_of_snapshot < '2021-12'"
     stored = spark.read.parquet(f"{odd}/zmb25_history.parquet").where(earlier)
     assert store.read("zmb25_history").where(earlier).exceptAll(stored).count() == 0
+
+
+def test_unique_keys_cost_no_shuffle_of_rows(spark):
+    columns = "material_id string, mono_category string"
+    unique = spark.createDataFrame([("A", "x"), ("B", "x"), (None, "y")], columns)
+    clean, conflicting = pipelines.split_key_conflicts(unique, "monos_categories")
+    assert "Exchange" not in clean._jdf.queryExecution().executedPlan().toString()
+    assert clean.count() == 3 and conflicting.isEmpty()
+    repeated = unique.union(spark.createDataFrame([("A", "x"), ("B", "z"), (None, "y"), (None, "w")], columns))
+    clean, conflicting = pipelines.split_key_conflicts(repeated, "monos_categories")
+    assert sorted(map(str, clean.collect())) == sorted(map(str, spark.createDataFrame([("A", "x"), (None, "y"), (None, "w")], columns).collect()))
+    assert {r.mono_category for r in conflicting.collect()} == {"x", "z"}
