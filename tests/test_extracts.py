@@ -125,3 +125,13 @@ def test_rejected_records_keep_their_text(spark, tmp_path):
     assert [(r.material_id, r.material_description, r.unit) for r in store.read("zmm001").collect()] == [("M1", 'two\n\nlines, "rev"', None)]
     kept = spark.read.parquet(store.latest_output("quarantine/zmm001"))
     assert sorted(r.raw_line for r in kept.collect()) == sorted(bad + twice)
+
+
+def test_only_rejected_rows_are_staged_with_their_text(spark, tmp_path):
+    rows = spark.createDataFrame([("EUR", "EUR", None, 1.0), ("TOOLONG", "EUR", None, 2.0)], TABLES["zfi"].schema)
+    write_extract(rows, f"{tmp_path}/zfi.csv", "zfi", compression="lz4")
+    staged = stage_extract(spark, f"{tmp_path}/zfi.csv", "zfi", f"{tmp_path}/staged")
+    assert [r.raw_line is None for r in spark.read.parquet(staged.loaded_path).select("raw_line").collect()] == [True]
+    assert "TOOLONG" in staged.rejects(spark).first().raw_line
+    keys = staged.loaded(spark).select("from_currency")
+    assert [r.raw_line[:3] for r in staged.raw_lines(keys).collect()] == ["EUR"]
