@@ -232,3 +232,12 @@ def test_unique_keys_cost_no_shuffle_of_rows(spark):
     clean, conflicting = pipelines.split_key_conflicts(repeated, "monos_categories")
     assert sorted(map(str, clean.collect())) == sorted(map(str, spark.createDataFrame([("A", "x"), (None, "y"), (None, "w")], columns).collect()))
     assert {r.mono_category for r in conflicting.collect()} == {"x", "z"}
+
+
+def test_rows_are_not_shuffled_to_find_the_few_held_keys(spark, tmp_path):
+    store = pipelines.open_store(spark, str(tmp_path))
+    rows = spark.createDataFrame([(i, "P1", "W1", "A", 1.0, None, None, None, 1.0, None) for i in range(20)], TABLES["mb51"].schema)
+    store.replace("mb51", rows.where("movement_id < 5"), "old")
+    accepted, held = pipelines.split_held_keys(store, "mb51", rows)
+    assert "SortMergeJoin" not in accepted._jdf.queryExecution().executedPlan().toString()
+    assert (accepted.count(), held.count()) == (15, 5)
