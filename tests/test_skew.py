@@ -2,7 +2,8 @@
 
 import pytest
 
-from stockflow.operators.skew import split_join
+from stockflow.operators import skew
+from stockflow.operators.skew import split_join, spread
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -24,3 +25,12 @@ def test_a_frequent_key_reaches_several_tasks(spark):
         lambda rows: [sum(1 for _ in rows)]).collect()
     spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert sum(sizes) == 1335 and max(sizes) < 600
+
+
+def test_tasks_grow_with_the_stored_input(spark, tmp_path, monkeypatch):
+    spark.range(50_000).write.parquet(f"{tmp_path}/ids")
+    ids = spark.read.parquet(f"{tmp_path}/ids")
+    monkeypatch.setattr(skew, "BYTES_PER_TASK", skew.input_bytes(ids) // 20)
+    counted = spread(ids, ["id"]).groupBy("id").count()
+    sizes = counted.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sizes) == 50_000 and len(sizes) >= 20 and max(sizes) < 4_000
