@@ -74,3 +74,9 @@ def test_rollup_of_an_unknown_location_has_no_plant(spark, sf001, tmp_path):
         known.write.parquet(f"{tmp_path}/{name}.parquet")
     plants = {r.plant_id for r in JOBS["stock_value_rollup"](spark, str(tmp_path)).where("level = 'plant'").collect()}
     assert None in plants and "P101" not in plants
+
+
+@pytest.mark.parametrize("name", ["primary_key_violations", "stockout_periods"])
+def test_groupings_with_many_keys_get_tasks_by_input_size(spark, data_root, name):
+    plan = JOBS[name](spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
