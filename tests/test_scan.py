@@ -62,3 +62,12 @@ def test_rank_and_top_k(spark):
     assert [ranked[("A", r[1])] for r in py] == list(range(1, 31))
     top = top_k(df, ["g"], order, 3).collect()
     assert sorted((r.g, r.rank) for r in top) == [("A", 1), ("A", 2), ("A", 3), ("B", 1)]
+
+
+def test_groups_and_subgroups_share_one_partitioning(spark):
+    df = spark.createDataFrame([(i % 3, i % 12, i) for i in range(60)], "g int, s int, o int")
+    got = prefix_aggregate(df, ["g"], ["o"], "o", "r", chunks=4, subgroups={"small": ["s"]})
+    moved = [line for line in got._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line and "o#" in line]
+    assert len([line for line in moved if "small" not in line]) <= 3
+    expected = {o: sum(x for x in range(o + 1) if x % 12 == o % 12) for o in range(60)}
+    assert {r.o: r.small for r in got.collect()} == expected
